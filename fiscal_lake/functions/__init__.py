@@ -17,6 +17,7 @@ from fiscal_lake.functions.pages import (
     page_is_terminal,
 )
 from fiscal_lake.functions.snapshots import (
+    SNAPSHOT_STAMP_FORMAT,
     snapshot_downloaded_at,
     snapshot_file_name,
     snapshot_stamp,
@@ -28,6 +29,7 @@ __all__ = [
     "MONEY_TYPE",
     "RECORD_KEYS",
     "RECORD_SCHEMA",
+    "SNAPSHOT_STAMP_FORMAT",
     "SUM_TYPE",
     "canonical_name",
     "currency_text",

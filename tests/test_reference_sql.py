@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fiscal_lake.plans import bronze_reports, marts, silver
+from fiscal_lake.plans import bronze_reports, ingest, marts, silver
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -41,6 +41,16 @@ CASES = {
     "non_positive_totals": (marts.non_positive_totals, marts.NON_POSITIVE_TOTALS_SQL),
     "fact_dimension_reconciliation": (marts.fact_dimension_reconciliation, marts.FACT_DIMENSION_RECONCILIATION_SQL),
     "fact_dimension_key_mismatch": (marts.fact_dimension_key_mismatch, marts.FACT_DIMENSION_KEY_MISMATCH_SQL),
+    "valid_agency_codes": (ingest.valid_agency_codes, ingest.VALID_AGENCY_CODES_SQL),
+    "fetch_keys": (ingest.fetch_keys, ingest.FETCH_KEYS_SQL),
+    "catalogue_code_conflicts": (ingest.catalogue_code_conflicts, ingest.CATALOGUE_CODE_CONFLICTS_SQL),
+    "unfetched_valid_codes": (ingest.unfetched_valid_codes, ingest.UNFETCHED_VALID_CODES_SQL),
+    "page_cutoff": (ingest.page_cutoff, ingest.PAGE_CUTOFF_SQL),
+    "cut_short_keys": (ingest.cut_short_keys, ingest.CUT_SHORT_KEYS_SQL),
+    "decode_pages": (ingest.decode_pages, ingest.DECODE_PAGES_SQL),
+    "ingest_audit": (ingest.ingest_audit, ingest.INGEST_AUDIT_SQL),
+    "download_drift": (ingest.download_drift, ingest.DOWNLOAD_DRIFT_SQL),
+    "ingest_spending_pages": (ingest.ingest_spending_pages, ingest.INGEST_SPENDING_PAGES_SQL),
 }
 
 ORDERED = {
