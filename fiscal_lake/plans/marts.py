@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from fiscal_lake.operators import marts, quality, reports
 from fiscal_lake.plans.silver import silver_rows
-from fiscal_lake.plans.sql_fragments import FACT_COLUMNS_SQL, MARTS_CTES_SQL, canonical_sql
-from fiscal_lake.sources.tables import read_alias_seed
+from fiscal_lake.plans.sql_fragments import FACT_COLUMNS_SQL, MARTS_CTES_SQL, canonical_sql, money_sql, year_sql
+from fiscal_lake.sources.tables import read_alias_seed, read_bronze
 
 
 @dataclass
@@ -317,3 +317,30 @@ def approx_payment_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
         .agg(q.alias("q"))
         .select("ano", *[F.col("q")[i].alias(name) for i, name in enumerate(["p25", "p50", "p75", "p99"])])
     )
+
+
+def schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze against the typed silver schema: per column, nulls, cast failures and violations."""
+    return quality.schema_report(read_bronze(spark, tables_dir))
+
+
+def _schema_report_row(column: str, kind: str, nullable: bool, typed: str | None) -> str:
+    failures = f"count(*) FILTER (WHERE {column} IS NOT NULL AND ({typed}) IS NULL)" if typed else "0"
+    nulls = f"count(*) FILTER (WHERE {column} IS NULL)"
+    violations = f"{failures}" if nullable else f"{nulls} + {failures}"
+    return (
+        f"SELECT '{column}' AS column_name, '{kind}' AS expected_type, {str(nullable).lower()} AS nullable, "
+        f"CAST({nulls} AS BIGINT) AS null_count, CAST({failures} AS BIGINT) AS cast_failures, "
+        f"CAST({violations} AS BIGINT) AS violations FROM spend_bronze"
+    )
+
+
+SCHEMA_REPORT_SQL = "\nUNION ALL\n".join(
+    _schema_report_row(
+        name,
+        kind,
+        nullable,
+        year_sql(name) if kind == "int" else money_sql(name) if kind.startswith("decimal") else None,
+    )
+    for name, kind, nullable in quality.SCHEMA_CONTRACT
+)

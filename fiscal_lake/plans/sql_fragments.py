@@ -50,15 +50,16 @@ SILVER_COLUMNS_SQL = "ano, orgao, codigo_orgao, orgao_superior, codigo_orgao_sup
 
 NOT_CRITICAL_NULL_SQL = "orgao IS NOT NULL AND empenhado IS NOT NULL AND liquidado IS NOT NULL AND pago IS NOT NULL"
 
-# CTEs: typed (every bronze row), latest_files (newest file per year), silver (per-year rule).
-SILVER_CTES_SQL = f"""
+def silver_ctes_sql(source: str = "spend_bronze") -> str:
+    """CTEs typed (every row of ``source``), latest_files (newest file per year), silver (per-year rule)."""
+    return f"""
 typed AS (
-  SELECT arquivo, landed_at, {TYPED_COLUMNS_SQL}
-  FROM spend_bronze
+  SELECT arquivo, {TYPED_COLUMNS_SQL}
+  FROM {source}
 ),
 latest_files AS (
   SELECT {file_year_sql()} AS snapshot_year, max(arquivo) AS arquivo
-  FROM spend_bronze
+  FROM {source}
   WHERE {file_year_sql()} IS NOT NULL
   GROUP BY 1
 ),
@@ -68,8 +69,10 @@ silver AS (
   WHERE arquivo IN (SELECT arquivo FROM latest_files) AND {NOT_CRITICAL_NULL_SQL}
 )"""
 
-# CTEs on top of silver: staging, normalised (aliases resolved), fact, dimension.
-MARTS_CTES_SQL = f"""{SILVER_CTES_SQL},
+
+def marts_ctes_sql(source: str = "spend_bronze") -> str:
+    """``silver_ctes_sql`` plus staging, normalised (aliases resolved), fact, dimension and series."""
+    return f"""{silver_ctes_sql(source)},
 staging AS (
   SELECT orgao_superior, orgao, pago, ano FROM silver WHERE pago > 0
 ),
@@ -101,6 +104,10 @@ series AS (
   GROUP BY ano, orgao
 )"""
 
+
+SILVER_CTES_SQL = silver_ctes_sql()
+MARTS_CTES_SQL = marts_ctes_sql()
+
 FACT_COLUMNS_SQL = (
     "orgao, orgao_superior, ano, total_gastos, qtd_pagamentos, ticket_medio, menor_pagamento, maior_pagamento"
 )
@@ -150,3 +157,5 @@ records AS (
 valid_codes AS (
   SELECT DISTINCT codigo FROM agency_catalogue WHERE NOT contains(upper(descricao), 'INVALIDO')
 )"""
+
+VALID_CODES_SQL = "SELECT DISTINCT codigo FROM agency_catalogue WHERE NOT contains(upper(descricao), 'INVALIDO')"

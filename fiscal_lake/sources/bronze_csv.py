@@ -14,6 +14,11 @@ CSV_READ_OPTIONS = {
     "escape": '"',
     "encoding": "UTF-8",
     "mode": "FAILFAST",
+    # The writer stores null as an empty field and an empty string as "". Spark would read both
+    # as null when nullValue is empty, so nullValue is set to a character no text field holds:
+    # an empty field still reads as null and "" reads as the empty string.
+    "nullValue": "\u0000",
+    "emptyValue": "",
     # Each file's header is checked against the expected names, so a file whose columns are
     # ordered differently fails instead of binding values to the wrong columns.
     "enforceSchema": "false",

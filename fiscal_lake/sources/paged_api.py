@@ -10,8 +10,10 @@ but only one attempt's output is committed, so decoding never sees a page twice.
 from __future__ import annotations
 
 import datetime as dt
+import inspect
 import json
 import os
+import sys
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -20,6 +22,7 @@ from dataclasses import dataclass
 from typing import Protocol
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 # Request shape of the spending service: path, query parameters and the API-key header name.
@@ -182,10 +185,23 @@ def fetch_pages(
         if out:
             yield _frame(out)
 
+    _ship_by_value(transport_factory)
     spread = keys.select("run_id", "ano", "codigo").repartition(max_parallel_keys, "run_id", "codigo")
     return spread.mapInPandas(run, PAGE_SCHEMA)
 
 
+def _ship_by_value(transport_factory: Callable[[], Transport]) -> None:
+    """Send this module and the transport's module to the Python workers with the task.
+
+    Workers then need neither package installed nor the driver's import path; modules of
+    installed libraries are still imported on the worker as usual.
+    """
+    modules = {sys.modules[__name__], inspect.getmodule(transport_factory)}
+    for module in modules:
+        if module is not None and not module.__name__.startswith(("pyspark", "pandas", "numpy")):
+            cloudpickle.register_pickle_by_value(module)
+
+
 def _frame(rows: list[dict]) -> pd.DataFrame:
     frame = pd.DataFrame(rows)
     frame["status"] = frame["status"].astype("Int32")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fiscal_lake.plans import bronze_reports, ingest, marts, silver
+from fiscal_lake.plans import bronze_reports, ingest, marts, refresh, silver, storage
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -51,6 +51,13 @@ CASES = {
     "ingest_audit": (ingest.ingest_audit, ingest.INGEST_AUDIT_SQL),
     "download_drift": (ingest.download_drift, ingest.DOWNLOAD_DRIFT_SQL),
     "ingest_spending_pages": (ingest.ingest_spending_pages, ingest.INGEST_SPENDING_PAGES_SQL),
+    "schema_report": (marts.schema_report, marts.SCHEMA_REPORT_SQL),
+    "silver_to_marts": (refresh.publish_marts, refresh.SILVER_TO_MARTS_SQL),
+    "full_refresh": (refresh.full_refresh, refresh.FULL_REFRESH_SQL),
+    "write_bronze_snapshot": (storage.write_bronze_snapshot, storage.WRITE_BRONZE_SNAPSHOT_SQL),
+    "write_silver_parquet": (silver.write_silver_parquet, silver.SILVER_SQL),
+    "publish_silver_jdbc": (storage.publish_silver, silver.SILVER_SQL),
+    "dashboard_fact_load": (storage.dashboard_fact_load, marts.AGENCY_YEAR_FACT_SQL),
 }
 
 ORDERED = {
