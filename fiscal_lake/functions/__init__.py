@@ -5,7 +5,7 @@ so it runs inside Spark's generated code and composes with ``select``,
 ``withColumn`` and ``DataFrame.transform``.
 """
 
-from fiscal_lake.functions.change import percent_change
+from fiscal_lake.functions.change import percent_change, round_to_cents_half_even
 from fiscal_lake.functions.money import MONEY_TYPE, SUM_TYPE, currency_text, parse_money
 from fiscal_lake.functions.names import canonical_name, marks_invalid, trimmed_upper
 from fiscal_lake.functions.pages import (
@@ -41,6 +41,7 @@ __all__ = [
     "parse_money",
     "parse_year",
     "percent_change",
+    "round_to_cents_half_even",
     "snapshot_downloaded_at",
     "snapshot_file_name",
     "snapshot_stamp",
