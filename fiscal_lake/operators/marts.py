@@ -26,10 +26,6 @@ DIMENSION_COLUMNS = [
     "total_historico",
 ]
 
-# A seed larger than this is joined with a shuffle instead of being broadcast.
-SEED_BROADCAST_MAX_ROWS = 100_000
-
-
 class AliasSeedError(ValueError):
     """Raised when a seed variant maps to more than one row."""
 
@@ -52,29 +48,40 @@ def seed_check(seed: DataFrame) -> DataFrame:
 
 
 class AliasSeed:
-    """A validated alias seed: every variant appears once.
-
-    Loading runs one small job over the seed that both finds repeated variants and counts the
-    rows, so the join can broadcast the seed only when its size is known to be small.
+    """The alias seed, checked so that every variant maps to one row.
+
+    ``lookup()`` carries the check inside the plan: a repeated variant raises an error while the
+    lookup side is built, so the job that uses it fails before producing output, with no extra
+    job. ``validate()`` runs the check on its own, for loads that must fail early. The join does
+    not force a broadcast: the planner broadcasts the lookup when its estimated size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` (a hand-kept seed is a few kilobytes), and adaptive
+    execution re-checks the size at run time, falling back to a shuffled join beyond it.
     """
 
     def __init__(self, seed: DataFrame):
-        seed = seed.select("nome_variante", "nome_padrao")
-        checked = seed_check(seed)
-        stats = checked.agg(
-            F.coalesce(F.sum("n_rows"), F.lit(0)).alias("rows"),
-            F.count_if(~F.col("ok")).alias("repeated"),
-        ).first()
-        if stats["repeated"]:
-            sample = checked.where(~F.col("ok")).limit(5).collect()
-            names = ", ".join(repr(r["nome_variante"]) for r in sample)
-            raise AliasSeedError(f"alias seed repeats {stats['repeated']} variant(s), e.g. {names}")
-        self.frame = seed
-        self.rows = int(stats["rows"])
+        self.frame = seed.select("nome_variante", "nome_padrao")
+
+    def validate(self) -> AliasSeed:
+        """Fail with ``AliasSeedError`` when a variant repeats; returns the seed."""
+        repeated = seed_check(self.frame).where(~F.col("ok")).limit(5).collect()
+        if repeated:
+            names = ", ".join(repr(r["nome_variante"]) for r in repeated)
+            raise AliasSeedError(f"alias seed repeats variant(s) {names}")
+        return self
 
     def lookup(self) -> DataFrame:
-        """The seed as a join side: broadcast when small, shuffled otherwise."""
-        return F.broadcast(self.frame) if self.rows <= SEED_BROADCAST_MAX_ROWS else self.frame
+        """``nome_variante, nome_padrao`` with one row per variant; building it fails on a repeat."""
+        grouped = self.frame.groupBy("nome_variante").agg(
+            F.count(F.lit(1)).alias("n_rows"), F.first("nome_padrao").alias("nome_padrao")
+        )
+        return grouped.select(
+            "nome_variante",
+            F.when(F.col("n_rows") == 1, F.col("nome_padrao"))
+            .otherwise(
+                F.raise_error(F.concat(F.lit("alias seed repeats variant "), F.coalesce("nome_variante", F.lit("null"))))
+            )
+            .alias("nome_padrao"),
+        )
 
 
 def resolve_aliases(staging: DataFrame, seed: AliasSeed) -> DataFrame:

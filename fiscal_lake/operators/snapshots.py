@@ -37,10 +37,10 @@ class NoSnapshotError(FileNotFoundError):
 def latest_files(bronze: DataFrame, scope: str = PER_YEAR) -> DataFrame:
     """``snapshot_year, arquivo``: the newest file of each year, or the single greatest name overall.
 
-    Reads only the ``arquivo`` column and aggregates partially on the map side, so the shuffle
-    carries one row per year and task.
+    Reads only the ``arquivo`` column. Distinct names are found first (a partial aggregate, so
+    each task ships one row per file), and the year is parsed from those names only.
     """
-    names = bronze.select("arquivo").where(F.col("arquivo").isNotNull())
+    names = bronze.select("arquivo").where(F.col("arquivo").isNotNull()).distinct()
     if scope == PER_YEAR:
         return (
             names.select(snapshot_year("arquivo").alias("snapshot_year"), "arquivo")

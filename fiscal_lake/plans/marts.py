@@ -26,7 +26,7 @@ class Gold:
 
 
 def load_alias_seed(spark: SparkSession, tables_dir: str) -> marts.AliasSeed:
-    """Load and validate the alias seed; fails on a repeated variant."""
+    """The alias seed; any job that resolves aliases with it fails on a repeated variant."""
     return marts.AliasSeed(read_alias_seed(spark, tables_dir))
 
 

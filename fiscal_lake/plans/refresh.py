@@ -43,9 +43,9 @@ def write_marts(spark: SparkSession, tables_dir: str, silver: DataFrame, gold_di
     The seed is validated before anything is written; a repeated variant stops the build.
     Check results are written beside the marts and returned; they do not stop the build.
     """
-    seed = read_alias_seed(spark, tables_dir)
+    seed = marts.AliasSeed(read_alias_seed(spark, tables_dir)).validate()
     g = gold(spark, tables_dir, silver=silver)
-    replace_table(seed, f"{gold_dir}/alias_seed")
+    replace_table(seed.frame, f"{gold_dir}/alias_seed")
     fact_path, dim_path = f"{gold_dir}/agency_year_fact", f"{gold_dir}/agency_dimension"
     replace_table(g.fact, fact_path, partition_by=["ano"])
     replace_table(g.dimension, dim_path)

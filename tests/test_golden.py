@@ -138,7 +138,10 @@ def test_checks_pass_and_totals_agree(golden):
 def test_repeated_seed_variant_fails(spark):
     seed = spark.createDataFrame([("MEC", "A"), ("MEC", "B"), ("MS", "C")], "nome_variante string, nome_padrao string")
     with pytest.raises(AliasSeedError):
-        AliasSeed(seed)
+        AliasSeed(seed).validate()
+    staging = spark.createDataFrame([("P", "MEC", Decimal(1), 2024)], "orgao_superior string, orgao string, pago decimal(18,2), ano int")
+    with pytest.raises(Exception, match="alias seed repeats variant"):
+        marts.resolve_aliases(staging, AliasSeed(seed)).collect()
 
 
 def test_no_snapshot_fails(spark):
