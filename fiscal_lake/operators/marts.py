@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fiscal_lake.functions import SUM_TYPE, canonical_name
@@ -50,12 +50,12 @@ def seed_check(seed: DataFrame) -> DataFrame:
 class AliasSeed:
     """The alias seed, checked so that every variant maps to one row.
 
-    ``lookup()`` carries the check inside the plan: a repeated variant raises an error while the
-    lookup side is built, so the job that uses it fails before producing output, with no extra
-    job. ``validate()`` runs the check on its own, for loads that must fail early. The join does
-    not force a broadcast: the planner broadcasts the lookup when its estimated size is under
-    ``spark.sql.autoBroadcastJoinThreshold`` (a hand-kept seed is a few kilobytes), and adaptive
-    execution re-checks the size at run time, falling back to a shuffled join beyond it.
+    ``guard()`` carries the check inside the plan that uses the seed, so a repeated variant fails
+    that job before it produces output; ``validate()`` runs the check on its own, for loads that
+    must fail early. The join does not force a broadcast: the planner broadcasts the lookup when
+    its estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` (a hand-kept seed is a
+    few kilobytes), and adaptive execution re-checks the size at run time, falling back to a
+    shuffled join beyond it.
     """
 
     def __init__(self, seed: DataFrame):
@@ -70,17 +70,24 @@ class AliasSeed:
         return self
 
     def lookup(self) -> DataFrame:
-        """``nome_variante, nome_padrao`` with one row per variant; building it fails on a repeat."""
-        grouped = self.frame.groupBy("nome_variante").agg(
-            F.count(F.lit(1)).alias("n_rows"), F.first("nome_padrao").alias("nome_padrao")
+        """``nome_variante, nome_padrao``, one row per variant."""
+        return self.frame.dropDuplicates(["nome_variante"])
+
+    def guard(self) -> Column:
+        """A row condition that is true when no variant repeats and fails the job otherwise.
+
+        It holds a scalar subquery over the seed, evaluated once per query, so a plan that
+        filters on it fails before producing output; the optimizer can neither prune it nor
+        drop it with the alias join.
+        """
+        repeats = (
+            self.frame.groupBy("nome_variante")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .agg(F.count_if(F.col("n") > 1).alias("repeats"))
+            .scalar()
         )
-        return grouped.select(
-            "nome_variante",
-            F.when(F.col("n_rows") == 1, F.col("nome_padrao"))
-            .otherwise(
-                F.raise_error(F.concat(F.lit("alias seed repeats variant "), F.coalesce("nome_variante", F.lit("null"))))
-            )
-            .alias("nome_padrao"),
+        return F.when(repeats == 0, F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("alias seed repeats "), repeats.cast("string"), F.lit(" variant(s)")))
         )
 
 
@@ -91,7 +98,8 @@ def resolve_aliases(staging: DataFrame, seed: AliasSeed) -> DataFrame:
     unique, the row count is unchanged.
     """
     aliases = seed.lookup()
-    joined = staging.join(aliases, staging["orgao"] == aliases["nome_variante"], "left")
+    checked = staging.where(seed.guard())
+    joined = checked.join(aliases, checked["orgao"] == aliases["nome_variante"], "left")
     return joined.select(
         "orgao_superior",
         F.coalesce(F.col("nome_padrao"), F.col("orgao")).alias("orgao"),

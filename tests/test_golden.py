@@ -140,7 +140,7 @@ def test_repeated_seed_variant_fails(spark):
     with pytest.raises(AliasSeedError):
         AliasSeed(seed).validate()
     staging = spark.createDataFrame([("P", "MEC", Decimal(1), 2024)], "orgao_superior string, orgao string, pago decimal(18,2), ano int")
-    with pytest.raises(Exception, match="alias seed repeats variant"):
+    with pytest.raises(Exception, match="alias seed repeats"):
         marts.resolve_aliases(staging, AliasSeed(seed)).collect()
 
 
