@@ -44,6 +44,17 @@ def gold(spark: SparkSession, tables_dir: str, silver: DataFrame | None = None)
     )
 
 
+def register_views(g: Gold, prefix: str = "") -> list[str]:
+    """Expose silver, staging and normalised rows, fact and dimension as temporary views.
+
+    Views are plans, not copies: a query over a view re-reads its inputs, as a database view does.
+    """
+    views = {"silver": g.silver, "staging": g.staging, "normalised": g.normalised, "fact": g.fact, "dimension": g.dimension}
+    for name, frame in views.items():
+        frame.createOrReplaceTempView(prefix + name)
+    return [prefix + name for name in views]
+
+
 def paid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staging: silver rows with a positive paid amount."""
     return marts.paid_rows(silver_rows(spark, tables_dir))

@@ -23,7 +23,8 @@ from typing import Protocol
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Request shape of the spending service: path, query parameters and the API-key header name.
 SPENDING_PATH = "/despesas/por-orgao"
@@ -86,6 +87,16 @@ class FetchError(RuntimeError):
     """Raised in ``on_error="fail"`` mode at the first failed page."""
 
 
+def spending_params(key: dict, pagina: int, page_size: int) -> dict:
+    """Query parameters of a spending page: year, page, page size and parent code."""
+    return {PARAM_YEAR: key["ano"], PARAM_PAGE: pagina, PARAM_PAGE_SIZE: page_size, PARAM_PARENT: key["codigo"]}
+
+
+def catalogue_params(key: dict, pagina: int, page_size: int) -> dict:
+    """Query parameters of a catalogue page: the page number only."""
+    return {PARAM_PAGE: pagina}
+
+
 class HttpTransport:
     """GET requests with the API key sent as a header.
 
@@ -99,11 +110,13 @@ class HttpTransport:
         api_key_env: str | None = None,
         path: str = SPENDING_PATH,
         timeout: float = DEFAULT_TIMEOUT_SECONDS,
+        params: Callable[[dict, int, int], dict] = spending_params,
     ):
         self.base_url = base_url.rstrip("/")
         self.api_key_env = api_key_env
         self.path = path
         self.timeout = timeout
+        self.params = params
 
     def _headers(self) -> dict[str, str]:
         headers = {"Accept": "application/json"}
@@ -114,13 +127,7 @@ class HttpTransport:
         return headers
 
     def fetch(self, key: dict, pagina: int, page_size: int) -> PageResponse:
-        params = {
-            PARAM_YEAR: key["ano"],
-            PARAM_PAGE: pagina,
-            PARAM_PAGE_SIZE: page_size,
-            PARAM_PARENT: key["codigo"],
-        }
-        url = f"{self.base_url}{self.path}?{urllib.parse.urlencode(params)}"
+        url = f"{self.base_url}{self.path}?{urllib.parse.urlencode(self.params(key, pagina, page_size))}"
         request = urllib.request.Request(url, headers=self._headers())
         try:
             with urllib.request.urlopen(request, timeout=self.timeout) as response:
@@ -202,6 +209,31 @@ def _ship_by_value(transport_factory: Callable[[], Transport]) -> None:
             cloudpickle.register_pickle_by_value(module)
 
 
+CATALOGUE_SCHEMA = "array<struct<codigo:string,descricao:string>>"
+
+
+def fetch_catalogue(spark: SparkSession, transport_factory: Callable[[], Transport]) -> DataFrame:
+    """The parent-body catalogue: every entry of every page, paged until an empty page.
+
+    One key is paged by one task; any failed page fails the job, since a partial catalogue
+    would silently drop parent bodies from the download. The result stays a DataFrame.
+    """
+    key = spark.createDataFrame([(0, 0, "")], "run_id bigint, ano int, codigo string")
+    pages = fetch_pages(key, transport_factory, max_parallel_keys=1, on_error="fail")
+    entries = pages.where(F.col("status") < 400).select(F.inline(F.from_json("body", CATALOGUE_SCHEMA)))
+    return entries.select("codigo", "descricao")
+
+
+def union_batches(batches: list[DataFrame]) -> DataFrame:
+    """Stack batches by column name; a column missing from a batch is null there; repeats are kept."""
+    if not batches:
+        raise ValueError("no batches to union")
+    out = batches[0]
+    for batch in batches[1:]:
+        out = out.unionByName(batch, allowMissingColumns=True)
+    return out
+
+
 def _frame(rows: list[dict]) -> pd.DataFrame:
     frame = pd.DataFrame(rows)
     frame["status"] = frame["status"].astype("Int32")

@@ -8,7 +8,7 @@ import json
 import pytest
 
 from fiscal_lake.operators import pages
-from fiscal_lake.sources.paged_api import PageResponse, fetch_pages
+from fiscal_lake.sources.paged_api import PageResponse, fetch_catalogue, fetch_pages, union_batches
 
 PAGE_SCHEMA = "run_id bigint, fetched_at timestamp, ano int, codigo string, pagina int, status int, body string, error string"
 
@@ -105,3 +105,34 @@ def test_fetch_pages_can_fail_on_error(spark):
     keys = spark.createDataFrame([(7, 2024, "B")], "run_id bigint, ano int, codigo string")
     with pytest.raises(Exception, match="failed at page 2"):
         fetch_pages(keys, ReplayService, on_error="fail").collect()
+
+
+class CatalogueService:
+    """An in-memory catalogue of two pages, made up for this test."""
+
+    PAGES = {
+        1: PageResponse(200, '[{"codigo": "042000", "descricao": "Pasta A"}, {"codigo": "9", "descricao": "Codigo invalido"}]', None),
+        2: PageResponse(200, '[{"codigo": "043000", "descricao": "Pasta B", "extra": 1}]', None),
+    }
+
+    def fetch(self, key, pagina, page_size):
+        return self.PAGES.get(pagina, PageResponse(200, "[]", None))
+
+
+class BrokenCatalogue(CatalogueService):
+    def fetch(self, key, pagina, page_size):
+        return PageResponse(500, None, "HTTP 500") if pagina == 2 else super().fetch(key, pagina, page_size)
+
+
+def test_catalogue_scan(spark):
+    rows = sorted(tuple(r) for r in fetch_catalogue(spark, CatalogueService).collect())
+    assert rows == [("042000", "Pasta A"), ("043000", "Pasta B"), ("9", "Codigo invalido")]
+    with pytest.raises(Exception, match="failed at page 2"):
+        fetch_catalogue(spark, BrokenCatalogue).collect()
+
+
+def test_union_batches_fills_missing_columns(spark):
+    a = spark.createDataFrame([("1", "x")], "ano string, pago string")
+    b = spark.createDataFrame([("2",), ("2",)], "ano string")
+    rows = sorted(tuple(r) for r in union_batches([a, b]).collect())
+    assert rows == [("1", "x"), ("2", None), ("2", None)]
