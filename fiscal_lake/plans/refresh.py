@@ -7,12 +7,13 @@ and an exception stops the later ones.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fiscal_lake.operators import marts, quality
+from fiscal_lake.operators import marts, quality, snapshots
 from fiscal_lake.operators.cleaning import BRONZE_COLUMNS
 from fiscal_lake.plans.ingest import ingested_records, write_ingest_outputs
 from fiscal_lake.plans.marts import gold
@@ -20,6 +21,7 @@ from fiscal_lake.plans.silver import build_silver, read_silver
 from fiscal_lake.plans.sql_fragments import FACT_COLUMNS_SQL, PAGES_CTES_SQL, marts_ctes_sql
 from fiscal_lake.session import dataset_dir
 from fiscal_lake.sinks.parquet import replace_table
+from fiscal_lake.sinks.versioned import PublishedTable
 from fiscal_lake.sinks.warehouse import Warehouse
 from fiscal_lake.sources.bronze_csv import read_snapshots, snapshots_as_bronze
 from fiscal_lake.sources.tables import read_alias_seed, read_bronze, read_catalogue, read_pages
@@ -40,8 +42,9 @@ class MartsBuild:
 def write_marts(spark: SparkSession, tables_dir: str, silver: DataFrame, gold_dir: str) -> MartsBuild:
     """Store the alias seed, the fact (by year) and the dimension, then check them.
 
-    The seed is validated before anything is written; a repeated variant stops the build.
-    Check results are written beside the marts and returned; they do not stop the build.
+    ``gold_dir`` is a folder of this build only. The seed is validated before anything is
+    written; a repeated variant stops the build. Check results are written beside the marts and
+    returned; they do not stop the build.
     """
     seed = marts.AliasSeed(read_alias_seed(spark, tables_dir)).validate()
     g = gold(spark, tables_dir, silver=silver)
@@ -79,14 +82,37 @@ def combined_bronze(spark: SparkSession, tables_dir: str, snapshots_path: str) -
     return table.unionByName(ingested)
 
 
+def table_fingerprint(df: DataFrame) -> str:
+    """An order-independent fingerprint of a table's rows: row count and sum of 64-bit row hashes."""
+    row = df.agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")
+    ).first()
+    return f"{row['n']}:{row['h']}"
+
+
+def refresh_version(files: list[str], seed_fingerprint: str) -> str:
+    """A build's version, derived from its inputs: the snapshot files that feed it and the seed.
+
+    A rerun over the same inputs reuses the version; any change to them gets a new one, so the
+    live build is never rewritten in place.
+    """
+    text = "\n".join([*sorted(files), seed_fingerprint])
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
+
+
 def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest landed pages, rebuild and publish silver, rebuild fact and dimension; returns the fact.
 
     1. Records of kept pages of valid codes are appended as one bronze CSV snapshot per run,
        named by the run's year and first fetch time; keys cut short are reported.
-    2. Silver is rebuilt from the newest file of each year over all bronze, and replaced.
+    2. Silver is rebuilt from the newest file of each year over all bronze.
     3. Silver is published to the warehouse table, replacing its rows.
     4. Fact and dimension are rebuilt from the published silver and checked.
+
+    Silver and the marts are written as a new version next to the previous one and published
+    by moving a pointer once the whole build succeeded, so a failed step leaves the earlier
+    published outputs readable. The version is derived from the inputs (snapshot files and seed):
+    a rerun after a stop, or after success, rewrites the same version with the same rows.
     """
     out = dataset_dir(spark, tables_dir)
     landed = read_pages(spark, tables_dir)
@@ -94,15 +120,29 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     snapshots_path = f"{out}/bronze_snapshots"
     write_ingest_outputs(landed, records, snapshots_path, f"{out}/ingest_reports")
 
-    silver_path = f"{out}/refresh/silver"
-    build_silver(combined_bronze(spark, tables_dir, snapshots_path), silver_path)
-    silver = read_silver(spark, silver_path)
+    bronze = combined_bronze(spark, tables_dir, snapshots_path)
+    files = snapshots.selected_file_names(bronze)
+    build = PublishedTable(spark, f"{out}/refresh/builds")
+    version = refresh_version(files, table_fingerprint(read_alias_seed(spark, tables_dir)))
+    build_dir = build.version_path(version)
+    build_silver(bronze, f"{build_dir}/silver", files=files)
+    silver = read_silver(spark, f"{build_dir}/silver")
 
     Warehouse.from_session(spark, root=f"{out}/warehouse").replace(silver, SILVER_TABLE)
-    built = write_marts(spark, tables_dir, silver, f"{out}/refresh/gold")
+    built = write_marts(spark, tables_dir, silver, f"{build_dir}/gold")
+    build.point(version)
     return spark.read.parquet(built.fact_path).select(*marts.FACT_COLUMNS)
 
 
+def published_refresh(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of the last refresh build that completed (silver, gold and checks)."""
+    build = PublishedTable(spark, f"{dataset_dir(spark, tables_dir)}/refresh/builds")
+    version = build.current_version()
+    if version is None:
+        raise FileNotFoundError("no refresh has completed")
+    return build.version_path(version)
+
+
 FULL_REFRESH_SQL = f"""WITH {PAGES_CTES_SQL},
 run_files AS (
   SELECT run_id, 'gastos_' || CAST(max(ano) AS VARCHAR) || '_' || strftime(timezone('UTC', min(fetched_at)), '%Y%m%d_%H%M%S') || '.csv' AS arquivo

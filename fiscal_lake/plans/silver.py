@@ -211,13 +211,17 @@ class SilverBuild:
         return c["rows_read"] - c["dropped_nulls"] - c["rows_written"]
 
 
-def build_silver(bronze: DataFrame, silver_path: str, scope: str = snapshots.PER_YEAR) -> SilverBuild:
+def build_silver(
+    bronze: DataFrame, silver_path: str, scope: str = snapshots.PER_YEAR, files: list[str] | None = None
+) -> SilverBuild:
     """Clean the selected snapshot files and replace the silver Parquet table, partitioned by ``ano``.
 
-    Fails with ``NoSnapshotError`` when there is no snapshot file. Stage counts are collected by
-    observations on the single write, so bronze is read once.
+    Fails with ``NoSnapshotError`` when there is no snapshot file. ``files`` passes a selection
+    already made. Stage counts are collected by observations on the single write, so bronze is
+    read once.
     """
-    chosen = snapshots.snapshot_rows(bronze, scope)
+    names = files if files is not None else snapshots.selected_file_names(bronze, scope)
+    chosen = bronze.where(F.col("arquivo").isin(names))
     read_obs = Observation("silver_read")
     written_obs = Observation("silver_written")
     typed = cleaning.type_bronze(chosen).observe(

@@ -81,3 +81,43 @@ class KeyedVersions:
         live = F.broadcast(self.current().withColumnRenamed(self.key, "_k").withColumnRenamed(VERSION, "_v"))
         cond = rows[self.key].eqNullSafe(live["_k"]) & (rows[VERSION] == live["_v"])
         return rows.join(live, cond, "left_semi")
+
+
+class PublishedTable:
+    """A whole table published as immutable versions behind a one-row pointer.
+
+    ``publish`` writes the new version into its own folder and only then moves the pointer, so a
+    failure while writing leaves readers on the previous version. Publishing the same version
+    again rewrites the same folder with the same rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self.pointer_path = f"{path}/_current"
+
+    def version_path(self, version: str) -> str:
+        return f"{self.path}/{VERSION}={version}"
+
+    def publish(self, df: DataFrame, version: str, partition_by: tuple[str, ...] = ()) -> str:
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.version_path(version))
+        self.point(version)
+        return self.version_path(version)
+
+    def point(self, version: str) -> None:
+        """Make ``version``, already written at ``version_path(version)``, the one readers see."""
+        self.spark.createDataFrame([(version,)], f"{VERSION} string").write.mode("overwrite").parquet(self.pointer_path)
+
+    def current_version(self) -> str | None:
+        pointer = read_if_exists(self.spark, self.pointer_path)
+        row = pointer.first() if pointer is not None else None
+        return row[VERSION] if row else None
+
+    def read(self) -> DataFrame:
+        version = self.current_version()
+        if version is None:
+            raise FileNotFoundError(f"nothing published at {self.path}")
+        return self.spark.read.parquet(self.version_path(version))
