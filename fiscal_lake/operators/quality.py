@@ -124,3 +124,16 @@ def fact_dimension_key_mismatch(fact: DataFrame, dimension: DataFrame) -> DataFr
         "left_anti",
     )
     return unmatched.select("orgao", "orgao_superior", canonical_name("orgao").alias("dimension_orgao"))
+
+
+def paid_over_verified(silver: DataFrame) -> DataFrame:
+    """Per parent body and year: silver rows that paid more than was verified as due, and the excess.
+
+    Paying above the verified amount happens in real data (earlier commitments paid late), so
+    this is a report to watch, not a rule that drops rows.
+    """
+    over = silver.where(F.col("pago") > F.col("liquidado"))
+    return over.groupBy("orgao_superior", "ano").agg(
+        F.count(F.lit(1)).alias("linhas"),
+        F.sum(F.col("pago") - F.col("liquidado")).cast(SUM_TYPE).alias("excesso"),
+    )

@@ -151,3 +151,25 @@ def parent_year_totals(resolved: DataFrame) -> DataFrame:
 def relabel(df: DataFrame, labels: dict[str, str]) -> DataFrame:
     """Rename result columns for display."""
     return df.withColumnsRenamed(labels)
+
+
+def agency_parent_share(fact: DataFrame) -> DataFrame:
+    """Each fact row's share of its parent body's total in that year.
+
+    Parent-year totals are aggregated first (one row per parent and year) and joined back, so a
+    parent holding most agencies is never gathered into one window partition.
+    """
+    parents = fact.groupBy(F.col("orgao_superior").alias("p_parent"), F.col("ano").alias("p_ano")).agg(
+        F.sum("total_gastos").alias("parent_total")
+    )
+    joined = fact.join(
+        parents,
+        F.col("orgao_superior").eqNullSafe(F.col("p_parent")) & F.col("ano").eqNullSafe(F.col("p_ano")),
+    )
+    return joined.select(
+        "orgao",
+        "orgao_superior",
+        "ano",
+        "total_gastos",
+        (F.col("total_gastos").cast("double") / F.col("parent_total").cast("double")).alias("participacao"),
+    )

@@ -234,9 +234,12 @@ def fetch_spending_pages(
 
 def run_snapshot_stamps(landed: DataFrame) -> DataFrame:
     """Per run: its year and the stamp of its first fetch (``yyyyMMdd_HHmmss``, UTC), naming its snapshot."""
+    first_fetch = F.min("fetched_at")
+    # date_format renders in the session time zone; shifting by that zone first renders UTC.
+    in_utc = F.to_utc_timestamp(first_fetch, F.current_timezone())
     return landed.groupBy("run_id").agg(
         F.max("ano").alias("snapshot_year"),
-        F.date_format(F.min("fetched_at"), SNAPSHOT_STAMP_FORMAT).alias("snapshot_stamp"),
+        F.date_format(in_utc, SNAPSHOT_STAMP_FORMAT).alias("snapshot_stamp"),
     )
 
 

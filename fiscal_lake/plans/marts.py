@@ -355,3 +355,28 @@ SCHEMA_REPORT_SQL = "\nUNION ALL\n".join(
     )
     for name, kind, nullable in quality.SCHEMA_CONTRACT
 )
+
+
+def agency_parent_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each agency's share of its parent body's paid total per year."""
+    return reports.agency_parent_share(gold(spark, tables_dir).fact)
+
+
+AGENCY_PARENT_SHARE_SQL = f"""WITH {MARTS_CTES_SQL},
+parents AS (SELECT orgao_superior, ano, sum(total_gastos) AS parent_total FROM fact GROUP BY ALL)
+SELECT f.orgao, f.orgao_superior, f.ano, f.total_gastos,
+       CAST(f.total_gastos AS DOUBLE) / CAST(p.parent_total AS DOUBLE) AS participacao
+FROM fact f JOIN parents p
+  ON f.orgao_superior IS NOT DISTINCT FROM p.orgao_superior AND f.ano IS NOT DISTINCT FROM p.ano
+"""
+
+
+def paid_over_verified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per parent body and year, silver rows whose paid amount exceeds the verified amount."""
+    return quality.paid_over_verified(silver_rows(spark, tables_dir))
+
+
+PAID_OVER_VERIFIED_SQL = f"""WITH {MARTS_CTES_SQL}
+SELECT orgao_superior, ano, CAST(count(*) AS BIGINT) AS linhas, CAST(sum(pago - liquidado) AS DECIMAL(28,2)) AS excesso
+FROM silver WHERE pago > liquidado GROUP BY orgao_superior, ano
+"""

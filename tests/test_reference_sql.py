@@ -52,6 +52,8 @@ CASES = {
     "download_drift": (ingest.download_drift, ingest.DOWNLOAD_DRIFT_SQL),
     "ingest_spending_pages": (ingest.ingest_spending_pages, ingest.INGEST_SPENDING_PAGES_SQL),
     "schema_report": (marts.schema_report, marts.SCHEMA_REPORT_SQL),
+    "agency_parent_share": (marts.agency_parent_share, marts.AGENCY_PARENT_SHARE_SQL),
+    "paid_over_verified": (marts.paid_over_verified, marts.PAID_OVER_VERIFIED_SQL),
     "silver_to_marts": (refresh.publish_marts, refresh.SILVER_TO_MARTS_SQL),
     "full_refresh": (refresh.full_refresh, refresh.FULL_REFRESH_SQL),
     "write_bronze_snapshot": (storage.write_bronze_snapshot, storage.WRITE_BRONZE_SNAPSHOT_SQL),
