@@ -48,23 +48,31 @@ MONEY_COLUMNS = ["empenhado", "liquidado", "pago"]
 CRITICAL_COLUMNS = ["orgao", "empenhado", "liquidado", "pago"]
 
 
-def typed_columns() -> list[Column]:
-    """The eight silver columns computed from bronze text columns."""
+def typed_columns(present: list[str] | None = None) -> list[Column]:
+    """The eight silver columns computed from bronze text columns.
+
+    A bronze column missing from ``present`` (a batch whose records never carried that key)
+    reads as null text.
+    """
+
+    def text(name: str) -> Column:
+        return F.col(name) if present is None or name in present else F.lit(None).cast("string")
+
     return [
-        parse_year("ano").alias("ano"),
-        trimmed_upper("orgao").alias("orgao"),
-        F.col("codigoOrgao").alias("codigo_orgao"),
-        trimmed_upper("orgaoSuperior").alias("orgao_superior"),
-        F.col("codigoOrgaoSuperior").alias("codigo_orgao_superior"),
-        parse_money("empenhado").alias("empenhado"),
-        parse_money("liquidado").alias("liquidado"),
-        parse_money("pago").alias("pago"),
+        parse_year(text("ano")).alias("ano"),
+        trimmed_upper(text("orgao")).alias("orgao"),
+        text("codigoOrgao").alias("codigo_orgao"),
+        trimmed_upper(text("orgaoSuperior")).alias("orgao_superior"),
+        text("codigoOrgaoSuperior").alias("codigo_orgao_superior"),
+        parse_money(text("empenhado")).alias("empenhado"),
+        parse_money(text("liquidado")).alias("liquidado"),
+        parse_money(text("pago")).alias("pago"),
     ]
 
 
 def type_bronze(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rename and type bronze rows; nothing is dropped. ``keep`` columns are carried in front."""
-    return bronze.select(*[F.col(c) for c in keep], *typed_columns())
+    return bronze.select(*[F.col(c) for c in keep], *typed_columns(bronze.columns))
 
 
 def critical_null(prefix: str = "") -> Column:

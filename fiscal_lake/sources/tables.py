@@ -33,3 +33,17 @@ def read_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_alias_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hand-kept map from agency-name variants to standard names."""
     return read_table(spark, tables_dir, ALIAS_SEED)
+
+
+SEED_SCHEMA = "nome_variante string, nome_padrao string"
+
+
+def read_alias_seed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The alias seed as kept by hand: a header CSV of variant and standard name, read as text."""
+    return (
+        spark.read.option("header", "true")
+        .option("encoding", "UTF-8")
+        .option("mode", "FAILFAST")
+        .schema(SEED_SCHEMA)
+        .csv(path)
+    )

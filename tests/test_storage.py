@@ -71,3 +71,19 @@ def test_warehouse_replace_is_idempotent(spark, tmp_path):
     back = warehouse.read("silver.gastos", silver.columns)
     assert rows_of(back) == rows_of(silver)
     assert dict(back.dtypes)["pago"] == "decimal(18,2)" and dict(back.dtypes)["codigo_orgao"] == "string"
+
+
+def test_seed_csv_and_batch_missing_a_column(spark, tmp_path):
+    from fiscal_lake.operators import cleaning
+    from fiscal_lake.sources.tables import read_alias_seed_csv
+
+    # An invented seed file, made up for this test.
+    path = tmp_path / "seed.csv"
+    path.write_text("nome_variante,nome_padrao\nMEC,Ministério da Educação\n\"MIN. EDUC, CULT\",Ministério da Educação\n", encoding="utf-8")
+    assert sorted(tuple(r) for r in read_alias_seed_csv(spark, str(path)).collect()) == [
+        ("MEC", "Ministério da Educação"),
+        ("MIN. EDUC, CULT", "Ministério da Educação"),
+    ]
+    batch = spark.createDataFrame([("2024", "Agência", "1,00", "2,00")], "ano string, orgao string, empenhado string, liquidado string")
+    (row,) = cleaning.type_bronze(batch).collect()
+    assert row["pago"] is None and row["codigo_orgao"] is None and row["liquidado"] == 2
