@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fiscal_lake.operators import marts, quality, snapshots
@@ -44,7 +44,8 @@ def write_marts(spark: SparkSession, tables_dir: str, silver: DataFrame, gold_di
 
     ``gold_dir`` is a folder of this build only. The seed is validated before anything is
     written; a repeated variant stops the build. Check results are written beside the marts and
-    returned; they do not stop the build.
+    returned; they do not stop the build. The not-null report has one row per checked column, so
+    it is collected once and written from the driver.
     """
     seed = marts.AliasSeed(read_alias_seed(spark, tables_dir)).validate()
     g = gold(spark, tables_dir, silver=silver)
@@ -55,11 +56,13 @@ def write_marts(spark: SparkSession, tables_dir: str, silver: DataFrame, gold_di
 
     fact = spark.read.parquet(fact_path).select(*marts.FACT_COLUMNS)
     report = quality.not_null_report({"staging": g.staging, "normalised": g.normalised, "fact": fact, "silver": silver})
-    replace_table(report, f"{gold_dir}/checks/not_null_report")
-    replace_table(quality.non_positive_totals(fact), f"{gold_dir}/checks/non_positive_totals")
-    checks = spark.read.parquet(f"{gold_dir}/checks/not_null_report")
-    failures = checks.where(~F.col("passed")).count()
-    non_positive = spark.read.parquet(f"{gold_dir}/checks/non_positive_totals").count()
+    report_rows = report.collect()
+    replace_table(spark.createDataFrame(report_rows, report.schema), f"{gold_dir}/checks/not_null_report")
+    failures = sum(1 for r in report_rows if not r["passed"])
+    counted = Observation("non_positive_totals")
+    violations = quality.non_positive_totals(fact).observe(counted, F.count(F.lit(1)).alias("rows"))
+    replace_table(violations, f"{gold_dir}/checks/non_positive_totals")
+    non_positive = int(counted.get["rows"])
     return MartsBuild(fact_path, dim_path, failures, non_positive)
 
 
