@@ -16,12 +16,22 @@ from pyspark.sql.utils import AnalysisException
 VERSION = "version"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything exists at ``path``, asked of the Hadoop file system that serves it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """Scan a Parquet table, or ``None`` when nothing has been written there yet."""
+    if not path_exists(spark, path):
+        return None
     try:
         return spark.read.parquet(path)
     except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+        if "UNABLE_TO_INFER_SCHEMA" in str(e):
             return None
         raise
 
