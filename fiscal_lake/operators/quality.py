@@ -19,7 +19,7 @@ NOT_NULL_CHECKS = {
 }
 
 # Bronze columns against the typed silver schema: expected type and whether null is allowed.
-SCHEMA_CONTRACT = [
+TYPED_SCHEMA_CHECKS = [
     ("ano", "int", True),
     ("orgao", "string", False),
     ("codigoOrgao", "string", True),
@@ -80,7 +80,7 @@ def schema_report(bronze: DataFrame) -> DataFrame:
                 F.col(f"{name}__nulls").alias("null_count"),
                 F.col(f"{name}__failures").alias("cast_failures"),
             )
-            for name, kind, nullable in SCHEMA_CONTRACT
+            for name, kind, nullable in TYPED_SCHEMA_CHECKS
         ]
     )
     return counts.select(F.inline(rows)).withColumn(

@@ -353,7 +353,7 @@ SCHEMA_REPORT_SQL = "\nUNION ALL\n".join(
         nullable,
         year_sql(name) if kind == "int" else money_sql(name) if kind.startswith("decimal") else None,
     )
-    for name, kind, nullable in quality.SCHEMA_CONTRACT
+    for name, kind, nullable in quality.TYPED_SCHEMA_CHECKS
 )
 
 
