@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fiscal_lake.functions import snapshot_stamp, snapshot_year
 from fiscal_lake.operators.cleaning import BRONZE_COLUMNS
+from fiscal_lake.sinks.parquet import balanced
 
 SNAPSHOT_PARTITIONS = ["snapshot_year", "snapshot_stamp"]
 
@@ -43,8 +44,9 @@ def append_snapshots(rows: DataFrame, path: str) -> None:
     missing = [c for c in (*SNAPSHOT_PARTITIONS, *BRONZE_COLUMNS) if c not in rows.columns]
     if missing:
         raise ValueError(f"snapshot rows lack {missing}")
+    typed = rows.select(*SNAPSHOT_PARTITIONS, *[F.col(c).cast("string") for c in BRONZE_COLUMNS])
     (
-        rows.select(*SNAPSHOT_PARTITIONS, *[F.col(c).cast("string") for c in BRONZE_COLUMNS])
+        balanced(typed, SNAPSHOT_PARTITIONS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**CSV_WRITE_OPTIONS)

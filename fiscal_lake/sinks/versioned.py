@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from fiscal_lake.sinks.parquet import balanced
+
 VERSION = "version"
 
 
@@ -58,7 +60,8 @@ class KeyedVersions:
     def write_rows(self, rows: DataFrame) -> None:
         """Write rows carrying ``key`` and ``version``; each (key, version) folder is replaced whole."""
         (
-            rows.write.mode("overwrite")
+            balanced(rows, [self.key, VERSION])
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.key, VERSION)
             .parquet(self.rows_path)
