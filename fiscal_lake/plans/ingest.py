@@ -275,3 +275,27 @@ INGEST_SPENDING_PAGES_SQL = f"""WITH {PAGES_CTES_SQL}
 SELECT run_id, ano, orgao, codigoOrgao, orgaoSuperior, codigoOrgaoSuperior, empenhado, liquidado, pago
 FROM records WHERE codigo IN (SELECT codigo FROM valid_codes)
 """
+
+
+def page_retry_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys of valid codes whose paging broke on an error, with the page to resume from.
+
+    Feeding this work list to the paged fetch (as ``start_page``) re-requests only what a broken
+    download missed, instead of the whole run.
+    """
+    landed = read_pages(spark, tables_dir)
+    valid = catalogue.valid_codes(read_catalogue(spark, tables_dir)).distinct()
+    stops = pages.first_stops(landed.join(valid, "codigo", "left_semi")).where(F.col("stop_reason") != "end")
+    return stops.select(
+        "run_id", "ano", "codigo", F.col("pagina").alias("start_page"), F.col("stop_reason").alias("reason")
+    )
+
+
+PAGE_RETRY_PLAN_SQL = f"""WITH {PAGES_CTES_SQL},
+first_stop AS (
+  SELECT run_id, codigo, arg_min(ano, pagina) AS ano, min(pagina) AS pagina, arg_min(stop_reason, pagina) AS reason
+  FROM flagged WHERE terminal GROUP BY run_id, codigo
+)
+SELECT run_id, ano, codigo, pagina AS start_page, reason FROM first_stop
+WHERE reason <> 'end' AND codigo IN (SELECT codigo FROM valid_codes)
+"""

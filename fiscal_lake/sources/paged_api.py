@@ -154,7 +154,8 @@ def fetch_pages(
 ) -> DataFrame:
     """Page through every key in parallel and return one row per request made.
 
-    ``keys`` has ``run_id, ano, codigo``. At most ``max_parallel_keys`` tasks run, each paging
+    ``keys`` has ``run_id, ano, codigo`` and, optionally, ``start_page`` (default 1) to resume a
+    key where an earlier download broke. At most ``max_parallel_keys`` tasks run, each paging
     its keys one after another, so at most that many requests are in flight. Paging of a key
     stops after its first terminal response; a short page does not stop it. With
     ``on_error="fail"`` the first failed page fails the job.
@@ -166,7 +167,8 @@ def fetch_pages(
         transport = transport_factory()
         out: list[dict] = []
         for key in _page_keys(batches):
-            pagina = 1
+            start = key.get("start_page")
+            pagina = 1 if start is None or pd.isna(start) else int(start)
             while True:
                 response = transport.fetch(key, pagina, page_size)
                 if on_error == "fail" and response_is_error(response):
@@ -193,7 +195,8 @@ def fetch_pages(
             yield _frame(out)
 
     _ship_by_value(transport_factory)
-    spread = keys.select("run_id", "ano", "codigo").repartition(max_parallel_keys, "run_id", "codigo")
+    columns = ["run_id", "ano", "codigo", *(["start_page"] if "start_page" in keys.columns else [])]
+    spread = keys.select(*columns).repartition(max_parallel_keys, "run_id", "codigo")
     return spread.mapInPandas(run, PAGE_SCHEMA)
 
 

@@ -136,3 +136,9 @@ def test_union_batches_fills_missing_columns(spark):
     b = spark.createDataFrame([("2",), ("2",)], "ano string")
     rows = sorted(tuple(r) for r in union_batches([a, b]).collect())
     assert rows == [("1", "x"), ("2", None), ("2", None)]
+
+
+def test_fetch_pages_resumes_from_a_start_page(spark):
+    keys = spark.createDataFrame([(7, 2024, "A", 2), (7, 2024, "C", None)], "run_id bigint, ano int, codigo string, start_page int")
+    got = sorted((r["codigo"], r["pagina"]) for r in fetch_pages(keys, ReplayService).collect())
+    assert got == [("A", 2), ("A", 3), ("C", 1)]

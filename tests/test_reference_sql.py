@@ -51,6 +51,7 @@ CASES = {
     "ingest_audit": (ingest.ingest_audit, ingest.INGEST_AUDIT_SQL),
     "download_drift": (ingest.download_drift, ingest.DOWNLOAD_DRIFT_SQL),
     "ingest_spending_pages": (ingest.ingest_spending_pages, ingest.INGEST_SPENDING_PAGES_SQL),
+    "page_retry_plan": (ingest.page_retry_plan, ingest.PAGE_RETRY_PLAN_SQL),
     "schema_report": (marts.schema_report, marts.SCHEMA_REPORT_SQL),
     "agency_parent_share": (marts.agency_parent_share, marts.AGENCY_PARENT_SHARE_SQL),
     "paid_over_verified": (marts.paid_over_verified, marts.PAID_OVER_VERIFIED_SQL),
