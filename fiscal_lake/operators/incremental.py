@@ -76,13 +76,31 @@ def affected_fact_years(store: KeyedVersions, merge: Merge) -> list[int | None]:
     return sorted({r["ano"] for r in rows.where(touched).select("ano").distinct().collect()}, key=lambda y: (y is None, y))
 
 
-def fact_rows_for_years(silver: DataFrame, seed: marts.AliasSeed, years: list[int | None]) -> DataFrame:
-    """Fact rows of the given row years, recomputed from the whole live silver."""
+def _year_condition(years: list[int | None]):
     wanted = [y for y in years if y is not None]
     cond = F.col("ano").isin(wanted) if wanted else F.lit(False)
-    if any(y is None for y in years):
-        cond = cond | F.col("ano").isNull()
-    staging = marts.paid_rows(silver.where(cond))
+    return cond | F.col("ano").isNull() if any(y is None for y in years) else cond
+
+
+def silver_for_years(store: KeyedVersions, years: list[int | None]) -> DataFrame:
+    """Live silver rows of the given row years, reading only the snapshot years that hold them.
+
+    A scan of two columns (snapshot year and row year) finds the snapshot-year folders that hold
+    any of the years; the full rows are then read from those folders only. Rows equal across
+    snapshot years are still removed, since every copy of a row of these years is read.
+    """
+    live = store.read(SILVER_SCHEMA)
+    holding = [
+        r[SILVER_KEY]
+        for r in live.where(_year_condition(years)).select(SILVER_KEY).distinct().collect()
+    ]
+    pruned = live.where(F.col(SILVER_KEY).isin(holding)) if holding else live.where(F.lit(False))
+    return pruned.where(_year_condition(years)).select(*SILVER_COLUMNS).dropDuplicates()
+
+
+def fact_rows_for_years(silver: DataFrame, seed: marts.AliasSeed, years: list[int | None]) -> DataFrame:
+    """Fact rows of the given row years, recomputed from live silver (whole or already pruned)."""
+    staging = marts.paid_rows(silver.where(_year_condition(years)))
     return marts.agency_year_fact(marts.resolve_aliases(staging, seed))
 
 

@@ -54,7 +54,7 @@ def merge_batch(spark: SparkSession, paths: SilverStreamPaths, seed: marts.Alias
                 version = "merge-" + hashlib.sha1(merged.encode("utf-8")).hexdigest()[:16]
                 incremental.refresh_fact(
                     fact_store(spark, paths.fact_store),
-                    incremental.read_silver_store(silver),
+                    incremental.silver_for_years(silver, years),
                     seed,
                     years,
                     version,

@@ -71,11 +71,11 @@ def test_fact_refresh_touches_only_changed_years(spark, bronze, tmp_path):
     merge = incremental.merge_snapshots(store, bronze.where(f"arquivo = '{F2024_NEW}'"))
     years = incremental.affected_fact_years(store, merge)
     assert years == [2023, 2024, None]
-    incremental.refresh_fact(facts, incremental.read_silver_store(store), seed, years, "after-2024")
+    incremental.refresh_fact(facts, incremental.silver_for_years(store, years), seed, years, "after-2024")
     merge = incremental.merge_snapshots(store, bronze.where(f"arquivo = '{F2023_NEW}'"))
     years = incremental.affected_fact_years(store, merge)
     assert years == [2023]
-    incremental.refresh_fact(facts, incremental.read_silver_store(store), seed, years, "after-2023")
+    incremental.refresh_fact(facts, incremental.silver_for_years(store, years), seed, years, "after-2023")
     expected = marts.agency_year_fact(marts.resolve_aliases(marts.paid_rows(full_silver(bronze)), seed))
     assert multiset(incremental.read_fact_store(facts)) == multiset(expected)
 
