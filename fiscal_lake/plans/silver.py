@@ -218,7 +218,8 @@ def build_silver(
 
     Fails with ``NoSnapshotError`` when there is no snapshot file. ``files`` passes a selection
     already made. Stage counts are collected by observations on the single write, so bronze is
-    read once.
+    read once; they are a log of the run (a map stage recomputed after a lost executor may count
+    its rows twice), while ``row_audit`` computes exact counts as a query.
     """
     names = files if files is not None else snapshots.selected_file_names(bronze, scope)
     chosen = bronze.where(F.col("arquivo").isin(names))
