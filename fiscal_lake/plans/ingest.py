@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiscal_lake.functions import RECORD_KEYS, SNAPSHOT_STAMP_FORMAT, parse_money, parse_year
-from fiscal_lake.operators import catalogue, cleaning, pages
-from fiscal_lake.plans.sql_fragments import PAGES_CTES_SQL, TYPED_COLUMNS_SQL, money_sql, year_sql
+from fiscal_lake.operators import catalogue, cleaning, pages, snapshots
+from fiscal_lake.plans.sql_fragments import PAGES_CTES_SQL, TYPED_COLUMNS_SQL, file_year_sql, money_sql, year_sql
 from fiscal_lake.session import dataset_dir
 from fiscal_lake.sinks.bronze_csv import append_snapshots
 from fiscal_lake.sinks.parquet import replace_partitions
@@ -154,9 +154,9 @@ FROM landed l LEFT JOIN kept_counts k USING (run_id) LEFT JOIN cut c USING (run_
 def download_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each agency's paid amount in its latest page download against its latest bronze snapshot.
 
-    Page side: per (year, agency code) the records of the greatest run. Bronze side: per
-    (year, agency code) the rows of the greatest file name. Both take their greatest non-null
-    ``pago``; only pairs present on both sides are reported.
+    Page side: per (year, agency code) the records of the greatest run, their greatest non-null
+    ``pago``. Bronze side: the newest file downloaded for that year, its rows of that year and
+    code, their greatest non-null ``pago``. Only pairs present on both sides are reported.
     """
     records = pages.decode_pages(read_pages(spark, tables_dir)).select(
         "run_id",
@@ -171,13 +171,14 @@ def download_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("ano", "codigo_orgao")
         .agg(F.max_by("pago", "run_id").alias("pago_pages"))
     )
-    typed = cleaning.type_bronze(read_bronze(spark, tables_dir), keep=("arquivo",))
+    newest = snapshots.snapshot_rows(read_bronze(spark, tables_dir), snapshots.PER_YEAR)
+    typed = cleaning.type_bronze(newest, keep=("arquivo",))
     bronze_side = (
-        typed.where(F.col("ano").isNotNull() & F.col("codigo_orgao").isNotNull())
-        .groupBy("ano", "codigo_orgao", "arquivo")
-        .agg(F.max("pago").alias("pago"))
+        typed.where(
+            (F.col("ano") == snapshots.snapshot_year("arquivo")) & F.col("codigo_orgao").isNotNull()
+        )
         .groupBy("ano", "codigo_orgao")
-        .agg(F.max_by("pago", "arquivo").alias("pago_bronze"))
+        .agg(F.max("pago").alias("pago_bronze"))
     )
     return page_side.join(bronze_side, ["ano", "codigo_orgao"], "inner").select(
         "ano",
@@ -200,9 +201,9 @@ page_side AS (
 ),
 bronze_rows AS (SELECT arquivo, {TYPED_COLUMNS_SQL} FROM spend_bronze),
 bronze_side AS (
-  SELECT ano, codigo_orgao, arg_max_null(pago, arquivo) AS pago_bronze
-  FROM (SELECT ano, codigo_orgao, arquivo, max(pago) AS pago FROM bronze_rows
-        WHERE ano IS NOT NULL AND codigo_orgao IS NOT NULL GROUP BY ALL)
+  SELECT ano, codigo_orgao, max(pago) AS pago_bronze FROM bronze_rows
+  WHERE codigo_orgao IS NOT NULL AND ano = {file_year_sql()}
+    AND arquivo IN (SELECT max(arquivo) FROM spend_bronze WHERE {file_year_sql()} IS NOT NULL GROUP BY {file_year_sql()})
   GROUP BY ALL
 )
 SELECT ano, codigo_orgao, pago_pages, pago_bronze, CAST(pago_pages - pago_bronze AS DECIMAL(19,2)) AS delta
