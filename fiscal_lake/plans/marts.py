@@ -305,13 +305,6 @@ WHERE NOT EXISTS (
 """
 
 
-def silver_to_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build and write fact and dimension from silver, run the data checks, return the stored fact."""
-    from fiscal_lake.plans.refresh import publish_marts
-
-    return publish_marts(spark, tables_dir)
-
-
 def approx_payment_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles and 99th percentile of paid amounts per year over staging rows.
 
