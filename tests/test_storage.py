@@ -87,3 +87,23 @@ def test_seed_csv_and_batch_missing_a_column(spark, tmp_path):
     batch = spark.createDataFrame([("2024", "Agência", "1,00", "2,00")], "ano string, orgao string, empenhado string, liquidado string")
     (row,) = cleaning.type_bronze(batch).collect()
     assert row["pago"] is None and row["codigo_orgao"] is None and row["liquidado"] == 2
+
+
+def test_fact_cache_rereads_only_after_its_period(spark, tmp_path):
+    from fiscal_lake.operators import marts as mart_ops
+    from fiscal_lake.plans.storage import FactCache
+
+    fact = spark.createDataFrame(
+        [("A", "P", 2024, 10, 1, 10.0, 10, 10), ("B", None, None, 5, 1, 5.0, 5, 5)],
+        "orgao string, orgao_superior string, ano int, total_gastos decimal(28,2), qtd_pagamentos bigint, "
+        "ticket_medio double, menor_pagamento decimal(18,2), maior_pagamento decimal(18,2)",
+    ).select(*mart_ops.FACT_COLUMNS)
+    warehouse = Warehouse(spark, root=str(tmp_path / "warehouse"))
+    warehouse.replace(fact, "gold.agency_year_fact")
+    cache = FactCache(warehouse)
+    first = cache.get()
+    assert cache.get() is first
+    assert rows_of(first) == rows_of(fact)
+    expired = FactCache(warehouse, ttl_seconds=-1)
+    one = expired.get()
+    assert expired.get() is not one
