@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
+from decimal import Decimal
 
 from fiscal_lake.operators.cleaning import BRONZE_COLUMNS
 from fiscal_lake.plans.silver import build_silver, read_silver
@@ -94,7 +95,10 @@ def test_fact_cache_rereads_only_after_its_period(spark, tmp_path):
     from fiscal_lake.plans.storage import FactCache
 
     fact = spark.createDataFrame(
-        [("A", "P", 2024, 10, 1, 10.0, 10, 10), ("B", None, None, 5, 1, 5.0, 5, 5)],
+        [
+            ("A", "P", 2024, Decimal(10), 1, 10.0, Decimal(10), Decimal(10)),
+            ("B", None, None, Decimal(5), 1, 5.0, Decimal(5), Decimal(5)),
+        ],
         "orgao string, orgao_superior string, ano int, total_gastos decimal(28,2), qtd_pagamentos bigint, "
         "ticket_medio double, menor_pagamento decimal(18,2), maior_pagamento decimal(18,2)",
     ).select(*mart_ops.FACT_COLUMNS)
