@@ -8,7 +8,7 @@ year and only the years whose silver rows changed are recomputed.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,32 +31,42 @@ FACT_SCHEMA = (
 
 @dataclass
 class Merge:
-    """Snapshot years replaced by a merge: year to (previous file or None, new file)."""
+    """What a merge changed: snapshot years replaced (previous file or None, new file) and
+    snapshot years whose live file received another part."""
 
     replaced: dict[int, tuple[str | None, str]]
+    extended: dict[int, str] = field(default_factory=dict)
 
+    @property
+    def changed(self) -> bool:
+        return bool(self.replaced or self.extended)
 
-def merge_snapshots(store: KeyedVersions, bronze_rows: DataFrame) -> Merge:
+
+def merge_snapshots(store: KeyedVersions, bronze_rows: DataFrame, part: str = "0") -> Merge:
     """Merge bronze rows of one or more snapshot files into the silver store.
 
     For each snapshot year the newest file among ``bronze_rows`` replaces the year's live
-    version when its name is greater; otherwise the year is left as it is. The decision uses
-    one row per year; only the winning files' rows are cleaned and written.
+    version when its name is greater, and is added as another part when it is the live file
+    itself (a large file arriving in pieces); an older file changes nothing. ``part`` names this
+    piece, so merging the same piece again rewrites it. The decision uses one row per year; only
+    the chosen files' rows are cleaned and written.
     """
     candidates = {r["snapshot_year"]: r["arquivo"] for r in snapshots.latest_files(bronze_rows).collect()}
     live = store.current_versions()
     winners = {y: f for y, f in candidates.items() if live.get(y) is None or f > live[y]}
-    if not winners:
+    extended = {y: f for y, f in candidates.items() if live.get(y) == f}
+    chosen_files = [*winners.values(), *extended.values()]
+    if not chosen_files:
         return Merge({})
-    chosen = bronze_rows.where(F.col("arquivo").isin(list(winners.values())))
+    chosen = bronze_rows.where(F.col("arquivo").isin(chosen_files))
     cleaned = cleaning.clean(chosen, extra_keys=("arquivo",)).select(
         snapshots.snapshot_year("arquivo").alias(SILVER_KEY),
         F.col("arquivo").alias(VERSION),
         *SILVER_COLUMNS,
     )
-    store.write_rows(cleaned)
+    store.write_rows(cleaned, part)
     store.point(winners)
-    return Merge({y: (live.get(y), f) for y, f in winners.items()})
+    return Merge({y: (live.get(y), f) for y, f in winners.items()}, extended)
 
 
 def read_silver_store(store: KeyedVersions) -> DataFrame:
@@ -65,14 +75,16 @@ def read_silver_store(store: KeyedVersions) -> DataFrame:
 
 
 def affected_fact_years(store: KeyedVersions, merge: Merge) -> list[int | None]:
-    """Row years present in the replaced versions or in their replacements (null year included)."""
-    if not merge.replaced:
+    """Row years present in replaced versions, their replacements, or extended versions."""
+    if not merge.changed:
         return []
     rows = store.spark.read.parquet(store.rows_path)
     touched = F.lit(False)
     for year, (old, new) in merge.replaced.items():
         versions = [v for v in (old, new) if v is not None]
         touched = touched | ((F.col(SILVER_KEY) == year) & F.col(VERSION).isin(versions))
+    for year, version in merge.extended.items():
+        touched = touched | ((F.col(SILVER_KEY) == year) & (F.col(VERSION) == version))
     return sorted({r["ano"] for r in rows.where(touched).select("ano").distinct().collect()}, key=lambda y: (y is None, y))
 
 

@@ -1,7 +1,8 @@
 """A table replaced one key at a time, by writing a new version and moving a pointer.
 
-Rows live in folders per ``(key, version)``; a small pointer table holds the live version of
-each key. Replacing a key writes its new version next to the old one, then points the key at
+Rows live in folders per ``(key, version, part)``; a small pointer table holds the live version
+of each key. A version may be written in several parts (a large file arriving in pieces); each
+part is its own folder, so a replayed part is rewritten rather than added twice. Replacing a key writes its new version next to the old one, then points the key at
 it, so readers never see a half-replaced key, a replayed write lands in the same folder, and a
 key whose new version has no rows simply reads as empty. Readers keep only live versions with a
 semi-join on the pointer table, which has one row per key.
@@ -16,6 +17,7 @@ from pyspark.sql.utils import AnalysisException
 from fiscal_lake.sinks.parquet import balanced
 
 VERSION = "version"
+PART = "part"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -57,13 +59,14 @@ class KeyedVersions:
         """The pointer table on the driver: one entry per key."""
         return {r[self.key]: r[VERSION] for r in self.current().collect()}
 
-    def write_rows(self, rows: DataFrame) -> None:
-        """Write rows carrying ``key`` and ``version``; each (key, version) folder is replaced whole."""
+    def write_rows(self, rows: DataFrame, part: str = "0") -> None:
+        """Write rows carrying ``key`` and ``version`` as ``part``; each part folder is replaced whole."""
+        keyed = rows.withColumn(PART, F.lit(part))
         (
-            balanced(rows, [self.key, VERSION])
+            balanced(keyed, [self.key, VERSION, PART])
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.key, VERSION)
+            .partitionBy(self.key, VERSION, PART)
             .parquet(self.rows_path)
         )
 
@@ -88,8 +91,10 @@ class KeyedVersions:
             if schema is None:
                 raise FileNotFoundError(f"nothing written at {self.rows_path}")
             return self.spark.createDataFrame([], f"{schema}, {self.key} {self.key_type}, {VERSION} string")
-        rows = rows.withColumn(self.key, F.col(self.key).cast(self.key_type)).withColumn(
-            VERSION, F.col(VERSION).cast("string")
+        rows = (
+            rows.withColumn(self.key, F.col(self.key).cast(self.key_type))
+            .withColumn(VERSION, F.col(VERSION).cast("string"))
+            .drop(PART)
         )
         live = F.broadcast(self.current().withColumnRenamed(self.key, "_k").withColumnRenamed(VERSION, "_v"))
         cond = rows[self.key].eqNullSafe(live["_k"]) & (rows[VERSION] == live["_v"])

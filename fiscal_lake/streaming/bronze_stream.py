@@ -47,11 +47,11 @@ def merge_batch(spark: SparkSession, paths: SilverStreamPaths, seed: marts.Alias
         batch = batch.persist()
         try:
             silver = silver_store(spark, paths.silver_store)
-            merge = incremental.merge_snapshots(silver, batch)
-            if paths.fact_store and merge.replaced:
+            merge = incremental.merge_snapshots(silver, batch, part=f"batch-{batch_id}")
+            if paths.fact_store and merge.changed:
                 years = incremental.affected_fact_years(silver, merge)
-                merged = "\n".join(sorted(f for _, f in merge.replaced.values()))
-                version = "merge-" + hashlib.sha1(merged.encode("utf-8")).hexdigest()[:16]
+                merged = "\n".join(sorted([f for _, f in merge.replaced.values()] + list(merge.extended.values())))
+                version = f"batch-{batch_id}-" + hashlib.sha1(merged.encode("utf-8")).hexdigest()[:12]
                 incremental.refresh_fact(
                     fact_store(spark, paths.fact_store),
                     incremental.silver_for_years(silver, years),

@@ -129,3 +129,24 @@ def test_pages_stream_keeps_cutoff_across_batches(spark, tmp_path):
     assert got == ["x", "y"]
     cut = spark.read.parquet(paths.cut_keys).collect()
     assert [(r["codigo"], r["pagina"], r["reason"]) for r in cut] == [("A", 2, "http")]
+
+
+def test_stream_keeps_every_piece_of_a_file_split_across_batches(spark, bronze, tmp_path):
+    landing = tmp_path / "landing"
+    pieces = [
+        bronze.where(f"arquivo <> '{F2023_NEW}'"),
+        bronze.where(f"arquivo = '{F2023_NEW}' AND orgao = 'Alfa'"),
+        bronze.where(f"arquivo = '{F2023_NEW}' AND orgao <> 'Alfa'"),
+    ]
+    for i, piece in enumerate(pieces):
+        piece.coalesce(1).write.parquet(str(landing / f"piece={i}"))
+        for path in glob.glob(str(landing / f"piece={i}" / "*.parquet")):
+            os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    paths = bronze_stream.SilverStreamPaths(
+        silver_store=str(tmp_path / "silver"), checkpoint=str(tmp_path / "checkpoint"), fact_store=str(tmp_path / "fact")
+    )
+    seed = marts.AliasSeed(spark.createDataFrame([], SEED_SCHEMA))
+    bronze_stream.run_silver_stream(spark, str(landing), paths, seed, files_per_batch=1)
+    assert multiset(bronze_stream.read_stream_silver(spark, paths)) == multiset(full_silver(bronze))
+    expected = marts.agency_year_fact(marts.resolve_aliases(marts.paid_rows(full_silver(bronze)), seed))
+    assert multiset(bronze_stream.read_stream_fact(spark, paths)) == multiset(expected)
