@@ -70,8 +70,8 @@ class AliasSeed:
         return self
 
     def lookup(self) -> DataFrame:
-        """``nome_variante, nome_padrao``, one row per variant."""
-        return self.frame.dropDuplicates(["nome_variante"])
+        """``nome_variante, nome_padrao`` as the join side; ``guard()`` makes sure variants are unique."""
+        return self.frame
 
     def guard(self) -> Column:
         """A row condition that is true when no variant repeats and fails the job otherwise.
