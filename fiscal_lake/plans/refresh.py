@@ -21,7 +21,7 @@ from fiscal_lake.plans.silver import build_silver, read_silver
 from fiscal_lake.plans.sql_fragments import FACT_COLUMNS_SQL, PAGES_CTES_SQL, marts_ctes_sql
 from fiscal_lake.session import dataset_dir
 from fiscal_lake.sinks.parquet import replace_table
-from fiscal_lake.sinks.versioned import PublishedTable
+from fiscal_lake.sinks.versioned import PublishedTable, path_exists
 from fiscal_lake.sinks.warehouse import Warehouse
 from fiscal_lake.sources.bronze_csv import read_snapshots, snapshots_as_bronze
 from fiscal_lake.sources.tables import read_alias_seed, read_bronze, read_catalogue, read_pages
@@ -79,8 +79,10 @@ SILVER_TO_MARTS_SQL = f"WITH {marts_ctes_sql()} SELECT {FACT_COLUMNS_SQL} FROM f
 
 
 def combined_bronze(spark: SparkSession, tables_dir: str, snapshots_path: str) -> DataFrame:
-    """Bronze snapshot rows of the table together with the snapshots written by ingestion."""
+    """Bronze snapshot rows of the table together with the snapshots written by ingestion, if any."""
     table = read_bronze(spark, tables_dir).select("arquivo", *BRONZE_COLUMNS)
+    if not path_exists(spark, snapshots_path):
+        return table
     ingested = snapshots_as_bronze(read_snapshots(spark, snapshots_path))
     return table.unionByName(ingested)
 

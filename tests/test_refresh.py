@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from fiscal_lake.plans import refresh
 from fiscal_lake.plans.sql_fragments import FACT_COLUMNS_SQL, marts_ctes_sql
@@ -47,3 +48,14 @@ def test_marts_fact_matches_reference_sql(spark, tmp_path):
     want = Counter(tuple(r) for r in con.execute(f"WITH {marts_ctes_sql()} SELECT {FACT_COLUMNS_SQL} FROM fact").fetchall())
     got = rows(refresh.publish_marts(spark, tables))
     assert sum(got.values()) == sum(want.values())
+
+
+def test_refresh_with_no_decodable_pages(spark, tmp_path):
+    tables = str(tmp_path / "tables")
+    copy_tables(spark, os.path.join(data_root(), "sf0.001"), tables)
+    # Every landed page replaced by an empty array, made up for this test: nothing to ingest.
+    pages = spark.read.parquet(f"{tables}/spend_pages.parquet").withColumn("body", F.lit("[]"))
+    pages.write.mode("overwrite").parquet(f"{tables}/spend_pages_empty.parquet")
+    spark.read.parquet(f"{tables}/spend_pages_empty.parquet").write.mode("overwrite").parquet(f"{tables}/spend_pages.parquet")
+    fact = refresh.full_refresh(spark, tables)
+    assert sum(rows(fact).values()) > 0
