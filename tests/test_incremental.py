@@ -150,3 +150,61 @@ def test_stream_keeps_every_piece_of_a_file_split_across_batches(spark, bronze,
     assert multiset(bronze_stream.read_stream_silver(spark, paths)) == multiset(full_silver(bronze))
     expected = marts.agency_year_fact(marts.resolve_aliases(marts.paid_rows(full_silver(bronze)), seed))
     assert multiset(bronze_stream.read_stream_fact(spark, paths)) == multiset(expected)
+
+
+class FailOnce:
+    """Run a batch function, then fail once after the chosen batch's writes, before its commit."""
+
+    def __init__(self, run, fail_batch):
+        self.run, self.fail_batch, self.failed = run, fail_batch, False
+
+    def __call__(self, batch, batch_id):
+        self.run(batch, batch_id)
+        if batch_id == self.fail_batch and not self.failed:
+            self.failed = True
+            raise RuntimeError("stopped after the batch's writes")
+
+
+def run_until_done(spark, stream, fn, checkpoint):
+    query = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
+def test_bronze_stream_replays_a_failed_batch_without_repeats(spark, bronze, tmp_path):
+    land(spark, bronze, str(tmp_path / "landing"), [F2023_OLD, F2024_NEW, F2024_OLD, F2023_NEW])
+    paths = bronze_stream.SilverStreamPaths(
+        silver_store=str(tmp_path / "silver"), checkpoint=str(tmp_path / "checkpoint"), fact_store=str(tmp_path / "fact")
+    )
+    seed = marts.AliasSeed(spark.createDataFrame([], SEED_SCHEMA))
+    stream = spark.readStream.schema(bronze_stream.BRONZE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "landing"))
+    fn = FailOnce(bronze_stream.merge_batch(spark, paths, seed), fail_batch=1)
+    with pytest.raises(Exception):
+        run_until_done(spark, stream, fn, paths.checkpoint)
+    run_until_done(spark, stream, fn, paths.checkpoint)
+    assert multiset(bronze_stream.read_stream_silver(spark, paths)) == multiset(full_silver(bronze))
+    expected = marts.agency_year_fact(marts.resolve_aliases(marts.paid_rows(full_silver(bronze)), seed))
+    assert multiset(bronze_stream.read_stream_fact(spark, paths)) == multiset(expected)
+
+
+def test_pages_stream_replays_a_failed_batch_without_repeats(spark, tmp_path):
+    # Invented pages, made up for this test.
+    t = dt.datetime(2024, 5, 1)
+    arrivals = [
+        [(1, t, 2024, "A", 1, 200, '[{"orgao": "a1"}, {"orgao": "a1"}]', None)],
+        [(1, t, 2024, "A", 2, 200, '[{"orgao": "a2"}]', None), (1, t, 2024, "B", 1, 200, '[{"orgao": "b1"}]', None)],
+        [(1, t, 2024, "A", 3, 200, "[]", None), (1, t, 2024, "A", 4, 200, '[{"orgao": "late"}]', None)],
+    ]
+    landing = tmp_path / "landing"
+    for i, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, PAGE_SCHEMA).coalesce(1).write.parquet(str(landing / f"arrival={i}"))
+        for path in glob.glob(str(landing / f"arrival={i}" / "*.parquet")):
+            os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    codes = spark.createDataFrame([("A",), ("B",)], "codigo string")
+    paths = pages_stream.PagesStreamPaths(root=str(tmp_path / "out"), checkpoint=str(tmp_path / "checkpoint"))
+    stream = spark.readStream.schema(pages_stream.PAGES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(landing))
+    fn = FailOnce(pages_stream.process_batch(spark, paths, codes), fail_batch=1)
+    with pytest.raises(Exception):
+        run_until_done(spark, stream, fn, paths.checkpoint)
+    run_until_done(spark, stream, fn, paths.checkpoint)
+    got = sorted(r["orgao"] for r in pages_stream.read_stream_records(spark, paths).collect())
+    assert got == ["a1", "a1", "a2", "b1"]
