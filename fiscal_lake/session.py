@@ -57,12 +57,12 @@ def dataset_dir(spark: SparkSession, tables_dir: str) -> str:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, a folder under the lake root is set and used.
+    When the session names none, a folder under the lake root is used (and given to the
+    SparkContext for RDD checkpoints); the setting itself is left as the cluster has it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     path = lake_dir(spark) + "/_checkpoints"
-    spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
