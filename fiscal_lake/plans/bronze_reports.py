@@ -31,7 +31,7 @@ WITH files AS (
 )
 SELECT f.arquivo, {file_year_sql('f.arquivo')} AS snapshot_year,
        CAST(strptime(regexp_extract(f.arquivo, '^gastos_[0-9]+_([0-9]{{8}}_[0-9]{{6}})\\.csv$', 1), '%Y%m%d_%H%M%S') AS TIMESTAMP) AS downloaded_at,
-       f.landed_at, f.n_rows,
+       timezone('UTC', f.landed_at) AS landed_at, f.n_rows,
        EXISTS (
          SELECT 1 FROM files g
          WHERE {file_year_sql('g.arquivo')} = {file_year_sql('f.arquivo')}
