@@ -23,7 +23,7 @@ from fiscal_lake.session import dataset_dir
 from fiscal_lake.sinks.parquet import replace_table
 from fiscal_lake.sinks.versioned import PublishedTable, path_exists
 from fiscal_lake.sinks.warehouse import Warehouse
-from fiscal_lake.sources.bronze_csv import read_snapshots, snapshots_as_bronze
+from fiscal_lake.sources.bronze_csv import listed_snapshot_names, read_snapshots, snapshots_as_bronze
 from fiscal_lake.sources.tables import read_alias_seed, read_bronze, read_catalogue, read_pages
 
 SILVER_TABLE = "silver.gastos"
@@ -105,6 +105,23 @@ def refresh_version(files: list[str], seed_fingerprint: str) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
+def newest_files(spark: SparkSession, tables_dir: str, snapshots_path: str) -> list[str]:
+    """The newest file of each year over the bronze table and the ingested CSV snapshots.
+
+    The table's names come from its ``arquivo`` column (one row per year); the snapshots' names
+    come from their folder layout, so the CSV files are not read to find them.
+    """
+    newest = {r["snapshot_year"]: r["arquivo"] for r in snapshots.latest_files(read_bronze(spark, tables_dir)).collect()}
+    if path_exists(spark, snapshots_path):
+        for name in listed_snapshot_names(read_snapshots(spark, snapshots_path)):
+            year = int(name.split("_")[1])
+            if year not in newest or name > newest[year]:
+                newest[year] = name
+    if not newest:
+        raise snapshots.NoSnapshotError("no bronze snapshot file to build silver from")
+    return sorted(newest.values())
+
+
 def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest landed pages, rebuild and publish silver, rebuild fact and dimension; returns the fact.
 
@@ -126,7 +143,7 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_ingest_outputs(landed, records, snapshots_path, f"{out}/ingest_reports")
 
     bronze = combined_bronze(spark, tables_dir, snapshots_path)
-    files = snapshots.selected_file_names(bronze)
+    files = newest_files(spark, tables_dir, snapshots_path)
     build = PublishedTable(spark, f"{out}/refresh/builds")
     version = refresh_version(files, table_fingerprint(read_alias_seed(spark, tables_dir)))
     build_dir = build.version_path(version)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -51,3 +54,19 @@ def snapshots_as_bronze(snapshots: DataFrame) -> DataFrame:
     return snapshots.select(
         snapshot_file_name("snapshot_year", "snapshot_stamp").alias("arquivo"), *BRONZE_COLUMNS
     )
+
+
+_SNAPSHOT_FOLDER = re.compile(r"snapshot_year=([0-9]+)/snapshot_stamp=([^/]+)/")
+
+
+def listed_snapshot_names(snapshots: DataFrame) -> set[str]:
+    """Snapshot file names (``gastos_<year>_<stamp>.csv``) read from the folder layout alone.
+
+    Uses the file listing Spark keeps for the scan, so no snapshot data is read.
+    """
+    names = set()
+    for path in snapshots.inputFiles():
+        match = _SNAPSHOT_FOLDER.search(unquote(path))
+        if match:
+            names.add(f"gastos_{match.group(1)}_{match.group(2)}.csv")
+    return names

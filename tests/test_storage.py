@@ -111,3 +111,12 @@ def test_fact_cache_rereads_only_after_its_period(spark, tmp_path):
     expired = FactCache(warehouse, ttl_seconds=-1)
     one = expired.get()
     assert expired.get() is not one
+
+
+def test_snapshot_names_come_from_the_folder_layout(spark, tmp_path):
+    from fiscal_lake.sources.bronze_csv import listed_snapshot_names
+
+    bronze = spark.createDataFrame(ODD_ROWS, BRONZE_SCHEMA)
+    path = str(tmp_path / "bronze")
+    append_snapshots(with_snapshot_parts(bronze), path)
+    assert listed_snapshot_names(read_snapshots(spark, path)) == {r["arquivo"] for r in bronze.select("arquivo").distinct().collect()}
