@@ -1,3 +1,5 @@
+"""Accept either a column name or a Column in the expression helpers."""
+
 from __future__ import annotations
 
 from pyspark.sql import Column

@@ -1,0 +1 @@
+"""Writers: Parquet tables, bronze CSV snapshots, the warehouse, versioned tables."""

@@ -1,0 +1 @@
+"""Readers: Parquet tables, bronze CSV snapshots, the paged REST service."""
