@@ -60,13 +60,28 @@ class AliasSeed:
 
     def __init__(self, seed: DataFrame):
         self.frame = seed.select("nome_variante", "nome_padrao")
+        self.fingerprint: str | None = None
 
     def validate(self) -> AliasSeed:
-        """Fail with ``AliasSeedError`` when a variant repeats; returns the seed."""
-        repeated = seed_check(self.frame).where(~F.col("ok")).limit(5).collect()
-        if repeated:
+        """Fail with ``AliasSeedError`` when a variant repeats; returns the seed.
+
+        The same small job also takes the seed's fingerprint (row count and sum of row hashes,
+        independent of row order), kept in ``fingerprint`` to tell seed versions apart.
+        """
+        per_variant = self.frame.groupBy("nome_variante").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.xxhash64("nome_variante", "nome_padrao").cast("decimal(38,0)")).alias("h"),
+        )
+        stats = per_variant.agg(
+            F.count_if(F.col("n") > 1).alias("repeats"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+            F.sum("h").alias("hashes"),
+        ).first()
+        if stats["repeats"]:
+            repeated = per_variant.where(F.col("n") > 1).limit(5).collect()
             names = ", ".join(repr(r["nome_variante"]) for r in repeated)
             raise AliasSeedError(f"alias seed repeats variant(s) {names}")
+        self.fingerprint = f"{stats['rows']}:{stats['hashes']}"
         return self
 
     def lookup(self) -> DataFrame:

@@ -39,15 +39,17 @@ class MartsBuild:
     non_positive_rows: int
 
 
-def write_marts(spark: SparkSession, tables_dir: str, silver: DataFrame, gold_dir: str) -> MartsBuild:
+def write_marts(
+    spark: SparkSession, tables_dir: str, silver: DataFrame, gold_dir: str, seed: marts.AliasSeed | None = None
+) -> MartsBuild:
     """Store the alias seed, the fact (by year) and the dimension, then check them.
 
-    ``gold_dir`` is a folder of this build only. The seed is validated before anything is
-    written; a repeated variant stops the build. Check results are written beside the marts and
+    ``gold_dir`` is a folder of this build only. The seed (``seed``, when already validated) is
+    validated before anything is written; a repeated variant stops the build. Check results are written beside the marts and
     returned; they do not stop the build. The not-null report has one row per checked column, so
     it is collected once and written from the driver.
     """
-    seed = marts.AliasSeed(read_alias_seed(spark, tables_dir)).validate()
+    seed = seed if seed is not None and seed.fingerprint else marts.AliasSeed(read_alias_seed(spark, tables_dir)).validate()
     g = gold(spark, tables_dir, silver=silver)
     replace_table(seed.frame, f"{gold_dir}/alias_seed")
     fact_path, dim_path = f"{gold_dir}/agency_year_fact", f"{gold_dir}/agency_dimension"
@@ -87,14 +89,6 @@ def combined_bronze(spark: SparkSession, tables_dir: str, snapshots_path: str) -
     return table.unionByName(ingested)
 
 
-def table_fingerprint(df: DataFrame) -> str:
-    """An order-independent fingerprint of a table's rows: row count and sum of 64-bit row hashes."""
-    row = df.agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")
-    ).first()
-    return f"{row['n']}:{row['h']}"
-
-
 def refresh_version(files: list[str], seed_fingerprint: str) -> str:
     """A build's version, derived from its inputs: the snapshot files that feed it and the seed.
 
@@ -145,13 +139,14 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     bronze = combined_bronze(spark, tables_dir, snapshots_path)
     files = newest_files(spark, tables_dir, snapshots_path)
     build = PublishedTable(spark, f"{out}/refresh/builds")
-    version = refresh_version(files, table_fingerprint(read_alias_seed(spark, tables_dir)))
+    seed = marts.AliasSeed(read_alias_seed(spark, tables_dir)).validate()
+    version = refresh_version(files, seed.fingerprint)
     build_dir = build.version_path(version)
     build_silver(bronze, f"{build_dir}/silver", files=files)
     silver = read_silver(spark, f"{build_dir}/silver")
 
     Warehouse.from_session(spark, root=f"{out}/warehouse").replace(silver, SILVER_TABLE)
-    built = write_marts(spark, tables_dir, silver, f"{build_dir}/gold")
+    built = write_marts(spark, tables_dir, silver, f"{build_dir}/gold", seed=seed)
     build.point(version)
     return spark.read.parquet(built.fact_path).select(*marts.FACT_COLUMNS)
 
