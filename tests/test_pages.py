@@ -142,3 +142,16 @@ def test_fetch_pages_resumes_from_a_start_page(spark):
     keys = spark.createDataFrame([(7, 2024, "A", 2), (7, 2024, "C", None)], "run_id bigint, ano int, codigo string, start_page int")
     got = sorted((r["codigo"], r["pagina"]) for r in fetch_pages(keys, ReplayService).collect())
     assert got == [("A", 2), ("A", 3), ("C", 1)]
+
+
+def test_http_transport_builds_requests_without_storing_the_key(monkeypatch):
+    from fiscal_lake.sources.paged_api import API_KEY_HEADER, HttpTransport, catalogue_params, spending_params
+
+    # A made-up key for this test.
+    monkeypatch.setenv("TEST_SPENDING_KEY", "not-a-real-key")
+    transport = HttpTransport("https://service.invalid/api", api_key_env="TEST_SPENDING_KEY")
+    assert transport._headers()[API_KEY_HEADER] == "not-a-real-key"
+    assert "not-a-real-key" not in repr(vars(transport))
+    key = {"run_id": 1, "ano": 2024, "codigo": "042000"}
+    assert spending_params(key, 3, 500) == {"ano": 2024, "pagina": 3, "tamanhoPagina": 500, "orgaoSuperior": "042000"}
+    assert catalogue_params(key, 2, 500) == {"pagina": 2}

@@ -120,3 +120,13 @@ def test_snapshot_names_come_from_the_folder_layout(spark, tmp_path):
     path = str(tmp_path / "bronze")
     append_snapshots(with_snapshot_parts(bronze), path)
     assert listed_snapshot_names(read_snapshots(spark, path)) == {r["arquivo"] for r in bronze.select("arquivo").distinct().collect()}
+
+
+def test_csv_values_with_line_breaks_need_multi_line(spark, tmp_path):
+    # An invented agency name spanning two lines, made up for this test.
+    rows = [("gastos_2024_20250102_061735.csv", LANDED, "2024", "Agência\nNorte", "001", "Pasta", "100", "1,00", "1,00", "1,00")]
+    bronze = spark.createDataFrame(rows, BRONZE_SCHEMA)
+    path = str(tmp_path / "bronze")
+    append_snapshots(with_snapshot_parts(bronze), path)
+    back = read_snapshots(spark, path, multi_line=True)
+    assert rows_of(back) == rows_of(with_snapshot_parts(bronze))
