@@ -130,3 +130,25 @@ def test_csv_values_with_line_breaks_need_multi_line(spark, tmp_path):
     append_snapshots(with_snapshot_parts(bronze), path)
     back = read_snapshots(spark, path, multi_line=True)
     assert rows_of(back) == rows_of(with_snapshot_parts(bronze))
+
+
+def test_warehouse_choice_follows_the_session(spark, tmp_path):
+    spark.conf.set("fiscal_lake.warehouse.url", "jdbc:postgresql://warehouse.invalid:5432/lake")
+    spark.conf.set("fiscal_lake.warehouse.user", "reporting")
+    try:
+        jdbc = Warehouse.from_session(spark)
+        assert jdbc.url.startswith("jdbc:postgresql://") and jdbc.properties == {"user": "reporting"}
+    finally:
+        spark.conf.unset("fiscal_lake.warehouse.url")
+        spark.conf.unset("fiscal_lake.warehouse.user")
+    files = Warehouse.from_session(spark, root=str(tmp_path / "wh"))
+    assert files.url is None and files.root == str(tmp_path / "wh")
+
+
+def test_gold_relations_as_views(spark, sf_dir):
+    from fiscal_lake.plans.marts import gold, register_views
+
+    names = register_views(gold(spark, sf_dir), prefix="t_")
+    assert names == ["t_silver", "t_staging", "t_normalised", "t_fact", "t_dimension"]
+    total = spark.sql("SELECT sum(total_gastos) FROM t_fact").first()[0]
+    assert total == spark.sql("SELECT sum(pago) FROM t_staging").first()[0]
