@@ -39,6 +39,13 @@ JOBS = {
 }
 
 
+def _parse_param(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    if not name or not _:
+        raise SystemExit(f"--param needs NAME=VALUE, got {text!r}")
+    return name, int(value) if value.lstrip("-").isdigit() else value
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m fiscal_lake", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
@@ -47,11 +54,16 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--lake", default=None, help="folder for the tables jobs publish")
     parser.add_argument("--out", default=None, help="write the result as Parquet here instead of showing it")
     parser.add_argument("--show", type=int, default=20, help="rows to show")
+    parser.add_argument(
+        "--param", action="append", default=[], metavar="NAME=VALUE",
+        help="job parameter, e.g. --param year=2024 --param n=5 for top_agencies (integers are read as such)",
+    )
     args = parser.parse_args(argv)
+    params = dict(_parse_param(p) for p in args.param)
 
     conf = {LAKE_DIR_CONF: args.lake} if args.lake else {}
     spark = build_session(args.master, app_name=f"fiscal_lake {args.job}", **conf)
-    result = JOBS[args.job](spark, args.tables_dir)
+    result = JOBS[args.job](spark, args.tables_dir, **params)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -15,3 +15,10 @@ def test_cli_writes_a_job_result(spark, tmp_path):
     assert [r["posicao"] for r in rows] == list(range(1, len(rows) + 1))
     assert 0 < len(rows) <= 10
     assert "full_refresh" in JOBS
+
+
+def test_cli_passes_job_parameters(spark, tmp_path):
+    out = str(tmp_path / "top3")
+    args = ["top_agencies", os.path.join(data_root(), "sf0.001"), "--lake", str(tmp_path / "lake"), "--out", out]
+    assert main([*args, "--param", "n=3"]) == 0
+    assert spark.read.parquet(out).count() == 3
