@@ -244,11 +244,15 @@ def run_snapshot_stamps(landed: DataFrame) -> DataFrame:
     )
 
 
+def pages_of_valid_codes(landed: DataFrame, catalogue_df: DataFrame) -> DataFrame:
+    """Landed pages whose parent code the catalogue lists as valid."""
+    valid = catalogue.valid_codes(catalogue_df).distinct()
+    return landed.join(valid, "codigo", "left_semi")
+
+
 def ingested_records(landed: DataFrame, catalogue_df: DataFrame) -> DataFrame:
     """Records of landed pages of valid catalogue codes, cut at each key's first terminal page."""
-    valid = catalogue.valid_codes(catalogue_df).distinct()
-    of_valid_codes = landed.join(valid, "codigo", "left_semi")
-    return pages.decode_pages(of_valid_codes)
+    return pages.decode_pages(pages_of_valid_codes(landed, catalogue_df))
 
 
 def ingest_spending_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,15 +265,21 @@ def ingest_spending_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed = read_pages(spark, tables_dir)
     catalogue_df = read_catalogue(spark, tables_dir)
     records = ingested_records(landed, catalogue_df)
-    write_ingest_outputs(landed, records, f"{out}/bronze_snapshots", f"{out}/ingest_reports")
+    write_ingest_outputs(landed, catalogue_df, records, f"{out}/bronze_snapshots", f"{out}/ingest_reports")
     return records.select("run_id", *RECORD_KEYS)
 
 
-def write_ingest_outputs(landed: DataFrame, records: DataFrame, snapshots_path: str, reports_path: str) -> None:
-    """Append the runs' bronze snapshots and replace the runs' cut-short report."""
+def write_ingest_outputs(
+    landed: DataFrame, catalogue_df: DataFrame, records: DataFrame, snapshots_path: str, reports_path: str
+) -> None:
+    """Append the runs' bronze snapshots and replace the runs' report of valid keys cut short.
+
+    A run's snapshot is named by its year and the first fetch of the run (all its pages).
+    """
     stamps = run_snapshot_stamps(landed)
     append_snapshots(records.join(stamps, "run_id"), snapshots_path)
-    replace_partitions(pages.cut_short_keys(landed), f"{reports_path}/cut_short_keys", ["run_id"])
+    cut = pages.cut_short_keys(pages_of_valid_codes(landed, catalogue_df))
+    replace_partitions(cut, f"{reports_path}/cut_short_keys", ["run_id"])
 
 
 INGEST_SPENDING_PAGES_SQL = f"""WITH {PAGES_CTES_SQL}
@@ -284,9 +294,8 @@ def page_retry_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     Feeding this work list to the paged fetch (as ``start_page``) re-requests only what a broken
     download missed, instead of the whole run.
     """
-    landed = read_pages(spark, tables_dir)
-    valid = catalogue.valid_codes(read_catalogue(spark, tables_dir)).distinct()
-    stops = pages.first_stops(landed.join(valid, "codigo", "left_semi")).where(F.col("stop_reason") != "end")
+    landed = pages_of_valid_codes(read_pages(spark, tables_dir), read_catalogue(spark, tables_dir))
+    stops = pages.first_stops(landed).where(F.col("stop_reason") != "end")
     return stops.select(
         "run_id", "ano", "codigo", F.col("pagina").alias("start_page"), F.col("stop_reason").alias("reason")
     )

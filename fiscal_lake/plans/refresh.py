@@ -132,9 +132,10 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     out = dataset_dir(spark, tables_dir)
     landed = read_pages(spark, tables_dir)
-    records = ingested_records(landed, read_catalogue(spark, tables_dir))
+    catalogue_df = read_catalogue(spark, tables_dir)
+    records = ingested_records(landed, catalogue_df)
     snapshots_path = f"{out}/bronze_snapshots"
-    write_ingest_outputs(landed, records, snapshots_path, f"{out}/ingest_reports")
+    write_ingest_outputs(landed, catalogue_df, records, snapshots_path, f"{out}/ingest_reports")
 
     bronze = combined_bronze(spark, tables_dir, snapshots_path)
     files = newest_files(spark, tables_dir, snapshots_path)
