@@ -101,6 +101,8 @@ CHUNK = 1 << 18
 COMPARED = 40_000
 #: What a row of :func:`_classified` is for.
 SETTLED, COMPARE = 0, 1
+#: Marks a row whose span repeats within its batch of documents.
+REPEATED = 1 << 62
 
 Spans = dict[str, np.ndarray]
 
@@ -133,15 +135,17 @@ def repeated_ranges(docs: DataFrame, window: int, gram: int, symbols: Callable[[
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = batch["place"].to_numpy()
-            waiting, size, first = [], 0, 0
+            waiting, size, first, rows = [], 0, 0, []
             for i, text in enumerate(utf8_texts(batch["text"])):
                 waiting.append(symbols(text))
                 size += len(waiting[-1])
                 if size >= CHUNK or i == len(places) - 1:
                     found = anchored_spans(np.concatenate(waiting), np.r_[0, np.cumsum([len(x) for x in waiting])], window, gram)
                     at = found["start"] << 14 | found["back"] << 7 | found["more"]
-                    yield pa.record_batch({"anchor": found["anchor"], "digest": found["digest"], "place": places[first + found["text"]], "at": at})
+                    rows.append(np.stack([found["anchor"], found["digest"], places[first + found["text"]], at]))
                     waiting, size, first = [], 0, i + 1
+            if rows:
+                yield _combined(np.concatenate(rows, axis=1))
 
     def cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,6 +172,21 @@ def repeated_ranges(docs: DataFrame, window: int, gram: int, symbols: Callable[[
     return settled.union(partly)
 
 
+def _combined(rows: np.ndarray) -> pa.RecordBatch:
+    """Settle what one batch of documents can, so that few rows of a frequent span meet in one task.
+
+    Of rows with equal anchors and digests only the first has to meet others; ``REPEATED`` marks it. The
+    others repeat for certain. They get a negative ``at`` and an anchor of their own that deals them out evenly.
+    """
+    rows = rows[:, np.lexsort(rows[::-1])]
+    same = (rows[:2, 1:] == rows[:2, :-1]).all(axis=0)
+    later, goes_on = np.r_[False, same][: rows.shape[1]], np.r_[same, False][: rows.shape[1]]
+    rows[3] |= np.where(goes_on & ~later, REPEATED, 0)
+    rows[0, later] = mixed(rows[2, later].view(np.uint64) ^ rows[3, later].view(np.uint64)).view(np.int64)
+    rows[3, later] = ~rows[3, later]
+    return pa.record_batch(dict(zip(("anchor", "digest", "place", "at"), rows, strict=True)))
+
+
 def _classified(batches: Iterator[pa.RecordBatch], keep_first: bool) -> Iterator[pa.RecordBatch]:
     """Tell which of the rows, sorted by anchor and digest, repeat as a whole and which need comparing.
 
@@ -190,13 +209,20 @@ def _classified(batches: Iterator[pa.RecordBatch], keep_first: bool) -> Iterator
         if not len(batch):
             continue
         rows = np.stack([batch[name].to_numpy() for name in names])
+        done = rows[3] < 0
+        yield result(np.stack([*rows[:3, done], ~rows[3, done]]), np.full(done.sum(), SETTLED))
+        rows = rows[:, ~done]
+        if not rows.shape[1]:
+            continue
+        known_repeats = rows[3] & REPEATED > 0
+        rows[3] &= REPEATED - 1
         # The class that waits goes on if the first rows are like it.
         before = np.concatenate([waiting, rows], axis=1)
         same = (before[:2, 1:] == before[:2, :-1]).all(axis=0)
         same = same if waiting.shape[1] else np.r_[False, same]
         yield result(rows[:, same], np.full(same.sum(), SETTLED))
         firsts = np.flatnonzero(~same)
-        goes_on = np.r_[same, False][firsts + 1] if len(firsts) else np.zeros(0, bool)
+        goes_on = np.r_[same, False][firsts + 1] | known_repeats[firsts]
         if waiting.shape[1]:
             repeated = repeated | same[:1]
         waiting = np.concatenate([waiting, rows[:, firsts]], axis=1)
