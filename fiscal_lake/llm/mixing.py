@@ -13,6 +13,10 @@ from fiscal_lake.llm.shared import join_documents, stored, text_hash
 TRAINING_ROWS = 20_000
 #: Terms of each domain that the classifier weighs.
 TERMS = 500
+#: How much likelier, as a logarithm, a domain's documents hold a term than all do, at least.
+LEAST_LIFT = 1.0
+#: Evidence for a domain that a term gives over all labelled rows, at least.
+LEAST_TOLD = 15.0
 #: Posteriors are rounded to this share, so that documents alike share one rate.
 GRID = 32
 
@@ -26,8 +30,9 @@ def terms_of(text: Column) -> Column:
 def domain_weights(docs: DataFrame, labelled: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     """Learn (term, weights) from ``labelled`` (doc_id, domain), and the log share of each domain.
 
-    A weight is how much more often, as a logarithm, documents of a domain hold the term than all
-    documents do. The ``TERMS`` that tell most about each domain are kept.
+    The model is naive Bayes on which terms a document holds. It uses up to ``TERMS`` for each domain:
+    those that tell most, of the ones that its documents hold clearly more often than others do. Common
+    words are left out so, since holding many of them only shows that a text is long.
     """
     known = labelled.where("doc_id is not null and domain is not null").groupBy("doc_id").agg(F.min("domain").alias("domain"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
@@ -37,25 +42,27 @@ def domain_weights(docs: DataFrame, labelled: DataFrame) -> tuple[DataFrame, dic
     total = sum(sizes.values())
     counts = held.where("term <> ''").groupBy("term").agg(F.sum("count").alias("n"), *(F.sum(F.when(F.col("domain") == d, F.col("count")).otherwise(0)).alias(f"n{i}") for i, d in enumerate(sizes)))
     share = (F.col("n") + 1) / (total + 2)
-    weights = [F.log((F.col(f"n{i}") + share) / (size + 1)) - F.log(share) for i, size in enumerate(sizes.values())]
-    weighed = counts.where("n > 2").select("term", *(F.col(f"n{i}") for i in range(len(sizes))), F.array(*weights).alias("weights"))
-    best = None
+    held_by = [(F.col(f"n{i}") + share) / (size + 1) for i, size in enumerate(sizes.values())]
+    lift = [F.log(own) - F.log(share) for own in held_by]
+    rated = counts.select("term", F.array(*(F.when(x >= LEAST_LIFT, x * F.col(f"n{i}")).otherwise(0.0) for i, x in enumerate(lift))).alias("told"),
+                          F.array(*lift).alias("present"), F.array(*(F.log(1 - own) - F.log(1 - share) for own in held_by)).alias("absent"))
+    best = rated.limit(0)
     for i in range(len(sizes)):
-        top = weighed.orderBy(F.desc(F.abs(F.col("weights")[i]) * F.col(f"n{i}")), "term").limit(TERMS).select("term", "weights")
-        best = top if best is None else best.union(top)
-    kept = best.dropDuplicates(["term"]) if best is not None else held.sparkSession.createDataFrame([], "term string, weights array<double>")
-    return stored(kept, "weights"), {domain: size / total for domain, size in sizes.items()}
+        best = best.union(rated.where(F.col("told")[i] >= LEAST_TOLD).orderBy(F.desc(F.col("told")[i]), "term").limit(TERMS))
+    best = stored(best.dropDuplicates(["term"]), "telling-terms")
+    # Every document holds the empty term. Its weight is what the absence of all others tells.
+    weights = best.select("term", F.zip_with("present", "absent", lambda present, absent: present - absent).alias("weights"))
+    absent = best.agg(F.array(*(F.coalesce(F.sum(F.col("absent")[i]), F.lit(0.0)) for i in range(len(sizes) or 1))).alias("weights"))
+    return stored(weights.union(absent.select(F.lit("").alias("term"), "weights")), "weights"), {domain: size / total for domain, size in sizes.items()}
 
 
 def domain_posteriors(docs: DataFrame, weights: DataFrame, shares: Mapping[str, float]) -> DataFrame:
     """(doc_id, text_hash, n_tokens, parts): parts are the rounded posteriors of the domains, in order of ``shares``."""
     n = len(shares)
     read = docs.select(F.col("doc_id").cast("long"), text_hash().alias("text_hash"), terms_of(F.col("text")).alias("terms"))
-    # An empty term with no weight keeps documents without any known term.
-    empty = weights.sparkSession.range(1).select(F.lit("").alias("term"), F.array(*[F.lit(0.0)] * n).alias("weights"))
     held = read.select("doc_id", "text_hash", F.size("terms").cast("long").alias("n_tokens"), F.explode(F.array_distinct(F.concat(F.array(F.lit("")), "terms"))).alias("term"))
     # There are at most TERMS rows for each domain.
-    found = held.join(F.broadcast(weights.unionByName(empty)), "term").groupBy("doc_id", "text_hash", "n_tokens").agg(
+    found = held.join(F.broadcast(weights), "term").groupBy("doc_id", "text_hash", "n_tokens").agg(
         F.sum(F.when(F.col("term") == "", 1).otherwise(0)).alias("copies"), *(F.sum(F.col("weights")[i]).alias(f"w{i}") for i in range(n))
     )
     logs = [F.col(f"w{i}") / F.col("copies") + F.log(F.lit(float(share))) for i, share in enumerate(shares.values())]
@@ -65,7 +72,7 @@ def domain_posteriors(docs: DataFrame, weights: DataFrame, shares: Mapping[str,
     return found.select("doc_id", "text_hash", "n_tokens", "copies", F.array(*(F.round(x / whole * GRID) / GRID for x in odds)).alias("parts"))
 
 
-def fit_rates(cells: DataFrame, targets: list[float], rounds: int = 60, tolerance: float = 2e-4) -> list[list[float]]:
+def fit_rates(cells: DataFrame, targets: list[float], rounds: int = 40, tolerance: float = 1e-3) -> list[list[float]]:
     """Steps of projected gradient descent to rates whose expected domain totals match ``targets``.
 
     ``cells`` has one row for each distinct ``parts`` with its ``tokens``. The rates start at one and
