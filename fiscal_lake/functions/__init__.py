@@ -11,6 +11,7 @@ from fiscal_lake.functions.names import canonical_name, marks_invalid, trimmed_u
 from fiscal_lake.functions.pages import (
     RECORD_KEYS,
     RECORD_SCHEMA,
+    page_records,
     is_blank_body,
     json_array_size,
     page_stop_reason,
@@ -29,6 +30,7 @@ __all__ = [
     "MONEY_TYPE",
     "RECORD_KEYS",
     "RECORD_SCHEMA",
+    "page_records",
     "SNAPSHOT_STAMP_FORMAT",
     "SUM_TYPE",
     "canonical_name",

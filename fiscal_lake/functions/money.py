@@ -13,7 +13,7 @@ SUM_TYPE = "decimal(28,2)"
 MAX_INTEGER_DIGITS = 16
 
 # After the separators are swapped: an optional sign, then digits with at most one decimal point.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 _INTEGER_PART = r"^[+-]?([0-9]*)"
 
 

@@ -14,4 +14,4 @@ def parse_year(c: ColumnOrName) -> Column:
     ``' 2024 '`` and ``'2024.0'`` give 2024; ``''`` and ``'abc'`` give null.
     """
     text = F.regexp_replace(F.trim(col(c)), r"\.0*$", "")
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int"))

@@ -25,10 +25,6 @@ from fiscal_lake.operators.cleaning import (
 PER_YEAR = "per_year"
 GLOBAL = "global"
 
-# The selected file list is collected to the driver: one name per snapshot year, or one in all.
-# This bound guards against a table whose names do not follow the snapshot pattern.
-MAX_SELECTED_FILES = 100_000
-
 
 class NoSnapshotError(FileNotFoundError):
     """Raised when no bronze snapshot file exists to build silver from."""
@@ -56,12 +52,10 @@ def latest_files(bronze: DataFrame, scope: str = PER_YEAR) -> DataFrame:
 
 
 def selected_file_names(bronze: DataFrame, scope: str = PER_YEAR) -> list[str]:
-    """Names of the files that feed silver; raises ``NoSnapshotError`` when there are none."""
-    rows = latest_files(bronze, scope).limit(MAX_SELECTED_FILES + 1).collect()
+    """Names of the files that feed silver, one per snapshot year or one in all; raises ``NoSnapshotError`` when there are none."""
+    rows = latest_files(bronze, scope).collect()
     if not rows:
         raise NoSnapshotError("no bronze snapshot file to build silver from")
-    if len(rows) > MAX_SELECTED_FILES:
-        raise ValueError(f"more than {MAX_SELECTED_FILES} snapshot files selected; check the file names")
     return sorted(r["arquivo"] for r in rows)
 
 

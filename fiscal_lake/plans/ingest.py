@@ -20,9 +20,6 @@ from fiscal_lake.sinks.parquet import replace_partitions
 from fiscal_lake.sources.paged_api import Transport, fetch_pages
 from fiscal_lake.sources.tables import read_bronze, read_catalogue, read_pages
 
-# Download runs are collected to the driver to expand the work list; one run per download.
-MAX_RUNS = 100_000
-
 
 # --- catalogue ----------------------------------------------------------------------------------
 
@@ -58,9 +55,7 @@ FROM agency_catalogue GROUP BY codigo HAVING count(DISTINCT descricao) >= 2
 
 def download_runs(landed: DataFrame) -> list[tuple[int, int]]:
     """``(run_id, ano)`` of every download run; a short list, one entry per download."""
-    rows = landed.groupBy("run_id").agg(F.max("ano").alias("ano")).limit(MAX_RUNS + 1).collect()
-    if len(rows) > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} download runs")
+    rows = landed.groupBy("run_id").agg(F.max("ano").alias("ano")).collect()
     return sorted((int(r["run_id"]), int(r["ano"]) if r["ano"] is not None else None) for r in rows)
 
 
@@ -230,7 +225,7 @@ def fetch_spending_pages(
     keys = run_keys(catalogue.valid_codes(catalogue_df), runs)
     fetched = fetch_pages(keys, transport_factory, max_parallel_keys=max_parallel_keys, on_error=on_error)
     replace_partitions(fetched, landing_path, ["run_id"])
-    return spark.read.parquet(landing_path)
+    return spark.read.schema(fetched.schema).parquet(landing_path)
 
 
 def run_snapshot_stamps(landed: DataFrame) -> DataFrame:

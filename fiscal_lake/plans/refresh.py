@@ -8,6 +8,7 @@ and an exception stops the later ones.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,7 +20,7 @@ from fiscal_lake.plans.ingest import ingested_records, write_ingest_outputs
 from fiscal_lake.plans.marts import gold
 from fiscal_lake.plans.silver import build_silver, read_silver
 from fiscal_lake.plans.sql_fragments import FACT_COLUMNS_SQL, PAGES_CTES_SQL, marts_ctes_sql
-from fiscal_lake.session import dataset_dir
+from fiscal_lake.session import dataset_dir, new_build_dir
 from fiscal_lake.sinks.parquet import replace_table
 from fiscal_lake.sinks.versioned import PublishedTable, path_exists
 from fiscal_lake.sinks.warehouse import Warehouse
@@ -70,10 +71,10 @@ def write_marts(
 
 def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver (per-year rule) written and scanned back, then fact and dimension stored and checked."""
-    out = dataset_dir(spark, tables_dir)
-    silver_path = f"{out}/silver"
-    build_silver(read_bronze(spark, tables_dir), silver_path)
-    built = write_marts(spark, tables_dir, read_silver(spark, silver_path), f"{out}/gold")
+    seed = marts.AliasSeed(read_alias_seed(spark, tables_dir)).validate()
+    build = new_build_dir(spark, tables_dir, "marts")
+    build_silver(read_bronze(spark, tables_dir), f"{build}/silver")
+    built = write_marts(spark, tables_dir, read_silver(spark, f"{build}/silver"), f"{build}/gold", seed=seed)
     return spark.read.parquet(built.fact_path).select(*marts.FACT_COLUMNS)
 
 
@@ -90,13 +91,12 @@ def combined_bronze(spark: SparkSession, tables_dir: str, snapshots_path: str) -
 
 
 def refresh_version(files: list[str], seed_fingerprint: str) -> str:
-    """A build's version, derived from its inputs: the snapshot files that feed it and the seed.
+    """A new version for each attempt; its first part tells which snapshot files and seed fed it.
 
-    A rerun over the same inputs reuses the version; any change to them gets a new one, so the
-    live build is never rewritten in place.
+    A rerun over the same inputs never rewrites the live build, which stays readable if the rerun fails.
     """
     text = "\n".join([*sorted(files), seed_fingerprint])
-    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16] + "-" + uuid.uuid4().hex[:8]
 
 
 def newest_files(spark: SparkSession, tables_dir: str, snapshots_path: str) -> list[str]:
@@ -127,8 +127,7 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Silver and the marts are written as a new version next to the previous one and published
     by moving a pointer once the whole build succeeded, so a failed step leaves the earlier
-    published outputs readable. The version is derived from the inputs (snapshot files and seed):
-    a rerun after a stop, or after success, rewrites the same version with the same rows.
+    published outputs readable. Every attempt writes a version of its own.
     """
     out = dataset_dir(spark, tables_dir)
     landed = read_pages(spark, tables_dir)

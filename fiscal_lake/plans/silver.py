@@ -24,7 +24,7 @@ from fiscal_lake.plans.sql_fragments import (
     upper_trim_sql,
     year_sql,
 )
-from fiscal_lake.session import dataset_dir
+from fiscal_lake.session import new_build_dir
 from fiscal_lake.sinks.parquet import replace_table
 from fiscal_lake.sources.tables import read_bronze
 
@@ -244,7 +244,7 @@ def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
 
 def bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build silver from the newest file of each year, write it, and return it scanned back."""
-    path = f"{dataset_dir(spark, tables_dir)}/silver"
+    path = new_build_dir(spark, tables_dir, "silver")
     build_silver(read_bronze(spark, tables_dir), path, snapshots.PER_YEAR)
     return read_silver(spark, path)
 
@@ -254,7 +254,7 @@ SILVER_SQL = f"WITH {SILVER_CTES_SQL} SELECT {SILVER_COLUMNS_SQL} FROM silver"
 
 def bronze_to_silver_global(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build silver from the single greatest file name only, write it, and return it scanned back."""
-    path = f"{dataset_dir(spark, tables_dir)}/silver_global"
+    path = new_build_dir(spark, tables_dir, "silver_global")
     build_silver(read_bronze(spark, tables_dir), path, snapshots.GLOBAL)
     return read_silver(spark, path)
 
@@ -267,5 +267,5 @@ WHERE arquivo = (SELECT max(arquivo) FROM spend_bronze) AND {NOT_CRITICAL_NULL_S
 
 
 def write_silver_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace the silver folder with silver partitioned by ``ano`` and scan it back."""
+    """Write silver partitioned by ``ano`` to a new folder and scan it back."""
     return bronze_to_silver(spark, tables_dir)

@@ -11,7 +11,7 @@ from fiscal_lake.operators import marts
 from fiscal_lake.plans.marts import gold
 from fiscal_lake.plans.silver import build_silver, read_silver
 from fiscal_lake.plans.sql_fragments import file_year_sql
-from fiscal_lake.session import dataset_dir
+from fiscal_lake.session import dataset_dir, new_build_dir
 from fiscal_lake.sinks.bronze_csv import append_snapshots, with_snapshot_parts
 from fiscal_lake.sinks.warehouse import Warehouse
 from fiscal_lake.sources.bronze_csv import read_snapshots
@@ -39,7 +39,7 @@ FROM spend_bronze
 def publish_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish silver to the warehouse table, replacing its rows, and read the table back."""
     out = dataset_dir(spark, tables_dir)
-    silver_path = f"{out}/silver"
+    silver_path = new_build_dir(spark, tables_dir, "silver")
     build_silver(read_bronze(spark, tables_dir), silver_path)
     warehouse = Warehouse.from_session(spark, root=f"{out}/warehouse")
     warehouse.replace(read_silver(spark, silver_path), SILVER_TABLE)
@@ -83,7 +83,7 @@ class FactCache:
 def dashboard_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the fact to the warehouse, then load it whole, split by year, into the dashboard cache."""
     out = dataset_dir(spark, tables_dir)
-    silver_path = f"{out}/silver"
+    silver_path = new_build_dir(spark, tables_dir, "silver")
     build_silver(read_bronze(spark, tables_dir), silver_path)
     fact = gold(spark, tables_dir, silver=read_silver(spark, silver_path)).fact
     warehouse = Warehouse.from_session(spark, root=f"{out}/warehouse")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -54,6 +55,11 @@ def dataset_dir(spark: SparkSession, tables_dir: str) -> str:
     return f"{lake_dir(spark)}/{name}-{digest}"
 
 
+def new_build_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A new folder for one build of an output, so that no job writes where another reads or writes."""
+    return f"{dataset_dir(spark, tables_dir)}/{name}/build-{uuid.uuid4().hex}"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 

@@ -155,3 +155,21 @@ def test_http_transport_builds_requests_without_storing_the_key(monkeypatch):
     key = {"run_id": 1, "ano": 2024, "codigo": "042000"}
     assert spending_params(key, 3, 500) == {"ano": 2024, "pagina": 3, "tamanhoPagina": 500, "orgaoSuperior": "042000"}
     assert catalogue_params(key, 2, 500) == {"pagina": 2}
+
+
+def test_every_element_and_digit_of_a_page_survives(spark):
+    # Bodies made up for this test: an element that is no object, a long number, text after the array.
+    bodies = ['[{"orgao": "A", "pago": 12345678.90, "ano": 2025}, 7, {"orgao": null}]', '[{"orgao": "B"}] <html>', '[{"orgao": "C"}], [1]']
+    frame = spark.createDataFrame([(b,) for b in bodies], "body string")
+    from fiscal_lake.functions.pages import json_array_size, page_records
+
+    assert [r[0] for r in frame.select(json_array_size("body")).collect()] == [3, None, None]
+    found = frame.limit(1).selectExpr("body").select(page_records("body").alias("r")).first()["r"]
+    assert [(r["orgao"], r["pago"], r["ano"]) for r in found] == [("A", "12345678.9", "2025"), (None, None, None), (None, None, None)]
+
+
+def test_a_final_line_break_makes_money_and_years_unreadable(spark):
+    from fiscal_lake.functions import parse_money, parse_year
+
+    frame = spark.createDataFrame([("5,00\n", "2024\n"), ("5,00", "2024")], "money string, year string")
+    assert [(r[0] is None, r[1]) for r in frame.select(parse_money("money"), parse_year("year")).collect()] == [(True, None), (False, 2024)]

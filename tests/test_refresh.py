@@ -29,7 +29,10 @@ def test_rerun_is_stable_and_failure_keeps_the_published_build(spark, tmp_path):
     first = rows(refresh.full_refresh(spark, tables))
     published = refresh.published_refresh(spark, tables)
     assert rows(refresh.full_refresh(spark, tables)) == first
-    assert refresh.published_refresh(spark, tables) == published
+    # A rerun has a build of its own and leaves the one before as it was.
+    earlier, published = published, refresh.published_refresh(spark, tables)
+    assert published != earlier
+    assert sum(rows(spark.read.parquet(f"{earlier}/gold/agency_year_fact")).values()) == sum(first.values())
 
     # A seed with a repeated variant (made up for this test) must stop the build.
     bad = spark.createDataFrame([("MEC", "A"), ("MEC", "B")], "nome_variante string, nome_padrao string")
@@ -47,7 +50,7 @@ def test_marts_fact_matches_reference_sql(spark, tmp_path):
     con = duck_for(tables)
     want = Counter(tuple(r) for r in con.execute(f"WITH {marts_ctes_sql()} SELECT {FACT_COLUMNS_SQL} FROM fact").fetchall())
     got = rows(refresh.publish_marts(spark, tables))
-    assert sum(got.values()) == sum(want.values())
+    assert got == want
 
 
 def test_refresh_with_no_decodable_pages(spark, tmp_path):
