@@ -16,6 +16,10 @@ CONTROL = re.compile(r"\\|###|</turn>")
 ESCAPED = re.compile(r"\\(\\|###|</turn>)")
 TOKEN = re.compile(r"\\(?:\\|###|</turn>)|###|</turn>")
 
+#: In a role a colon is written as a backslash and a c.
+ROLE_CONTROL = re.compile(r"\\|###|</turn>|:")
+ROLE_ESCAPED = re.compile(r"\\(\\|###|</turn>|c)")
+
 Turn = tuple[str, str]
 
 
@@ -27,6 +31,14 @@ def unescape(text: str) -> str:
     return ESCAPED.sub(r"\1", text)
 
 
+def escape_role(role: str) -> str:
+    return ROLE_CONTROL.sub(lambda found: "\\c" if found[0] == ":" else "\\" + found[0], role)
+
+
+def unescape_role(role: str) -> str:
+    return ROLE_ESCAPED.sub(lambda found: ":" if found[1] == "c" else found[1], role)
+
+
 def parse(formatted: str) -> tuple[list[Turn], list[tuple[int, int]]] | None:
     """Turns of a formatted conversation and where their texts lie; None if it isn't well formed.
 
@@ -43,7 +55,7 @@ def parse(formatted: str) -> tuple[list[Turn], list[tuple[int, int]]] | None:
         end = next((found for found in TOKEN.finditer(formatted, start) if found[0][0] != "\\"), None)
         if end is None or not formatted.startswith(CLOSE, end.start()):
             return None
-        turns.append((unescape(formatted[at + len(OPEN) : role_end]).replace("\\:", ":"), unescape(formatted[start : end.start()])))
+        turns.append((unescape_role(formatted[at + len(OPEN) : role_end]), unescape(formatted[start : end.start()])))
         places.append((start, end.start()))
         at = end.start() + len(CLOSE)
     return turns, places
@@ -52,7 +64,7 @@ def parse(formatted: str) -> tuple[list[Turn], list[tuple[int, int]]] | None:
 def render_turn(role: str, text: str) -> tuple[str, int]:
     """One turn, and where its text starts. The text is escaped only if it doesn't read back as it is."""
     for written in (text, escape(text)):
-        for name in (role, escape(role).replace(":", "\\:")):
+        for name in (role, escape_role(role)):
             turn = f"{OPEN}{name}: {written}{CLOSE}"
             read = parse(turn)
             if read and read[0] == [(role, text)]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,8 @@ from fiscal_lake.llm.shared import join_documents, stored, text_hash
 TRAINING_ROWS = 20_000
 #: Terms of each domain that the classifier weighs.
 TERMS = 500
-#: How much likelier, as a logarithm, a domain's documents hold a term than all do, at least.
+#: How much likelier, as a logarithm, a domain's documents hold a term than all do, at least;
+#: less for a domain with over a third of the labelled rows.
 LEAST_LIFT = 1.0
 #: Evidence for a domain that a term gives over all labelled rows, at least.
 LEAST_TOLD = 15.0
@@ -44,7 +46,9 @@ def domain_weights(docs: DataFrame, labelled: DataFrame) -> tuple[DataFrame, dic
     share = (F.col("n") + 1) / (total + 2)
     held_by = [(F.col(f"n{i}") + share) / (size + 1) for i, size in enumerate(sizes.values())]
     lift = [F.log(own) - F.log(share) for own in held_by]
-    rated = counts.select("term", F.array(*(F.when(x >= LEAST_LIFT, x * F.col(f"n{i}")).otherwise(0.0) for i, x in enumerate(lift))).alias("told"),
+    # No term can lift a domain further than to all of the documents that hold it.
+    least = [min(LEAST_LIFT, 0.9 * math.log(total / size)) for size in sizes.values()]
+    rated = counts.select("term", F.array(*(F.when(x >= least[i], x * F.col(f"n{i}")).otherwise(0.0) for i, x in enumerate(lift))).alias("told"),
                           F.array(*lift).alias("present"), F.array(*(F.log(1 - own) - F.log(1 - share) for own in held_by)).alias("absent"))
     best = rated.limit(0)
     for i in range(len(sizes)):
