@@ -22,12 +22,17 @@ JOBS = {
     "snapshot_revisions": bronze_reports.snapshot_revisions,
     "scope_difference": bronze_reports.scope_difference,
     "ingest_spending_pages": ingest.ingest_spending_pages,
+    "download_year": ingest.download_year,
     "cut_short_keys": ingest.cut_short_keys,
     "ingest_audit": ingest.ingest_audit,
     "unfetched_valid_codes": ingest.unfetched_valid_codes,
     "silver_to_marts": refresh.publish_marts,
     "full_refresh": refresh.full_refresh,
     "publish_silver": storage.publish_silver,
+    "refresh_row_counts": refresh.refresh_row_counts,
+    "dashboard_report": storage.dashboard_report,
+    "published_fact": storage.published_fact,
+    "budget_execution": marts.budget_execution,
     "agency_year_fact": marts.agency_year_fact,
     "agency_dimension": marts.agency_dimension,
     "headline_kpis": marts.headline_kpis,
@@ -49,7 +54,7 @@ def _parse_param(text: str) -> tuple[str, object]:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m fiscal_lake", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("tables_dir", help="folder holding spend_bronze.parquet, spend_pages.parquet, ...")
+    parser.add_argument("tables_dir", help="folder holding spend_bronze.parquet, spend_pages.parquet, ...; for download_year, where to save")
     parser.add_argument("--master", default=None, help="Spark master; default: as configured")
     parser.add_argument("--lake", default=None, help="folder for the tables jobs publish")
     parser.add_argument("--out", default=None, help="write the result as Parquet here instead of showing it")

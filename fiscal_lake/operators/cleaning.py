@@ -42,6 +42,11 @@ SILVER_COLUMNS = [
     "pago",
 ]
 
+SILVER_SCHEMA = (
+    "ano int, orgao string, codigo_orgao string, orgao_superior string, codigo_orgao_superior string, "
+    "empenhado decimal(18,2), liquidado decimal(18,2), pago decimal(18,2)"
+)
+
 MONEY_COLUMNS = ["empenhado", "liquidado", "pago"]
 
 # A row without any of these after typing is dropped from silver.

@@ -8,21 +8,18 @@ year and only the years whose silver rows changed are recomputed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fiscal_lake.operators import cleaning, marts, snapshots
-from fiscal_lake.operators.cleaning import SILVER_COLUMNS
+from fiscal_lake.operators.cleaning import SILVER_COLUMNS, SILVER_SCHEMA
 from fiscal_lake.sinks.versioned import VERSION, KeyedVersions
 
 SILVER_KEY = "snapshot_year"
 FACT_KEY = "ano"
-SILVER_SCHEMA = (
-    "ano int, orgao string, codigo_orgao string, orgao_superior string, codigo_orgao_superior string, "
-    "empenhado decimal(18,2), liquidado decimal(18,2), pago decimal(18,2)"
-)
 FACT_SCHEMA = (
     "orgao string, orgao_superior string, total_gastos decimal(28,2), qtd_pagamentos bigint, "
     "ticket_medio double, menor_pagamento decimal(18,2), maior_pagamento decimal(18,2)"
@@ -42,14 +39,17 @@ class Merge:
         return bool(self.replaced or self.extended)
 
 
-def merge_snapshots(store: KeyedVersions, bronze_rows: DataFrame, part: str = "0") -> Merge:
+def merge_snapshots(
+    store: KeyedVersions, bronze_rows: DataFrame, part: str = "0", before_live: Callable[[Merge], None] | None = None
+) -> Merge:
     """Merge bronze rows of one or more snapshot files into the silver store.
 
     For each snapshot year the newest file among ``bronze_rows`` replaces the year's live
     version when its name is greater, and is added as another part when it is the live file
     itself (a large file arriving in pieces); an older file changes nothing. ``part`` names this
     piece, so merging the same piece again rewrites it. The decision uses one row per year; only
-    the chosen files' rows are cleaned and written.
+    the chosen files' rows are cleaned and written. ``before_live`` is called with the merge when
+    its rows are written but readers still see the versions before.
     """
     candidates = {r["snapshot_year"]: r["arquivo"] for r in snapshots.latest_files(bronze_rows).collect()}
     live = store.current_versions()
@@ -65,8 +65,11 @@ def merge_snapshots(store: KeyedVersions, bronze_rows: DataFrame, part: str = "0
         *SILVER_COLUMNS,
     )
     store.write_rows(cleaned, part)
+    merge = Merge({y: (live.get(y), f) for y, f in winners.items()}, extended)
+    if before_live is not None:
+        before_live(merge)
     store.point(winners)
-    return Merge({y: (live.get(y), f) for y, f in winners.items()}, extended)
+    return merge
 
 
 def read_silver_store(store: KeyedVersions) -> DataFrame:

@@ -106,21 +106,21 @@ class AliasSeed:
         )
 
 
-def resolve_aliases(staging: DataFrame, seed: AliasSeed) -> DataFrame:
+def with_standard_names(rows: DataFrame, seed: AliasSeed) -> DataFrame:
     """Replace agency names that are seed variants by their standard name; one hop, exact match.
 
-    A left join keeps every staging row; the parent is never changed. Because variants are
-    unique, the row count is unchanged.
+    A left join keeps every row and its other columns. Because variants are unique, the row count
+    is unchanged.
     """
     aliases = seed.lookup()
-    checked = staging.where(seed.guard())
+    checked = rows.where(seed.guard())
     joined = checked.join(aliases, checked["orgao"] == aliases["nome_variante"], "left")
-    return joined.select(
-        "orgao_superior",
-        F.coalesce(F.col("nome_padrao"), F.col("orgao")).alias("orgao"),
-        "pago",
-        "ano",
-    )
+    return joined.withColumn("orgao", F.coalesce("nome_padrao", "orgao")).select(*rows.columns)
+
+
+def resolve_aliases(staging: DataFrame, seed: AliasSeed) -> DataFrame:
+    """Staging rows under their standard agency names."""
+    return with_standard_names(staging, seed).select("orgao_superior", "orgao", "pago", "ano")
 
 
 def agency_year_fact(resolved: DataFrame) -> DataFrame:
@@ -160,6 +160,35 @@ def agency_dimension(resolved: DataFrame) -> DataFrame:
     )
 
 
+def dimension_of_fact(fact: DataFrame) -> DataFrame:
+    """The agency dimension from the fact, which already holds one total per agency, parent and year."""
+    return agency_dimension(fact.select("orgao", "orgao_superior", "ano", F.col("total_gastos").alias("pago")))
+
+
+def budget_execution(resolved_silver: DataFrame) -> DataFrame:
+    """Committed, verified and paid amounts per agency, per parent body and per year, in one result.
+
+    ``nivel`` names the level of a row; a null year or parent in the data is a group of its own at
+    each level. One grouping computes all levels, from sums made before the shuffle.
+    """
+    sums = [F.sum(c).cast(SUM_TYPE).alias(c) for c in ("empenhado", "liquidado", "pago")]
+    levels = resolved_silver.rollup("ano", "orgao_superior", "orgao").agg(F.grouping_id().alias("level"), *sums)
+    named = F.when(F.col("level") == 0, "orgao").when(F.col("level") == 1, "orgao_superior").when(F.col("level") == 3, "ano")
+    share = F.col("pago").cast("double") / F.col("empenhado").cast("double") * 100
+    return levels.withColumn("nivel", named).where(F.col("nivel").isNotNull()).select(
+        "nivel",
+        "ano",
+        "orgao_superior",
+        "orgao",
+        "empenhado",
+        "liquidado",
+        "pago",
+        (F.col("empenhado") - F.col("liquidado")).cast(SUM_TYPE).alias("a_liquidar"),
+        (F.col("liquidado") - F.col("pago")).cast(SUM_TYPE).alias("a_pagar"),
+        F.when(F.col("empenhado") != 0, share).alias("execucao_pct"),
+    )
+
+
 def dimension_in_read_order(dimension: DataFrame) -> DataFrame:
     """The dimension as it is read: lifetime total descending, then name and parent."""
     return dimension.orderBy(F.col("total_historico").desc(), "orgao", "orgao_superior")

@@ -18,6 +18,12 @@ from fiscal_lake.functions import SUM_TYPE, currency_text, percent_change
 DEFAULT_TOP_N = 10
 DEFAULT_AGENCY_COUNT = 5
 
+#: Most agencies a reader of the ranking can ask for.
+LONGEST_RANKING = 30
+#: Labels of the dashboard's headline figures and of its amounts.
+HEADLINE_LABELS = {"Total Gasto": "total_gastos", "Órgãos": "agencias", "Anos com Dados": "anos"}
+TOTAL_LABEL = "Total Gasto (R$)"
+
 
 def headline_kpis(fact: DataFrame) -> DataFrame:
     """One row: total paid (0 when empty) with its report text, distinct agencies, distinct years."""
@@ -148,6 +154,42 @@ def parent_year_totals(resolved: DataFrame) -> DataFrame:
     )
 
 
+def rankings(fact: DataFrame, n: int) -> DataFrame:
+    """``ano, posicao, orgao, total_gastos``: the ``n`` agencies that paid most, for every year of the fact."""
+    totals = (
+        fact.where(F.col("ano").isNotNull())
+        .groupBy("ano", "orgao")
+        .agg(F.sum("total_gastos").cast(SUM_TYPE).alias("total_gastos"))
+    )
+    order = Window.partitionBy("ano").orderBy(F.col("total_gastos").desc(), F.col("orgao").asc())
+    ranked = totals.withColumn("posicao", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("posicao") <= n).select("ano", "posicao", "orgao", "total_gastos")
+
+
+def dashboard_figures(fact: DataFrame, n: int = LONGEST_RANKING) -> DataFrame:
+    """One row for each figure of the dashboard's three pages, answered from the fact alone."""
+    money = "decimal(28,2)"
+    kpis = headline_kpis(fact).select(
+        F.inline(
+            F.array(
+                *(
+                    F.struct(F.lit(label).alias("rotulo"), F.col(name).cast(money).alias("valor"))
+                    for label, name in HEADLINE_LABELS.items()
+                )
+            )
+        )
+    )
+    start = kpis.select(F.lit("inicio").alias("pagina"), "rotulo", "valor")
+    ranking = rankings(fact, n).select(
+        F.lit("ranking").alias("pagina"), F.lit(TOTAL_LABEL).alias("rotulo"), "ano", "orgao", "posicao", F.col("total_gastos").alias("valor")
+    )
+    evolution = year_over_year(agency_series(fact)).select(
+        F.lit("evolucao").alias("pagina"), F.lit(TOTAL_LABEL).alias("rotulo"), "ano", "orgao", F.col("total_gastos").alias("valor"), "variacao_pct"
+    )
+    figures = evolution.unionByName(ranking, allowMissingColumns=True).unionByName(start, allowMissingColumns=True)
+    return figures.select("pagina", "rotulo", "ano", "orgao", "posicao", "valor", "variacao_pct")
+
+
 def relabel(df: DataFrame, labels: dict[str, str]) -> DataFrame:
     """Rename result columns for display."""
     return df.withColumnsRenamed(labels)

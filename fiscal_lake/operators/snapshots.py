@@ -109,8 +109,9 @@ def snapshot_inventory(bronze: DataFrame) -> DataFrame:
 def row_audit(selected_rows: DataFrame) -> DataFrame:
     """Rows read, dropped for nulls, dropped as duplicates and written, per snapshot year.
 
-    ``selected_rows`` are the bronze rows of the files that feed silver. Duplicates are counted
-    within a snapshot year.
+    ``selected_rows`` are the bronze rows of the files that feed silver. A cleaned row that several
+    years' files share is written once and counts for the lowest of these years, so ``rows_written``
+    sums to the silver row count.
     """
     typed = type_bronze(selected_rows.withColumn("snapshot_year", snapshot_year("arquivo")), keep=("snapshot_year",))
     read = typed.groupBy("snapshot_year").agg(
@@ -119,7 +120,8 @@ def row_audit(selected_rows: DataFrame) -> DataFrame:
     )
     written = (
         drop_critical_nulls(typed)
-        .dropDuplicates(["snapshot_year", *SILVER_COLUMNS])
+        .groupBy(*SILVER_COLUMNS)
+        .agg(F.min("snapshot_year").alias("snapshot_year"))
         .groupBy("snapshot_year")
         .agg(F.count(F.lit(1)).alias("rows_written"))
     )

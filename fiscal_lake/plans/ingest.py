@@ -6,6 +6,9 @@ so a retried fetch never duplicates records and every stop condition stays visib
 
 from __future__ import annotations
 
+import logging
+import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +17,22 @@ from pyspark.sql import functions as F
 from fiscal_lake.functions import RECORD_KEYS, SNAPSHOT_STAMP_FORMAT, parse_money, parse_year
 from fiscal_lake.operators import catalogue, cleaning, pages, snapshots
 from fiscal_lake.plans.sql_fragments import PAGES_CTES_SQL, TYPED_COLUMNS_SQL, file_year_sql, money_sql, year_sql
-from fiscal_lake.session import dataset_dir
+from fiscal_lake.session import dataset_dir, new_build_dir
 from fiscal_lake.sinks.bronze_csv import append_snapshots
 from fiscal_lake.sinks.parquet import replace_partitions
-from fiscal_lake.sources.paged_api import Transport, fetch_pages
+from fiscal_lake.sources.bronze_csv import read_snapshots, snapshots_as_bronze
+from fiscal_lake.sources.paged_api import (
+    CATALOGUE_PATH,
+    HttpTransport,
+    Transport,
+    catalogue_params,
+    fetch_catalogue,
+    fetch_pages,
+)
 from fiscal_lake.sources.tables import read_bronze, read_catalogue, read_pages
 
+log = logging.getLogger(__name__)
+
 
 # --- catalogue ----------------------------------------------------------------------------------
 
@@ -217,12 +230,16 @@ def fetch_spending_pages(
     landing_path: str,
     max_parallel_keys: int = 8,
     on_error: str = "continue",
+    details: DataFrame | None = None,
 ) -> DataFrame:
     """Fetch every valid code for every run in parallel, land the pages, and return them landed.
 
-    Each run's pages replace that run's folder, so fetching a run again leaves one copy.
+    Each run's pages replace that run's folder, so fetching a run again leaves one copy. ``details``
+    (run_id, codigo and further columns, one row per key) goes to the transport with each key.
     """
     keys = run_keys(catalogue.valid_codes(catalogue_df), runs)
+    if details is not None:
+        keys = keys.join(details, ["run_id", "codigo"], "left")
     fetched = fetch_pages(keys, transport_factory, max_parallel_keys=max_parallel_keys, on_error=on_error)
     replace_partitions(fetched, landing_path, ["run_id"])
     return spark.read.schema(fetched.schema).parquet(landing_path)
@@ -250,6 +267,14 @@ def ingested_records(landed: DataFrame, catalogue_df: DataFrame) -> DataFrame:
     return pages.decode_pages(pages_of_valid_codes(landed, catalogue_df))
 
 
+def stored_records(spark: SparkSession, tables_dir: str, landed: DataFrame, catalogue_df: DataFrame) -> DataFrame:
+    """:func:`ingested_records`, decoded once and kept, since several outputs are made from them."""
+    path = new_build_dir(spark, tables_dir, "records")
+    records = ingested_records(landed, catalogue_df)
+    records.write.parquet(path)
+    return spark.read.schema(records.schema).parquet(path)
+
+
 def ingest_spending_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Turn landed pages of valid codes into bronze rows and append one CSV snapshot per run.
 
@@ -259,7 +284,7 @@ def ingest_spending_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = dataset_dir(spark, tables_dir)
     landed = read_pages(spark, tables_dir)
     catalogue_df = read_catalogue(spark, tables_dir)
-    records = ingested_records(landed, catalogue_df)
+    records = stored_records(spark, tables_dir, landed, catalogue_df)
     write_ingest_outputs(landed, catalogue_df, records, f"{out}/bronze_snapshots", f"{out}/ingest_reports")
     return records.select("run_id", *RECORD_KEYS)
 
@@ -277,6 +302,61 @@ def write_ingest_outputs(
     replace_partitions(cut, f"{reports_path}/cut_short_keys", ["run_id"])
 
 
+def download_snapshots(
+    spark: SparkSession,
+    folder: str,
+    runs: list[tuple[int, int]],
+    catalogue_service: Callable[[], Transport],
+    spending_service: Callable[[], Transport],
+    catalogue_key: DataFrame | None = None,
+    details: DataFrame | None = None,
+    stamps: DataFrame | None = None,
+) -> DataFrame:
+    """From the catalogue to saved snapshots: one snapshot under ``folder`` for each (run_id, year) of ``runs``.
+
+    The catalogue is listed first, and a failed page of it ends the job before anything is saved.
+    Every valid code is then fetched for every run, the pages are decoded, and each run is saved
+    under its year and the time of its first fetch, or as ``stamps`` (run_id, snapshot_year,
+    snapshot_stamp) says. Keys cut short and the records of each key are written beside the pages;
+    the totals are logged. Returns the snapshots of these runs, read back.
+    """
+    build = f"{folder}/downloads/{uuid.uuid4().hex}"
+    fetch_catalogue(spark, catalogue_service, catalogue_key).write.parquet(f"{build}/catalogue")
+    listed = spark.read.parquet(f"{build}/catalogue")
+    landed = fetch_spending_pages(spark, listed, runs, spending_service, f"{build}/pages", details=details)
+    decoded = pages.decode_pages(landed)
+    decoded.write.parquet(f"{build}/records")
+    records = spark.read.schema(decoded.schema).parquet(f"{build}/records")
+    stamps = run_snapshot_stamps(landed) if stamps is None else stamps
+    append_snapshots(records.join(stamps, "run_id"), f"{folder}/snapshots")
+
+    pages.cut_short_keys(landed).write.parquet(f"{build}/cut_short_keys")
+    records.groupBy("run_id", "codigo").agg(F.count(F.lit(1)).alias("records")).write.parquet(f"{build}/records_per_key")
+    log.info(
+        "downloaded %d records of %d valid codes; %d keys cut short",
+        records.count(),
+        catalogue.valid_codes(listed).distinct().count(),
+        spark.read.parquet(f"{build}/cut_short_keys").count(),
+    )
+    names = stamps.select("snapshot_year", "snapshot_stamp").distinct()
+    saved = read_snapshots(spark, f"{folder}/snapshots").join(names, ["snapshot_year", "snapshot_stamp"], "left_semi")
+    return snapshots_as_bronze(saved)
+
+
+def download_year(spark: SparkSession, folder: str, url: str, year: int, api_key_env: str = "SPENDING_API_KEY") -> DataFrame:
+    """Download one year from the spending service at ``url`` and save it as a snapshot under ``folder``.
+
+    The API key is read from the environment variable ``api_key_env`` wherever a request is made.
+    """
+    return download_snapshots(
+        spark,
+        folder,
+        [(int(time.time()), year)],
+        lambda: HttpTransport(url, api_key_env, path=CATALOGUE_PATH, params=catalogue_params),
+        lambda: HttpTransport(url, api_key_env),
+    )
+
+
 INGEST_SPENDING_PAGES_SQL = f"""WITH {PAGES_CTES_SQL}
 SELECT run_id, ano, orgao, codigoOrgao, orgaoSuperior, codigoOrgaoSuperior, empenhado, liquidado, pago
 FROM records WHERE codigo IN (SELECT codigo FROM valid_codes)

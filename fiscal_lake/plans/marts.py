@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,8 +13,12 @@ from pyspark.sql import functions as F
 from fiscal_lake.operators import marts, quality, reports
 from fiscal_lake.plans.silver import silver_rows
 from fiscal_lake.plans.sql_fragments import FACT_COLUMNS_SQL, MARTS_CTES_SQL, canonical_sql, money_sql, year_sql
+from fiscal_lake.session import dataset_dir
+from fiscal_lake.sinks.versioned import PublishedTable
 from fiscal_lake.sources.tables import read_alias_seed, read_bronze
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class Gold:
@@ -72,10 +78,50 @@ RESOLVE_ALIASES_SQL = f"WITH {MARTS_CTES_SQL} SELECT orgao_superior, orgao, pago
 
 
 def alias_seed_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per seed variant: its rows, its distinct standard names, and whether it is unique."""
+    """Store the alias seed; returns, per variant, its rows, its distinct standard names and whether it is unique.
+
+    A repeated variant fails the load: the stored seed stays as it was, and the report tells why.
+    """
+    try:
+        store_alias_seed(spark, tables_dir)
+    except marts.AliasSeedError as error:
+        log.error("alias seed not loaded: %s", error)
     return marts.seed_check(read_alias_seed(spark, tables_dir))
 
 
+def store_alias_seed(spark: SparkSession, tables_dir: str) -> PublishedTable:
+    """Replace the stored seed table; fails with ``AliasSeedError``, storing nothing, on a repeated variant."""
+    seed = load_alias_seed(spark, tables_dir).validate()
+    stored = PublishedTable(spark, f"{dataset_dir(spark, tables_dir)}/alias_seed")
+    stored.publish(seed.frame, uuid.uuid4().hex)
+    return stored
+
+
+def budget_execution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each year's budget was committed, verified and paid, per agency, parent body and year."""
+    silver = silver_rows(spark, tables_dir)
+    return marts.budget_execution(marts.with_standard_names(silver, load_alias_seed(spark, tables_dir)))
+
+
+BUDGET_EXECUTION_SQL = f"""WITH {MARTS_CTES_SQL},
+named AS (
+  SELECT s.ano, s.orgao_superior, COALESCE(a.nome_padrao, s.orgao) AS orgao, s.empenhado, s.liquidado, s.pago
+  FROM silver s LEFT JOIN alias_seed a ON s.orgao = a.nome_variante
+),
+levels AS (
+  SELECT 'orgao' AS nivel, ano, orgao_superior, orgao, sum(empenhado) AS e, sum(liquidado) AS l, sum(pago) AS p FROM named GROUP BY ALL
+  UNION ALL
+  SELECT 'orgao_superior', ano, orgao_superior, NULL, sum(empenhado), sum(liquidado), sum(pago) FROM named GROUP BY ALL
+  UNION ALL
+  SELECT 'ano', ano, NULL, NULL, sum(empenhado), sum(liquidado), sum(pago) FROM named GROUP BY ALL
+)
+SELECT nivel, ano, orgao_superior, orgao, CAST(e AS DECIMAL(28,2)) AS empenhado, CAST(l AS DECIMAL(28,2)) AS liquidado,
+       CAST(p AS DECIMAL(28,2)) AS pago, CAST(e - l AS DECIMAL(28,2)) AS a_liquidar, CAST(l - p AS DECIMAL(28,2)) AS a_pagar,
+       CASE WHEN e <> 0 THEN CAST(p AS DOUBLE) / CAST(e AS DOUBLE) * 100 END AS execucao_pct
+FROM levels
+"""
+
+
 ALIAS_SEED_CHECK_SQL = """
 SELECT nome_variante, CAST(count(*) AS BIGINT) AS n_rows,
        CAST(count(DISTINCT nome_padrao) AS BIGINT) AS n_padroes, count(*) = 1 AS ok

@@ -8,6 +8,7 @@ and an exception stops the later ones.
 from __future__ import annotations
 
 import hashlib
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -16,10 +17,10 @@ from pyspark.sql import functions as F
 
 from fiscal_lake.operators import marts, quality, snapshots
 from fiscal_lake.operators.cleaning import BRONZE_COLUMNS
-from fiscal_lake.plans.ingest import ingested_records, write_ingest_outputs
+from fiscal_lake.plans.ingest import stored_records, write_ingest_outputs
 from fiscal_lake.plans.marts import gold
 from fiscal_lake.plans.silver import build_silver, read_silver
-from fiscal_lake.plans.sql_fragments import FACT_COLUMNS_SQL, PAGES_CTES_SQL, marts_ctes_sql
+from fiscal_lake.plans.sql_fragments import FACT_COLUMNS_SQL, NOT_CRITICAL_NULL_SQL, PAGES_CTES_SQL, marts_ctes_sql
 from fiscal_lake.session import dataset_dir, new_build_dir
 from fiscal_lake.sinks.parquet import replace_table
 from fiscal_lake.sinks.versioned import PublishedTable, path_exists
@@ -29,6 +30,8 @@ from fiscal_lake.sources.tables import read_alias_seed, read_bronze, read_catalo
 
 SILVER_TABLE = "silver.gastos"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class MartsBuild:
@@ -55,9 +58,9 @@ def write_marts(
     replace_table(seed.frame, f"{gold_dir}/alias_seed")
     fact_path, dim_path = f"{gold_dir}/agency_year_fact", f"{gold_dir}/agency_dimension"
     replace_table(g.fact, fact_path, partition_by=["ano"])
-    replace_table(g.dimension, dim_path)
+    fact = spark.read.schema(g.fact.schema).parquet(fact_path).select(*marts.FACT_COLUMNS)
+    replace_table(marts.dimension_of_fact(fact), dim_path)
 
-    fact = spark.read.parquet(fact_path).select(*marts.FACT_COLUMNS)
     report = quality.not_null_report({"staging": g.staging, "normalised": g.normalised, "fact": fact, "silver": silver})
     report_rows = report.collect()
     replace_table(spark.createDataFrame(report_rows, report.schema), f"{gold_dir}/checks/not_null_report")
@@ -116,8 +119,24 @@ def newest_files(spark: SparkSession, tables_dir: str, snapshots_path: str) -> l
     return sorted(newest.values())
 
 
+@dataclass
+class Refresh:
+    """What a refresh used and made: the records ingested, bronze rows read, silver, rows loaded, and the marts."""
+
+    records: DataFrame
+    bronze: DataFrame
+    silver: DataFrame
+    loaded: int
+    marts: MartsBuild
+
+
 def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest landed pages, rebuild and publish silver, rebuild fact and dimension; returns the fact.
+    """Ingest landed pages, rebuild and publish silver, rebuild fact and dimension; returns the fact."""
+    return spark.read.parquet(run_refresh(spark, tables_dir).marts.fact_path).select(*marts.FACT_COLUMNS)
+
+
+def run_refresh(spark: SparkSession, tables_dir: str) -> Refresh:
+    """All steps of the full refresh.
 
     1. Records of kept pages of valid codes are appended as one bronze CSV snapshot per run,
        named by the run's year and first fetch time; keys cut short are reported.
@@ -132,7 +151,7 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = dataset_dir(spark, tables_dir)
     landed = read_pages(spark, tables_dir)
     catalogue_df = read_catalogue(spark, tables_dir)
-    records = ingested_records(landed, catalogue_df)
+    records = stored_records(spark, tables_dir, landed, catalogue_df)
     snapshots_path = f"{out}/bronze_snapshots"
     write_ingest_outputs(landed, catalogue_df, records, snapshots_path, f"{out}/ingest_reports")
 
@@ -145,10 +164,34 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     build_silver(bronze, f"{build_dir}/silver", files=files)
     silver = read_silver(spark, f"{build_dir}/silver")
 
-    Warehouse.from_session(spark, root=f"{out}/warehouse").replace(silver, SILVER_TABLE)
+    loaded = Warehouse.from_session(spark, root=f"{out}/warehouse").replace(silver, SILVER_TABLE)
     built = write_marts(spark, tables_dir, silver, f"{build_dir}/gold", seed=seed)
     build.point(version)
-    return spark.read.parquet(built.fact_path).select(*marts.FACT_COLUMNS)
+    return Refresh(records, bronze.where(F.col("arquivo").isin(files)), silver, loaded, built)
+
+
+def refresh_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the full refresh; returns how many rows each stage handled, in order, and logs them."""
+    done = run_refresh(spark, tables_dir)
+    audit = snapshots.row_audit(done.bronze).agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("rows_read", "dropped_nulls", "dropped_duplicates", "rows_written"))
+    ).first()
+    staged = marts.paid_rows(done.silver)
+    counts = {
+        "downloaded": done.records.count(),
+        "read": audit["rows_read"],
+        "dropped_nulls": audit["dropped_nulls"],
+        "dropped_duplicates": audit["dropped_duplicates"],
+        "cleaned": audit["rows_written"],
+        "loaded": done.loaded,
+        "staged": staged.count(),
+        "resolved": marts.resolve_aliases(staged, marts.AliasSeed(read_alias_seed(spark, tables_dir))).count(),
+        "fact": spark.read.parquet(done.marts.fact_path).count(),
+        "dimension": spark.read.parquet(done.marts.dimension_path).count(),
+    }
+    log.info("refresh row counts: %s", counts)
+    rows = [(place, stage, int(count)) for place, (stage, count) in enumerate(counts.items(), 1)]
+    return spark.createDataFrame(rows, "posicao int, etapa string, linhas bigint")
 
 
 def published_refresh(spark: SparkSession, tables_dir: str) -> str:
@@ -160,7 +203,7 @@ def published_refresh(spark: SparkSession, tables_dir: str) -> str:
     return build.version_path(version)
 
 
-FULL_REFRESH_SQL = f"""WITH {PAGES_CTES_SQL},
+REFRESH_CTES_SQL = f"""{PAGES_CTES_SQL},
 run_files AS (
   SELECT run_id, 'gastos_' || CAST(max(ano) AS VARCHAR) || '_' || strftime(timezone('UTC', min(fetched_at)), '%Y%m%d_%H%M%S') || '.csv' AS arquivo
   FROM spend_pages GROUP BY run_id
@@ -172,6 +215,23 @@ combined AS (
   FROM records r JOIN run_files f USING (run_id)
   WHERE r.codigo IN (SELECT codigo FROM valid_codes)
 ),
-{marts_ctes_sql('combined')}
-SELECT {FACT_COLUMNS_SQL} FROM fact
+{marts_ctes_sql('combined')}"""
+
+FULL_REFRESH_SQL = f"WITH {REFRESH_CTES_SQL} SELECT {FACT_COLUMNS_SQL} FROM fact"
+
+REFRESH_ROW_COUNTS_SQL = f"""WITH {REFRESH_CTES_SQL},
+chosen AS (SELECT * FROM typed WHERE arquivo IN (SELECT arquivo FROM latest_files)),
+counts AS (
+  SELECT 1 AS posicao, 'downloaded' AS etapa, count(*) AS linhas FROM records WHERE codigo IN (SELECT codigo FROM valid_codes)
+  UNION ALL SELECT 2, 'read', count(*) FROM chosen
+  UNION ALL SELECT 3, 'dropped_nulls', count(*) FILTER (WHERE NOT ({NOT_CRITICAL_NULL_SQL})) FROM chosen
+  UNION ALL SELECT 4, 'dropped_duplicates', count(*) FILTER (WHERE {NOT_CRITICAL_NULL_SQL}) - (SELECT count(*) FROM silver) FROM chosen
+  UNION ALL SELECT 5, 'cleaned', count(*) FROM silver
+  UNION ALL SELECT 6, 'loaded', count(*) FROM silver
+  UNION ALL SELECT 7, 'staged', count(*) FROM staging
+  UNION ALL SELECT 8, 'resolved', count(*) FROM normalised
+  UNION ALL SELECT 9, 'fact', count(*) FROM fact
+  UNION ALL SELECT 10, 'dimension', count(*) FROM dimension
+)
+SELECT CAST(posicao AS INTEGER) AS posicao, etapa, CAST(linhas AS BIGINT) AS linhas FROM counts
 """

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fiscal_lake.functions import canonical_name, parse_money, parse_year, trimmed_upper
 from fiscal_lake.operators import cleaning, snapshots
-from fiscal_lake.operators.cleaning import SILVER_COLUMNS
+from fiscal_lake.operators.cleaning import SILVER_COLUMNS, SILVER_SCHEMA
 from fiscal_lake.plans.sql_fragments import (
     NOT_CRITICAL_NULL_SQL,
     SILVER_COLUMNS_SQL,
@@ -185,7 +185,7 @@ read AS (
 ),
 written AS (
   SELECT snapshot_year, count(*) AS rows_written
-  FROM (SELECT DISTINCT snapshot_year, {SILVER_COLUMNS_SQL} FROM chosen WHERE {NOT_CRITICAL_NULL_SQL})
+  FROM (SELECT min(snapshot_year) AS snapshot_year FROM chosen WHERE {NOT_CRITICAL_NULL_SQL} GROUP BY {SILVER_COLUMNS_SQL})
   GROUP BY 1
 )
 SELECT r.snapshot_year, CAST(rows_read AS BIGINT) AS rows_read, CAST(dropped_nulls AS BIGINT) AS dropped_nulls,
@@ -238,8 +238,8 @@ def build_silver(
 
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
-    """Scan the silver table back in its column order."""
-    return spark.read.parquet(silver_path).select(*SILVER_COLUMNS)
+    """Scan the silver table back in its column order; a table without rows reads as empty."""
+    return spark.read.schema(SILVER_SCHEMA).parquet(silver_path).select(*SILVER_COLUMNS)
 
 
 def bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -96,7 +96,7 @@ class KeyedVersions:
             .withColumn(VERSION, F.col(VERSION).cast("string"))
             .drop(PART)
         )
-        live = F.broadcast(self.current().withColumnRenamed(self.key, "_k").withColumnRenamed(VERSION, "_v"))
+        live = self.current().withColumnRenamed(self.key, "_k").withColumnRenamed(VERSION, "_v")
         cond = rows[self.key].eqNullSafe(live["_k"]) & (rows[VERSION] == live["_v"])
         return rows.join(live, cond, "left_semi")
 

@@ -7,12 +7,14 @@ folder. Both replace a table's rows on publish and read a table back split by ye
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fiscal_lake.session import lake_dir
+from fiscal_lake.sinks.versioned import PublishedTable
 
 URL_CONF = "fiscal_lake.warehouse.url"
 JDBC_BATCH_SIZE = 10_000
@@ -43,7 +45,8 @@ class Warehouse:
         """Replace all rows of ``table`` with ``df``; returns the rows loaded.
 
         Over JDBC the table is truncated, not dropped, so views and grants on it survive while
-        its columns are unchanged; inserts are batched from several tasks in parallel.
+        its columns are unchanged; inserts are batched from several tasks in parallel. In the table
+        store each publication is a new version, so readers of the one before keep their rows.
         """
         obs = Observation(f"publish_{table}")
         counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
@@ -60,10 +63,7 @@ class Warehouse:
                 .save()
             )
         else:
-            writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            if year_column:
-                writer = writer.partitionBy(year_column)
-            writer.parquet(self._path(table))
+            self._published(table).publish(counted, uuid.uuid4().hex, (year_column,) if year_column else ())
         return int(obs.get["rows"])
 
     def read(self, table: str, columns: list[str], year_column: str = "ano", year_bounds: tuple[int, int] | None = None) -> DataFrame:
@@ -82,7 +82,7 @@ class Warehouse:
                     .option("numPartitions", JDBC_READ_PARTITIONS)
                 )
             return reader.options(**self.properties).load().select(*columns)
-        return self.spark.read.parquet(self._path(table)).select(*columns)
+        return self._published(table).read().select(*columns)
 
-    def _path(self, table: str) -> str:
-        return f"{self.root}/{table.replace('.', '/')}"
+    def _published(self, table: str) -> PublishedTable:
+        return PublishedTable(self.spark, f"{self.root}/{table.replace('.', '/')}")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fiscal_lake.functions import snapshot_file_name
@@ -27,6 +28,10 @@ CSV_READ_OPTIONS = {
     "enforceSchema": "false",
 }
 
+#: How snapshots keep each value on one line, so that a large file can be read by several tasks.
+#: Backslashes are coded first and read back last.
+ESCAPES = {"\\": "\\b", "\n": "\\n", "\r": "\\r"}
+
 SNAPSHOT_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in BRONZE_COLUMNS]
     + [T.StructField("snapshot_year", T.IntegerType()), T.StructField("snapshot_stamp", T.StringType())]
@@ -37,8 +42,9 @@ def read_snapshots(spark: SparkSession, path: str, multi_line: bool = False) ->
     """Every snapshot under ``path``: ``snapshot_year, snapshot_stamp`` and the eight text columns.
 
     A BOM is dropped, quoted commas and doubled quotes read back intact, an empty field is null
-    and ``""`` is an empty string. ``multi_line`` allows values with line breaks at the cost of
-    reading each file in one task.
+    and ``""`` is an empty string. Line breaks inside values come back from their escapes.
+    ``multi_line`` is for files of other programs: texts are taken as they stand, line breaks
+    included, and each file is read in one task.
     """
     frame = (
         spark.read.options(**CSV_READ_OPTIONS)
@@ -46,7 +52,15 @@ def read_snapshots(spark: SparkSession, path: str, multi_line: bool = False) ->
         .schema(SNAPSHOT_SCHEMA)
         .csv(path)
     )
-    return frame.select("snapshot_year", "snapshot_stamp", *BRONZE_COLUMNS)
+    texts = [F.col(c) if multi_line else _unescaped(c) for c in BRONZE_COLUMNS]
+    return frame.select("snapshot_year", "snapshot_stamp", *texts)
+
+
+def _unescaped(column: str) -> Column:
+    text = F.col(column)
+    for plain, coded in reversed(ESCAPES.items()):
+        text = F.replace(text, F.lit(coded), F.lit(plain))
+    return text.alias(column)
 
 
 def snapshots_as_bronze(snapshots: DataFrame) -> DataFrame:

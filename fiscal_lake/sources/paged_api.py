@@ -71,12 +71,12 @@ def response_is_terminal(r: PageResponse) -> bool:
     return not isinstance(value, list) or len(value) == 0
 
 
-def response_is_error(r: PageResponse) -> bool:
-    """Terminal for a reason other than a normal end (empty array or blank body)."""
+def response_is_error(r: PageResponse, blank_ends: bool = True) -> bool:
+    """Terminal for a reason other than a normal end: an empty array or, if ``blank_ends``, a blank body."""
     if r.status is None or r.status >= 400 or r.error is not None:
         return True
     if r.body is None or not r.body.strip():
-        return False
+        return not blank_ends
     try:
         return not isinstance(json.loads(r.body), list)
     except ValueError:
@@ -151,14 +151,15 @@ def fetch_pages(
     max_parallel_keys: int = 8,
     on_error: str = "continue",
     rows_per_batch: int = 64,
+    blank_ends: bool = True,
 ) -> DataFrame:
     """Page through every key in parallel and return one row per request made.
 
     ``keys`` has ``run_id, ano, codigo`` and, optionally, ``start_page`` (default 1) to resume a
-    key where an earlier download broke. At most ``max_parallel_keys`` tasks run, each paging
+    key where an earlier download broke; further columns reach the transport with the key. At most ``max_parallel_keys`` tasks run, each paging
     its keys one after another, so at most that many requests are in flight. Paging of a key
     stops after its first terminal response; a short page does not stop it. With
-    ``on_error="fail"`` the first failed page fails the job.
+    ``on_error="fail"`` the first failed page fails the job; a blank body is one unless ``blank_ends``.
     """
     if on_error not in ("continue", "fail"):
         raise ValueError("on_error must be 'continue' or 'fail'")
@@ -171,7 +172,7 @@ def fetch_pages(
             pagina = 1 if start is None or pd.isna(start) else int(start)
             while True:
                 response = transport.fetch(key, pagina, page_size)
-                if on_error == "fail" and response_is_error(response):
+                if on_error == "fail" and response_is_error(response, blank_ends):
                     raise FetchError(f"key ({key['run_id']}, {key['codigo']}) failed at page {pagina}")
                 out.append(
                     {
@@ -195,8 +196,7 @@ def fetch_pages(
             yield _frame(out)
 
     _ship_by_value(transport_factory)
-    columns = ["run_id", "ano", "codigo", *(["start_page"] if "start_page" in keys.columns else [])]
-    spread = keys.select(*columns).repartition(max_parallel_keys, "run_id", "codigo")
+    spread = keys.repartition(max_parallel_keys, "run_id", "codigo")
     return spread.mapInPandas(run, PAGE_SCHEMA)
 
 
@@ -215,14 +215,16 @@ def _ship_by_value(transport_factory: Callable[[], Transport]) -> None:
 CATALOGUE_SCHEMA = "array<struct<codigo:string,descricao:string>>"
 
 
-def fetch_catalogue(spark: SparkSession, transport_factory: Callable[[], Transport]) -> DataFrame:
+def fetch_catalogue(spark: SparkSession, transport_factory: Callable[[], Transport], key: DataFrame | None = None) -> DataFrame:
     """The parent-body catalogue: every entry of every page, paged until an empty page.
 
-    One key is paged by one task; any failed page fails the job, since a partial catalogue
-    would silently drop parent bodies from the download. The result stays a DataFrame.
+    One key is paged by one task; any failed or blank page fails the job, since a partial catalogue
+    would silently drop parent bodies from the download. The result stays a DataFrame. ``key`` is the
+    row that the transport gets, where it needs more than a page number.
     """
-    key = spark.createDataFrame([(0, 0, "")], "run_id bigint, ano int, codigo string")
-    pages = fetch_pages(key, transport_factory, max_parallel_keys=1, on_error="fail")
+    if key is None:
+        key = spark.createDataFrame([(0, 0, "")], "run_id bigint, ano int, codigo string")
+    pages = fetch_pages(key, transport_factory, max_parallel_keys=1, on_error="fail", blank_ends=False)
     entries = pages.where(F.col("status") < 400).select(F.inline(F.from_json("body", CATALOGUE_SCHEMA)))
     return entries.select("codigo", "descricao")
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from fiscal_lake.operators import incremental, marts
 from fiscal_lake.operators.cleaning import BRONZE_COLUMNS
-from fiscal_lake.sinks.versioned import KeyedVersions
+from fiscal_lake.sinks.versioned import KeyedVersions, read_if_exists
 
 BRONZE_SCHEMA = T.StructType(
     [T.StructField("arquivo", T.StringType()), T.StructField("landed_at", T.TimestampType())]
@@ -40,6 +40,27 @@ def fact_store(spark: SparkSession, path: str) -> KeyedVersions:
     return KeyedVersions(spark, path, incremental.FACT_KEY)
 
 
+class TouchedYears:
+    """The row years whose fact a batch must refresh, noted in storage before silver changes.
+
+    A batch replayed after a stop no longer sees which versions it replaced; this note still tells.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, batch_id: int):
+        self.spark = spark
+        self.path = f"{path}/touched_years/batch={batch_id}"
+
+    def read(self) -> list[int | None]:
+        noted = read_if_exists(self.spark, self.path)
+        return [row["ano"] for row in noted.collect()] if noted is not None else []
+
+    def note(self, years: list[int | None]) -> None:
+        noted = self.read()
+        if set(years) - set(noted):
+            rows = [(year,) for year in {*years, *noted}]
+            self.spark.createDataFrame(rows, "ano int").coalesce(1).write.mode("overwrite").parquet(self.path)
+
+
 def merge_batch(spark: SparkSession, paths: SilverStreamPaths, seed: marts.AliasSeed | None):
     """The ``foreachBatch`` function: merge the batch's files, then refresh the touched fact years."""
 
@@ -47,9 +68,18 @@ def merge_batch(spark: SparkSession, paths: SilverStreamPaths, seed: marts.Alias
         batch = batch.persist()
         try:
             silver = silver_store(spark, paths.silver_store)
-            merge = incremental.merge_snapshots(silver, batch, part=f"batch-{batch_id}")
-            if paths.fact_store and merge.changed:
-                years = incremental.affected_fact_years(silver, merge)
+            if not paths.fact_store:
+                incremental.merge_snapshots(silver, batch, part=f"batch-{batch_id}")
+                return
+            touched = TouchedYears(spark, paths.fact_store, batch_id)
+            merge = incremental.merge_snapshots(
+                silver,
+                batch,
+                part=f"batch-{batch_id}",
+                before_live=lambda merge: touched.note(incremental.affected_fact_years(silver, merge)),
+            )
+            if merge.changed:
+                years = touched.read()
                 merged = "\n".join(sorted([f for _, f in merge.replaced.values()] + list(merge.extended.values())))
                 version = f"batch-{batch_id}-" + hashlib.sha1(merged.encode("utf-8")).hexdigest()[:12]
                 incremental.refresh_fact(

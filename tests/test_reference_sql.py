@@ -60,6 +60,9 @@ CASES = {
     "write_bronze_snapshot": (storage.write_bronze_snapshot, storage.WRITE_BRONZE_SNAPSHOT_SQL),
     "write_silver_parquet": (silver.write_silver_parquet, silver.SILVER_SQL),
     "publish_silver_jdbc": (storage.publish_silver, silver.SILVER_SQL),
+    "dashboard_report": (storage.dashboard_report, storage.DASHBOARD_REPORT_SQL),
+    "budget_execution": (marts.budget_execution, marts.BUDGET_EXECUTION_SQL),
+    "refresh_row_counts": (refresh.refresh_row_counts, refresh.REFRESH_ROW_COUNTS_SQL),
     "dashboard_fact_load": (storage.dashboard_fact_load, marts.AGENCY_YEAR_FACT_SQL),
 }
 

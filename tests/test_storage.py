@@ -6,9 +6,11 @@ import datetime as dt
 from collections import Counter
 from decimal import Decimal
 
+import pytest
+
 from fiscal_lake.operators.cleaning import BRONZE_COLUMNS
 from fiscal_lake.plans.silver import build_silver, read_silver
-from fiscal_lake.sinks.bronze_csv import append_snapshots, with_snapshot_parts
+from fiscal_lake.sinks.bronze_csv import SnapshotConflictError, append_snapshots, with_snapshot_parts
 from fiscal_lake.sinks.warehouse import Warehouse
 from fiscal_lake.sources.bronze_csv import read_snapshots, snapshots_as_bronze
 
@@ -122,14 +124,24 @@ def test_snapshot_names_come_from_the_folder_layout(spark, tmp_path):
     assert listed_snapshot_names(read_snapshots(spark, path)) == {r["arquivo"] for r in bronze.select("arquivo").distinct().collect()}
 
 
-def test_csv_values_with_line_breaks_need_multi_line(spark, tmp_path):
-    # An invented agency name spanning two lines, made up for this test.
-    rows = [("gastos_2024_20250102_061735.csv", LANDED, "2024", "Agência\nNorte", "001", "Pasta", "100", "1,00", "1,00", "1,00")]
+def test_csv_values_keep_line_breaks_and_backslashes(spark, tmp_path):
+    # Invented agency names that span lines or hold backslashes, made up for this test.
+    names = ["Agência\nNorte", "Agência\r\nSul", "Agência \\n Leste", "Agência \\b\\", "\n"]
+    rows = [("gastos_2024_20250102_061735.csv", LANDED, "2024", name, "001", "Pasta", "100", "1,00", "1,00", "1,00") for name in names]
     bronze = spark.createDataFrame(rows, BRONZE_SCHEMA)
     path = str(tmp_path / "bronze")
     append_snapshots(with_snapshot_parts(bronze), path)
-    back = read_snapshots(spark, path, multi_line=True)
-    assert rows_of(back) == rows_of(with_snapshot_parts(bronze))
+    assert rows_of(read_snapshots(spark, path)) == rows_of(with_snapshot_parts(bronze))
+
+
+def test_a_snapshot_is_completed_but_never_replaced_by_other_rows(spark, tmp_path):
+    parts = with_snapshot_parts(spark.createDataFrame(ODD_ROWS, BRONZE_SCHEMA).where("arquivo LIKE 'gastos_2024%'"))
+    path = str(tmp_path / "bronze")
+    append_snapshots(parts.where("codigoOrgao = '001'"), path)
+    append_snapshots(parts, path)
+    with pytest.raises(SnapshotConflictError):
+        append_snapshots(parts.dropDuplicates(), path)
+    assert rows_of(read_snapshots(spark, path)) == rows_of(parts)
 
 
 def test_warehouse_choice_follows_the_session(spark, tmp_path):
