@@ -208,3 +208,47 @@ def test_pages_stream_replays_a_failed_batch_without_repeats(spark, tmp_path):
     run_until_done(spark, stream, fn, paths.checkpoint)
     got = sorted(r["orgao"] for r in pages_stream.read_stream_records(spark, paths).collect())
     assert got == ["a1", "a1", "a2", "b1"]
+
+
+def test_fact_is_whole_after_a_stop_between_silver_and_fact(spark, tmp_path, monkeypatch):
+    from fiscal_lake.operators import marts
+    from fiscal_lake.streaming import bronze_stream
+
+    # Invented snapshots, made up for this test: the newer file no longer holds the row of 2023.
+    def snapshot(stamp, *rows):
+        name = f"gastos_2024_{stamp}_060000.csv"
+        return spark.createDataFrame(
+            [(name, None, year, agency, "1", "PASTA", "9", "5,00", "5,00", paid) for year, agency, paid in rows], bronze_stream.BRONZE_SCHEMA
+        )
+
+    seed = marts.AliasSeed(spark.createDataFrame([], "nome_variante string, nome_padrao string"))
+    paths = bronze_stream.SilverStreamPaths(str(tmp_path / "silver"), str(tmp_path / "checkpoint"), str(tmp_path / "fact"))
+    run = bronze_stream.merge_batch(spark, paths, seed)
+    run(snapshot("20240301", ("2023", "ALFA", "1,00"), ("2024", "BETA", "2,00")), 0)
+    newer = snapshot("20240401", ("2024", "BETA", "3,00"))
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(bronze_stream.incremental, "refresh_fact", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            run(newer, 1)
+    run(newer, 1)
+    fact = bronze_stream.read_stream_fact(spark, paths).collect()
+    assert [(r["ano"], r["orgao"], float(r["total_gastos"])) for r in fact] == [(2024, "BETA", 3.0)]
+
+
+def test_a_terminal_page_that_lands_late_cuts_off_earlier_records(spark, tmp_path):
+    from fiscal_lake.streaming import pages_stream
+
+    # Invented pages, made up for this test: page 2 lands before the empty page 1.
+    def landed(page, body):
+        return spark.createDataFrame([(1, None, 2024, "100", page, 200, body, None)], pages_stream.PAGES_SCHEMA)
+
+    paths = pages_stream.PagesStreamPaths(str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    run = pages_stream.process_batch(spark, paths, spark.createDataFrame([("100",)], "codigo string"))
+    run(landed(2, '[{"orgao": "ALFA"}]'), 0)
+    assert pages_stream.read_stream_records(spark, paths).count() == 1
+    run(landed(1, "[]"), 1)
+    assert pages_stream.read_stream_records(spark, paths).count() == 0

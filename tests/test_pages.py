@@ -173,3 +173,15 @@ def test_a_final_line_break_makes_money_and_years_unreadable(spark):
 
     frame = spark.createDataFrame([("5,00\n", "2024\n"), ("5,00", "2024")], "money string, year string")
     assert [(r[0] is None, r[1]) for r in frame.select(parse_money("money"), parse_year("year")).collect()] == [(True, None), (False, 2024)]
+
+
+class BlankCatalogue:
+    """A service made up for this test, whose second catalogue page is blank."""
+
+    def fetch(self, key, pagina, page_size):
+        return PageResponse(200, '[{"codigo": "1", "descricao": "Pasta"}]' if pagina == 1 else " ", None)
+
+
+def test_a_blank_catalogue_page_fails_the_listing(spark):
+    with pytest.raises(Exception, match="failed at page 2"):
+        fetch_catalogue(spark, BlankCatalogue).collect()

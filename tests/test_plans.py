@@ -53,3 +53,22 @@ def test_reports_run_without_python(spark, sf_dir):
     ):
         plan = plan_of(job(spark, sf_dir))
         assert not any(node in plan for node in PYTHON_NODES), job.__name__
+
+
+def test_budget_levels_keep_null_parents_apart(spark):
+    from fiscal_lake.operators.marts import budget_execution
+
+    # Invented amounts, made up for this test.
+    rows = spark.createDataFrame(
+        [(2024, "P", "A", 10, 8, 5), (2024, None, "A", 0, 0, 1), (2024, "P", "B", 10, 10, 10)],
+        "ano int, orgao_superior string, orgao string, empenhado int, liquidado int, pago int",
+    )
+    got = {(r["nivel"], r["orgao_superior"], r["orgao"]): (r["pago"], r["a_liquidar"], r["execucao_pct"]) for r in budget_execution(rows).collect()}
+    assert got == {
+        ("orgao", "P", "A"): (5, 2, 50.0),
+        ("orgao", None, "A"): (1, 0, None),
+        ("orgao", "P", "B"): (10, 0, 100.0),
+        ("orgao_superior", "P", None): (15, 2, 75.0),
+        ("orgao_superior", None, None): (1, 0, None),
+        ("ano", None, None): (16, 2, 80.0),
+    }
