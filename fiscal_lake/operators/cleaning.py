@@ -80,6 +80,16 @@ def type_bronze(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return bronze.select(*[F.col(c) for c in keep], *typed_columns(bronze.columns))
 
 
+#: An amount written with a decimal point: no comma, and one or two digits behind a single point.
+_POINTED_AMOUNT = r"^[+-]?[0-9]+\.[0-9]{1,2}\z"
+
+
+def with_decimal_points(bronze: DataFrame) -> DataFrame:
+    """Bronze rows whose amounts like ``1234.56`` have a decimal comma instead, so that they aren't read as 123456."""
+    amounts = {c: F.when(F.trim(c).rlike(_POINTED_AMOUNT), F.translate(c, ".", ",")).otherwise(F.col(c)) for c in MONEY_COLUMNS}
+    return bronze.withColumns(amounts)
+
+
 def critical_null(prefix: str = "") -> Column:
     """True when a typed row misses a name or an amount."""
     cond = F.lit(False)

@@ -142,6 +142,22 @@ def agency_year_fact(resolved: DataFrame) -> DataFrame:
     )
 
 
+def total_differences(published: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Groups whose paid total differs between two facts; a group that one of them lacks counts as 0 there.
+
+    The totals meet in one grouping, in which null parents and years are equal.
+    """
+    zero = F.lit(0).cast(SUM_TYPE)
+    sides = published.select(*FACT_KEYS, F.col("total_gastos").alias("published"), zero.alias("corrected")).unionByName(
+        corrected.select(*FACT_KEYS, zero.alias("published"), F.col("total_gastos").alias("corrected"))
+    )
+    totals = sides.groupBy(*FACT_KEYS).agg(
+        F.sum("published").cast(SUM_TYPE).alias("total_publicado"), F.sum("corrected").cast(SUM_TYPE).alias("total_corrigido")
+    )
+    excess = (F.col("total_publicado") - F.col("total_corrigido")).cast(SUM_TYPE)
+    return totals.withColumn("excesso", excess).where(F.col("excesso") != 0)
+
+
 def agency_dimension(resolved: DataFrame) -> DataFrame:
     """Per canonical agency name and parent: years with data, first and last year, lifetime total.
 

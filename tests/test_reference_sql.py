@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fiscal_lake.plans import bronze_reports, ingest, marts, refresh, silver, storage
+from fiscal_lake.plans import bronze_reports, history, ingest, marts, refresh, silver, storage
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -52,6 +52,11 @@ CASES = {
     "download_drift": (ingest.download_drift, ingest.DOWNLOAD_DRIFT_SQL),
     "ingest_spending_pages": (ingest.ingest_spending_pages, ingest.INGEST_SPENDING_PAGES_SQL),
     "page_retry_plan": (ingest.page_retry_plan, ingest.PAGE_RETRY_PLAN_SQL),
+    "monthly_payments": (history.monthly_payments, history.MONTHLY_PAYMENTS_SQL),
+    "year_end_projection": (history.year_end_projection, history.YEAR_END_PROJECTION_SQL),
+    "agency_history": (history.agency_history, history.AGENCY_HISTORY_SQL),
+    "alias_suggestions": (history.alias_suggestions, history.ALIAS_SUGGESTIONS_SQL),
+    "inflated_totals": (history.inflated_totals, history.INFLATED_TOTALS_SQL),
     "schema_report": (marts.schema_report, marts.SCHEMA_REPORT_SQL),
     "agency_parent_share": (marts.agency_parent_share, marts.AGENCY_PARENT_SHARE_SQL),
     "paid_over_verified": (marts.paid_over_verified, marts.PAID_OVER_VERIFIED_SQL),
