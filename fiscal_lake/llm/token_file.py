@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +15,14 @@ import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fiscal_lake.llm.shared import new_folder, stored
 
 #: Sequences in each record batch of a file.
 BATCH = 256
-#: Distinct words whose ids a task keeps; beyond them, words are encoded each time.
-KNOWN_WORDS = 400_000
+#: Distinct words whose ids a process keeps; beyond them, words are encoded each time.
+KNOWN_WORDS = 600_000
 
 
 def _opened(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -40,8 +43,8 @@ class SequenceWriter:
         self.waiting: list[np.ndarray] = []
         self.n_waiting = 0
 
-    def add(self, ids: list[int]) -> None:
-        self.waiting.append(np.array(ids, self.kind))
+    def add(self, ids: np.ndarray) -> None:
+        self.waiting.append(ids)
         self.n_waiting += len(ids)
         self.total += len(ids)
         if self.n_waiting >= BATCH * self.length:
@@ -91,26 +94,30 @@ class SequenceFile:
         return parts[0] if len(parts) == 1 else np.concatenate(parts or [np.zeros(0, np.uint16)])
 
 
-def word_encoder(tokenizer):
-    """An encoder that looks up the ids of each word it has met.
+class KnownWords(dict):
+    """The ids of each word, as bytes of integers of type ``kind``; a new word is encoded when first asked for."""
 
-    Right for tokenizers that drop white space and never join pieces across it: a text's ids
-    are then those of its words in a row.
-    """
-    known: dict[str, list[int]] = {}
-
-    def encode(text: str) -> list[int]:
-        ids: list[int] = []
-        for word in text.replace("\n", " ").split(" "):
-            found = known.get(word)
-            if found is None:
-                found = tokenizer.encode(word, add_special_tokens=False).ids
-                if len(known) < KNOWN_WORDS:
-                    known[word] = found
-            ids += found
+    def __init__(self, tokenizer: Tokenizer, kind: np.dtype):
+        self.tokenizer, self.kind = tokenizer, kind
+
+    def __missing__(self, word: str) -> bytes:
+        ids = array(self.kind.char, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if len(self) < KNOWN_WORDS:
+            self[word] = ids
         return ids
 
-    return encode
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text, which are those of its words in a row.
+
+        Right for tokenizers that drop white space and never join pieces across it.
+        """
+        return np.frombuffer(b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))), self.kind)
+
+
+@lru_cache(maxsize=1)
+def known_words(definition: str, kind: np.dtype) -> KnownWords:
+    """The words of a tokenizer that this process has met; Spark's workers keep them from task to task."""
+    return KnownWords(Tokenizer.from_str(definition), kind)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, length: int = 2048, split_words: bool = False) -> DataFrame:
@@ -119,18 +126,20 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     ``tokenizer_file`` is a file of the tokenizers library, read once by the driver. ``end_id`` follows
     each document. Returns the index (file, doc_id, offset, n_tokens, start): where each document's ids
     lie in its file, and how many ids of all documents come before it. ``split_words`` encodes word by
-    word, see :func:`word_encoder`. Null texts are empty, null doc_ids come first, repeated rows are
+    word, see :class:`KnownWords`. Null texts are empty, null doc_ids come first, repeated rows are
     written again, further columns are ignored, and an empty table makes no files.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        text = file.read()
+    definition = docs.sparkSession.sparkContext.broadcast(text)
+    kind = np.dtype(np.uint16 if max(Tokenizer.from_str(text).get_vocab_size(), end_id + 1) <= 1 << 16 else np.uint32)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
+    def whole_texts(definition: str) -> Callable[[str], np.ndarray]:
+        tokenizer = Tokenizer.from_str(definition)
+        return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, kind)
 
-        tokenizer = Tokenizer.from_str(definition.value)
-        encode = word_encoder(tokenizer) if split_words else lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-        kind = np.dtype(np.uint16 if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else np.uint32)
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = known_words(definition.value, kind).encode if split_words else whole_texts(definition.value)
         files, path = _opened(folder)
         files.create_dir(path, recursive=True)
         name = f"part-{TaskContext.get().partitionId():05d}.arrow"
@@ -144,7 +153,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                 writer = SequenceWriter(sink, length, kind)
             offsets, counts = [], []
             for text in batch["text"]:
-                ids = [*encode(text.as_py() or ""), end_id]
+                ids = np.append(encode(text.as_py() or ""), kind.type(end_id))
                 offsets.append(writer.total)
                 counts.append(len(ids))
                 writer.add(ids)
