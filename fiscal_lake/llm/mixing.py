@@ -29,17 +29,34 @@ def terms_of(text: Column) -> Column:
     return F.array_remove(F.split(spaced, r"\s+"), "")
 
 
+def repeated_words(text: Column) -> Column:
+    """How many words of a text equal the one after them."""
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"(?<!\S)(\S++)\s++(?=\1(?!\S))"))
+
+
+def held_terms(terms: Column, repeated: Column) -> Column:
+    """What the classifier sees of a text: the empty term, each distinct term, and how much of it is repeated words.
+
+    The last is a term of its own for each halving of the share. Long texts repeat a word now and then,
+    so that they do tells little.
+    """
+    halvings = F.floor(F.log2(F.size(terms) / repeated)).cast("string")
+    repeats = F.when(repeated > 0, F.array(F.concat(F.lit("repeated words "), halvings))).otherwise(F.array().cast("array<string>"))
+    return F.array_distinct(F.concat(F.array(F.lit("")), terms, repeats))
+
+
 def domain_weights(docs: DataFrame, labelled: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     """Learn (term, weights) from ``labelled`` (doc_id, domain), and the log share of each domain.
 
-    The model is naive Bayes on which terms a document holds. It uses up to ``TERMS`` for each domain:
+    The model is naive Bayes on which of :func:`held_terms` a document has. It uses up to ``TERMS`` for each domain:
     those that tell most, of the ones that its documents hold clearly more often than others do. Common
     words are left out so, since holding many of them only shows that a text is long.
     """
     known = labelled.where("doc_id is not null and domain is not null").groupBy("doc_id").agg(F.min("domain").alias("domain"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
     rows = docs.select("doc_id", "text").join(sample, "doc_id")
-    held = stored(rows.select("domain", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), terms_of(F.col("text"))))).alias("term")).groupBy("term", "domain").count(), "terms")
+    read = rows.select("domain", terms_of(F.col("text")).alias("terms"), repeated_words(F.col("text")).alias("repeated"))
+    held = stored(read.select("domain", F.explode(held_terms(F.col("terms"), F.col("repeated"))).alias("term")).groupBy("term", "domain").count(), "terms")
     sizes = {row["domain"]: row["count"] for row in held.where("term = ''").collect()}
     total = sum(sizes.values())
     counts = held.where("term <> ''").groupBy("term").agg(F.sum("count").alias("n"), *(F.sum(F.when(F.col("domain") == d, F.col("count")).otherwise(0)).alias(f"n{i}") for i, d in enumerate(sizes)))
@@ -63,8 +80,8 @@ def domain_weights(docs: DataFrame, labelled: DataFrame) -> tuple[DataFrame, dic
 def domain_posteriors(docs: DataFrame, weights: DataFrame, shares: Mapping[str, float]) -> DataFrame:
     """(doc_id, text_hash, n_tokens, parts): parts are the rounded posteriors of the domains, in order of ``shares``."""
     n = len(shares)
-    read = docs.select(F.col("doc_id").cast("long"), text_hash().alias("text_hash"), terms_of(F.col("text")).alias("terms"))
-    held = read.select("doc_id", "text_hash", F.size("terms").cast("long").alias("n_tokens"), F.explode(F.array_distinct(F.concat(F.array(F.lit("")), "terms"))).alias("term"))
+    read = docs.select(F.col("doc_id").cast("long"), text_hash().alias("text_hash"), terms_of(F.col("text")).alias("terms"), repeated_words(F.col("text")).alias("repeated"))
+    held = read.select("doc_id", "text_hash", F.size("terms").cast("long").alias("n_tokens"), F.explode(held_terms(F.col("terms"), F.col("repeated"))).alias("term"))
     # There are at most TERMS rows for each domain.
     found = held.join(F.broadcast(weights), "term").groupBy("doc_id", "text_hash", "n_tokens").agg(
         F.sum(F.when(F.col("term") == "", 1).otherwise(0)).alias("copies"), *(F.sum(F.col("weights")[i]).alias(f"w{i}") for i in range(n))

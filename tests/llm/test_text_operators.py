@@ -70,6 +70,17 @@ def test_language_and_mixing_on_odd_rows(spark):
     assert take_copies(docs, labelled.limit(0), {"a": 1.0}).count() == docs.count()
 
 
+def test_mixing_tells_texts_that_repeat_a_word(spark):
+    # Made-up texts without a word in common: only that one word is repeated tells the poor ones.
+    plain = [(i, " ".join(f"w{i}x{k}" for k in range(30)), None, None, None) for i in range(60)]
+    poor = [(i, " ".join([f"w{i}"] * 30), None, None, None) for i in range(60, 120)]
+    docs = spark.createDataFrame(plain + poor, SCHEMA)
+    labelled = docs.where("doc_id % 2 = 0").select("doc_id", F.when(F.col("doc_id") < 60, "sound").otherwise("poor").alias("domain"))
+    found = mix_documents(docs, labelled, {"sound": 0.9, "poor": 0.1}).where("doc_id % 2 = 1")
+    kept = {r.poor: r.tokens for r in found.groupBy((F.col("doc_id") >= 60).alias("poor")).agg(F.sum(F.col("rate") * F.col("n_tokens")).alias("tokens")).collect()}
+    assert kept[True] / sum(kept.values()) == pytest.approx(0.1, abs=0.03)
+
+
 def test_fingerprints_share_what_texts_share(spark):
     text = " ".join(f"w{i}" for i in range(60))
     frame = with_fingerprints(spark.createDataFrame([(text,), (text[:150] + " other end",), (None,), ("one",)], "text string"), "text", "prints")
