@@ -13,42 +13,46 @@ LAST_PLACE = (1 << PLACE_BITS) - 1
 LAST_HASH = (1 << 32) - 1
 
 
-def _runs(values: Column, length: int) -> Column:
-    """Start of each run of ``length`` values, from 1; a shorter array is one run."""
-    return F.sequence(F.lit(1), F.greatest(F.size(values) - (length - 1), F.lit(1)))
+def _least_of_each(values: Column, window: int) -> Column:
+    """The least of every ``window`` values in a row; a shorter array is one window."""
+    least, span = values, 1
+    while span < window:
+        step = min(span, window - span)
+        least = once(least, lambda least, step=step: F.zip_with(least, F.slice(least, step + 1, F.size(least)), lambda one, other: F.least(one, other)))
+        span += step
+    return F.slice(least, 1, F.greatest(F.size(values) - (window - 1), F.lit(1)))
 
 
-def with_fingerprints(frame: DataFrame, text: str, into: str, gram: int = 4, window: int = 8) -> DataFrame:
+def with_fingerprints(frame: DataFrame, text: str, into: str, gram: int = 5, window: int = 8) -> DataFrame:
     """Add the fingerprints of column ``text`` as column ``into``: packed longs, in order of place.
 
-    Every ``gram`` words in a row are hashed, and of every ``window`` hashes in a row the least is
-    chosen, the rightmost of equal ones. So two texts that share ``gram + window - 1`` words in a row
-    share a fingerprint. A text with fewer words than a gram is one gram; null and blank texts have no
+    Every ``gram`` characters in a row are hashed, and of every ``window`` hashes in a row the least is
+    chosen, the rightmost of equal ones. So two texts that share ``gram + window - 1`` characters in a row
+    share a fingerprint, be they a few words or one long word. White space counts as one space, and
+    none at the ends. A text shorter than a gram is one gram; null and blank texts have no
     fingerprints. Unpack with :func:`hashes_of` and :func:`places_of`. All other columns and rows stay.
     """
-    words = F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), r"\s+"), "")
+    # Single spaces are left alone, as most white space is.
+    spaced = F.trim(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"\s{2,}|[^\S ]", " "))
 
-    def pack(words: Column) -> Column:
-        # The hash comes first, then how far the place is from the last one, so that the least is the rightmost.
-        return F.transform(
-            _runs(words, gram),
-            lambda start: F.shiftleft(F.xxhash64(F.slice(words, start, gram)).bitwiseAND(F.lit(LAST_HASH)), PLACE_BITS) + (LAST_PLACE + 1 - start),
-        )
+    def grams(spaced: Column) -> Column:
+        found = F.regexp_extract_all(spaced, F.lit(f"(?s)(?=(.{{{gram}}}))."), F.lit(1))
+        return F.when(F.char_length(spaced) >= gram, found).when(spaced != "", F.array(spaced)).otherwise(F.array().cast("array<string>"))
 
-    def choose(packed: Column) -> Column:
-        return F.array_distinct(F.transform(_runs(packed, window), lambda start: F.array_min(F.slice(packed, start, window))))
+    def pack(grams: Column) -> Column:
+        # The hash comes first, then how far the place is from the last one, so that the least is the rightmost.
+        return F.transform(grams, lambda gram, place: F.shiftleft(F.xxhash64(gram).bitwiseAND(F.lit(LAST_HASH)), PLACE_BITS) + (F.lit(LAST_PLACE) - place))
 
-    none = F.array().cast("array<long>")
-    return frame.withColumn(into, once(words, lambda words: F.when(F.size(words) > 0, once(pack(words), choose)).otherwise(none)))
+    return frame.withColumn(into, once(once(once(spaced, grams), pack), lambda packed: F.array_distinct(_least_of_each(packed, window))))
 
 
 def hashes_of(fingerprints: Column) -> Column:
     """The distinct 32-bit hashes of packed fingerprints, sorted."""
-    return F.array_sort(F.array_distinct(F.transform(fingerprints, lambda value: F.shiftright(value, PLACE_BITS))))
+    return F.sort_array(F.array_distinct(F.transform(fingerprints, lambda value: F.shiftright(value, PLACE_BITS))))
 
 
 def places_of(fingerprints: Column) -> Column:
-    """For each packed fingerprint the number of its gram's first word, from 0."""
+    """For each packed fingerprint the number of its gram's first character, from 0."""
     return F.transform(fingerprints, lambda value: F.lit(LAST_PLACE) - value.bitwiseAND(F.lit(LAST_PLACE)))
 
 

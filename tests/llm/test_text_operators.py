@@ -90,6 +90,28 @@ def test_fingerprints_share_what_texts_share(spark):
     assert {r[0] for r in same} == {1.0}
 
 
+@pytest.mark.parametrize("n_words", [3, 5, 8, 12, 20])
+def test_short_texts_stay_like_their_edited_copies(spark, n_words):
+    # Made-up words; the last third of each text is replaced.
+    rows = []
+    for k in range(20):
+        text = " ".join(f"{'abcdefghijklmnopqrst'[(k + i) % 20] * 2}{k * i + 7}or" for i in range(n_words))
+        n_edited = len(text) // 3
+        rows.append((text, text[: len(text) - n_edited] + "UVWXYZ"[k % 6] * n_edited))
+    prints = with_fingerprints(with_fingerprints(spark.createDataFrame(rows, "text string, edited string"), "text", "own"), "edited", "changed")
+    near = [r[0] for r in prints.select(likeness(hashes_of(F.col("own")), hashes_of(F.col("changed")))).collect()]
+    assert min(near) > 0 and sum(near) / len(near) > 0.4
+
+
+def test_fingerprints_of_long_words_and_of_white_space(spark):
+    word = "".join(chr(0x4E00 + i * i % 5003) for i in range(300))
+    rows = [(word,), ("\U0001f600" + word,), ("a few  plain\nwords ",), ("a few plain words",), (" \n",)]
+    frame = with_fingerprints(spark.createDataFrame(rows, "text string"), "text", "prints")
+    one, other, spaced, plain, blank = (r.prints for r in frame.select(hashes_of(F.col("prints")).alias("prints")).collect())
+    assert len(set(one) & set(other)) > 0.9 * len(one)
+    assert spaced == plain and blank == []
+
+
 def test_token_files_give_back_every_id(spark, tmp_path):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
