@@ -126,17 +126,18 @@ def identify_language(
             evidence = text_weight * sums
             evidence -= evidence.max(axis=1, keepdims=True, initial=-np.inf)
             flat = pa.array(evidence.ravel())
-            yield pa.RecordBatch.from_arrays([*(batch[x] for x in ("item", "declared", "host", "suffix")), pa.array(sizes), pa.FixedSizeListArray.from_arrays(flat, n).cast(pa.list_(pa.float64()))], ["item", "declared", "host", "suffix", "n_grams", "evidence"])
+            yield pa.RecordBatch.from_arrays([*(batch[x] for x in ("item", "declared", "host", "suffix", "letters")), pa.array(sizes), pa.FixedSizeListArray.from_arrays(flat, n).cast(pa.list_(pa.float64()))], ["item", "declared", "host", "suffix", "letters", "n_grams", "evidence"])
 
     place = [F.coalesce(F.lower(F.col(x)), F.lit("")).alias(x) for x in ("host", "suffix")]
     declared = F.regexp_extract(F.lower(F.coalesce("declared", F.lit(""))), "^[a-z]+", 0).alias("declared")
-    from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructType
+    from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StringType, StructType
 
     schema = StructType().add("item", kind)
     for name in ("declared", "host", "suffix"):
         schema = schema.add(name, StringType())
-    schema = schema.add("n_grams", LongType()).add("evidence", ArrayType(DoubleType()))
-    weighed = stored(items.select("item", F.col("text").cast("string"), declared, *place).mapInArrow(weigh, schema), "language-evidence")
+    schema = schema.add("letters", BooleanType()).add("n_grams", LongType()).add("evidence", ArrayType(DoubleType()))
+    letters = F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False)).alias("letters")
+    weighed = stored(items.select("item", F.col("text").cast("string"), declared, *place, letters).mapInArrow(weigh, schema), "language-evidence")
 
     odds = F.transform("evidence", F.exp)
     alone = F.when(F.col("n_grams") > 0, F.transform(odds, lambda x: x / F.aggregate(odds, F.lit(0.0), lambda a, b: a + b)))
@@ -160,11 +161,11 @@ def identify_language(
     known = F.col("declared").isin(*languages)
     says = [F.when(known, F.when(F.col("declared") == language, declared_trust).otherwise((1 - declared_trust) / max(n - 1, 1))).otherwise(1.0) for language in languages]
     logs = F.array(*(evidence + F.log(chance) + F.log(share) for evidence, chance, share in zip(_shares(F.col("evidence"), n), says, prior, strict=True)))
-    fused = joined.select("item", "n_grams", logs.alias("logs")).withColumn("best", F.array_max("logs"))
+    fused = joined.select("item", "letters", logs.alias("logs")).withColumn("best", F.array_max("logs"))
     posterior = 1 / F.aggregate("logs", F.lit(0.0), lambda total, x: total + F.exp(x - F.col("best")))
     named = F.element_at(F.array(*map(F.lit, languages)), F.array_position("logs", F.col("best")).cast("int"))
-    fused = fused.select("item", "n_grams", posterior.alias("posterior"), named.alias("language"))
-    sure = (F.col("n_grams") > 0) & (F.col("posterior") >= least_posterior)
+    fused = fused.select("item", "letters", posterior.alias("posterior"), named.alias("language"))
+    sure = F.col("letters") & (F.col("posterior") >= least_posterior)
     return fused.select("item", F.when(sure, F.col("language")).alias("language"), "posterior")
 
 

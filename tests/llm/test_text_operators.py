@@ -70,6 +70,14 @@ def test_language_and_mixing_on_odd_rows(spark):
     assert take_copies(docs, labelled.limit(0), {"a": 1.0}).count() == docs.count()
 
 
+def test_language_of_texts_too_short_for_evidence(spark):
+    texts = {"en": "the house and the river were there", "de": "das haus und der fluss waren nicht weit"}
+    rows = [(i, f"{texts[lang]} {i}", lang, "host", 1) for i, lang in enumerate(["en", "de"] * 10)]
+    docs = spark.createDataFrame([*rows, (90, "A.", "en", "host", 2), (91, "1.", "en", "host", 2)], SCHEMA)
+    found = language.identify_language(language.documents_as_items(docs), language.train_text_model(docs)).where("item.doc_id >= 90")
+    assert {r.doc_id: r.language for r in found.select("item.doc_id", "language").collect()} == {90: "en", 91: None}
+
+
 def test_mixing_tells_texts_that_repeat_a_word(spark):
     # Made-up texts without a word in common: only that one word is repeated tells the poor ones.
     plain = [(i, " ".join(f"w{i}x{k}" for k in range(30)), None, None, None) for i in range(60)]
