@@ -84,7 +84,7 @@ def train_text_model(docs: DataFrame, languages: Sequence[str] = LANGUAGES) -> T
         yield pa.RecordBatch.from_arrays([pa.array(language), pa.array(bucket), pa.array(counts[language, bucket])], ["language", "bucket", "n"])
 
     total = np.zeros((BUCKETS, len(languages)))
-    sums = labelled.where(drawn).select("lang", "text").coalesce(8).mapInArrow(count, "language long, bucket long, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow()
+    sums = labelled.where(drawn).select("lang", "text").mapInArrow(count, "language long, bucket long, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow()
     total[sums["bucket"].to_numpy(), sums["language"].to_numpy()] = sums["n"].to_numpy()
     return TextModel(total)
 

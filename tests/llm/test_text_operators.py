@@ -78,6 +78,19 @@ def test_language_of_texts_too_short_for_evidence(spark):
     assert {r.doc_id: r.language for r in found.select("item.doc_id", "language").collect()} == {90: "en", 91: None}
 
 
+def test_language_training_reads_with_all_scan_tasks(spark):
+    docs = spark.range(0, 60, 1, 12).select(F.col("id").alias("doc_id"), F.lit("the house").alias("text"), F.lit("en").alias("lang"))
+    context = spark.sparkContext
+    context.setJobGroup("language training", "")
+    language.train_text_model(docs)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup("language training") for stage in tracker.getJobInfo(job).stageIds}
+    tasks = [info.numCompletedTasks for stage in stages if (info := tracker.getStageInfo(stage))]
+    # One scan counts the documents of each language, the other their trigrams.
+    assert tasks.count(12) == 2
+
+
 def test_mixing_tells_texts_that_repeat_a_word(spark):
     # Made-up texts without a word in common: only that one word is repeated tells the poor ones.
     plain = [(i, " ".join(f"w{i}x{k}" for k in range(30)), None, None, None) for i in range(60)]
