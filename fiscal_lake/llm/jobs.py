@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fiscal_lake.llm import language, quality
+from fiscal_lake.llm import language, quality, toxicity
 from fiscal_lake.llm.decontaminate import contamination_digests, find_contamination
 from fiscal_lake.llm.mixing import mix_documents
 from fiscal_lake.llm.shared import table
@@ -76,3 +76,12 @@ def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
 def tokenized(spark: SparkSession, folder: str) -> DataFrame:
     """Write the token ids of every document to sequence files and read them back."""
     return token_digests(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_OF_DOCUMENT, split_words=True)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document; a third of the documents, by a hash of doc_id, is held out of training."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    scored = toxicity.score_toxicity(docs, toxicity.train(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
