@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from fiscal_lake.llm import language, quality, toxicity
 from fiscal_lake.llm.decontaminate import contamination_digests, find_contamination
+from fiscal_lake.llm.filter_audit import audit_filters
 from fiscal_lake.llm.mixing import mix_documents
+from fiscal_lake.llm.phrases import find_collocations
 from fiscal_lake.llm.shared import table
 from fiscal_lake.llm.simhash import near_duplicate_groups
 from fiscal_lake.llm.suffix_automaton import remove_repeated_words
@@ -85,3 +87,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
     scored = toxicity.score_toxicity(docs, toxicity.train(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source, in every order."""
+    return audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language that stand out most."""
+    return find_collocations(table(spark, folder, "documents"))
