@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from itertools import count
 
@@ -26,41 +26,40 @@ _TABLE[0x09] = 0x20
 for _mark in b".,;:!?\n\x0b\x0c\r":
     _TABLE[_mark] = 0xFF
 TABLE = bytes(_TABLE)
-END = b" \xff "
+#: A token where a phrase must end, and one between two texts.
+PHRASE_END, TEXT_END = b"\xff", b"\xfe"
 
 
 def tokens_of(texts: pa.Array) -> list[bytes]:
-    """The words of all texts in a row, with a token of its own where a phrase must end."""
+    """The words of all texts in a row, with tokens of their own where phrases and texts end."""
     data, ends = flat_bytes(texts)
-    data = data.tobytes()
-    whole = b"\xff".join(data[start:end] for start, end in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True))
-    return whole.translate(TABLE).replace(b"\xff", END).split()
+    data = data.tobytes().translate(TABLE)
+    whole = b" \xfe ".join(data[start:end] for start, end in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True))
+    return whole.replace(PHRASE_END, b" \xff ").split()
 
 
-def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+def some_texts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[tuple[str, pa.Array]]:
+    """Texts of one language after another, up to ``rows`` at once."""
     for batch in batches:
-        langs = batch["lang"].to_pandas()
-        for lang, rows in langs.groupby(langs).groups.items():
-            yield lang, tokens_of(batch["text"].take(pa.array(rows)))
+        for start in range(0, len(batch), rows):
+            some = batch.slice(start, rows)
+            langs = some["lang"].to_pandas()
+            for lang, places in langs.groupby(langs).groups.items():
+                yield lang, some["text"].take(pa.array(places))
 
 
 def count_words(docs: DataFrame, seed: int) -> DataFrame:
     """(lang, word, hash, n) of every word."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, dict[bytes, int]] = defaultdict(lambda: defaultdict(int))
-        for lang, tokens in by_language(batches):
-            of_lang = counts[lang]
-            for token in tokens:
-                of_lang[token] += 1
+        counts: dict[str, Counter] = defaultdict(Counter)
+        for lang, texts in some_texts(batches):
+            counts[lang].update(tokens_of(texts))
         for lang, of_lang in counts.items():
-            of_lang.pop(b"\xff", None)
-            words = list(of_lang)
-            hashes = np.array([xxhash.xxh64_intdigest(word, seed) for word in words], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(words), pa.string()), pa.array(words, pa.binary()).cast(pa.string()), pa.array(hashes), pa.array(of_lang.values(), pa.int64())],
-                ["lang", "word", "hash", "n"],
-            )
+            del of_lang[PHRASE_END], of_lang[TEXT_END]
+            hashes = np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in of_lang), np.uint64, len(of_lang)).view(np.int64)
+            words = pa.array(list(of_lang), pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(words), pa.string()), words, pa.array(hashes), pa.array(of_lang.values(), pa.int64())], ["lang", "word", "hash", "n"])
 
     counted = docs.mapInArrow(add, "lang string, word string, hash long, n long")
     return stored(counted.groupBy("lang", "word", "hash").agg(F.sum("n").alias("n")), "words")
@@ -70,7 +69,7 @@ def distinct_hashes(docs: DataFrame) -> tuple[DataFrame, int]:
     """The counted words, with the first seed that gives no two words the same hash."""
     for seed in count():
         words = count_words(docs, seed)
-        if words.groupBy("hash").agg((F.min("word") != F.max("word")).alias("clash")).withColumn("clash", F.expr("clash or hash = 0")).where("clash").isEmpty():
+        if words.groupBy("hash").agg((F.min("word") != F.max("word")).alias("clash")).withColumn("clash", F.expr("clash or hash in (0, 1)")).where("clash").isEmpty():
             return words, seed
 
 
@@ -102,79 +101,118 @@ class Phrases:
     """Counts of the phrases of some length in one shard and language."""
 
     def __init__(self, length: int) -> None:
-        self.words, self.n = np.zeros((0, length), np.int64), np.zeros(0, np.int64)
+        self.blocks, self.rows, self.compact = [(np.zeros(0, np.int64), np.zeros((0, length), np.int64), np.zeros(0, np.int64))], 0, 1 << 20
+
+    def add(self, hashes: np.ndarray, words: np.ndarray) -> None:
+        """Count phrases given by their words, and by a hash that equal phrases share."""
+        self.blocks.append((hashes, words, np.ones(len(hashes), np.int64)))
+        self.rows += len(hashes)
+        if self.rows > self.compact:
+            self.counted()
+            self.compact = max(1 << 20, 2 * self.rows)
+
+    def counted(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(hashes, words, counts), each phrase once."""
+        hashes, words, n = (np.concatenate(columns) for columns in zip(*self.blocks, strict=True))
+        if len(hashes):
+            order = np.argsort(hashes)
+            hashes, words = hashes[order], words[order]
+            first = np.flatnonzero(np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (words[1:] != words[:-1]).any(1)]))
+            hashes, words, n = hashes[first], words[first], np.add.reduceat(n[order], first)
+        self.blocks, self.rows = [(hashes, words, n)], len(hashes)
+        return hashes, words, n
+
+
+class FrequentWords(dict):
+    """The hash of each frequent word, 0 for others and where a phrase ends, and 1 where a text does."""
+
+    def __init__(self, frequent: np.ndarray, seed: int) -> None:
+        super().__init__({PHRASE_END: 0, TEXT_END: 1})
+        self.frequent, self.seed = frequent, seed
+
+    def __missing__(self, word: bytes) -> int:
+        found = xxhash.xxh64_intdigest(word, self.seed)
+        spot = found >> (64 - BITMAP_BITS)
+        self[word] = found = found if self.frequent[spot >> 3] >> (spot & 7) & 1 else 0
+        return found
+
+
+def encoded(docs: DataFrame, seed: int, frequent: np.ndarray) -> DataFrame:
+    """(lang, words): each text as the hashes of its frequent words, with 0 for whatever no phrase can hold."""
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = FrequentWords(shared.value, seed)
+        for lang, texts in some_texts(batches):
+            if len(known) > KNOWN_WORDS:
+                known = FrequentWords(shared.value, seed)
+            tokens = tokens_of(texts)
+            words = np.fromiter(map(known.__getitem__, tokens), np.uint64, len(tokens)).view(np.int64)
+            ends = np.flatnonzero(words == 1)
+            words[ends] = 0
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends + 1, [len(words)]]), pa.int32()), pa.array(words))
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(lists), pa.string()), lists], ["lang", "words"])
 
-    def add(self, words: np.ndarray, n: np.ndarray | None = None) -> None:
-        words = np.concatenate([self.words, words])
-        n = np.concatenate([self.n, n if n is not None else np.ones(len(words) - len(self.n), np.int64)])
-        if not len(words):
-            return
-        order = np.lexsort(words.T)
-        words, n = words[order], n[order]
-        first = np.flatnonzero(np.concatenate([[True], (words[1:] != words[:-1]).any(1)]))
-        self.words, self.n = words[first], np.add.reduceat(n, first)
+    return stored(docs.mapInArrow(encode, "lang string, words array<long>"), "encoded")
 
 
-def count_phrases(docs: DataFrame, seed: int, frequent: np.ndarray, pairs: np.ndarray | None, lengths: range, wanted: np.ndarray | None, least: Callable[[str, int], int]) -> DataFrame:
-    """(lang, words, spot, n): the phrases of each shard, a task's share of the documents, with their counts there.
+def count_phrases(texts: DataFrame, pairs: np.ndarray | None, lengths: range, wanted: np.ndarray | None, least: Callable[[str, int], int]) -> DataFrame:
+    """(lang, words, spot, n): the phrases of each shard, a task's share of the encoded texts, with their counts there.
 
-    Counted are phrases of words in ``frequent`` and, if given, of neighbours in ``pairs``, that are themselves in
-    ``wanted``, if given, and that occur ``least(lang, words of the shard)`` times in the shard. All three are bitmaps,
+    Counted are phrases of frequent words and, if given, of neighbours in ``pairs``, that are themselves in
+    ``wanted``, if given, and that occur ``least(lang, words of the shard)`` times in the shard. Both are bitmaps,
     which may let others through, but miss none.
     """
-    spark = docs.sparkSession.sparkContext
-    shared = spark.broadcast((frequent, pairs, wanted))
+    shared = texts.sparkSession.sparkContext.broadcast((pairs, wanted))
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, pairs, wanted = shared.value
-        known: dict[bytes, int] = {b"\xff": 0}
+        pairs, wanted = shared.value
         found: dict[str, dict[int, Phrases]] = defaultdict(lambda: {length: Phrases(length) for length in lengths})
         sizes: dict[str, int] = defaultdict(int)
-        for lang, tokens in by_language(batches):
-            if len(known) > KNOWN_WORDS:
-                known = {b"\xff": 0}
-            for token in {*tokens}.difference(known):
-                known[token] = xxhash.xxh64_intdigest(token, seed)
-            words = np.fromiter(map(known.__getitem__, tokens), np.uint64, len(tokens)).view(np.int64)
-            sizes[lang] += int((words != 0).sum())
-            good = (words != 0) & is_set(frequent, spots_of(words))
-            at, hashes = np.flatnonzero(good), words
-            for length in range(2, lengths[-1] + 1):
-                at = at[at + length <= len(words)]
-                at = at[good[at + length - 1]]
+        for batch in batches:
+            langs = batch["lang"].to_pandas()
+            for lang, places in langs.groupby(langs).groups.items():
+                # Every text but the last of its lot ends with 0; one more keeps the last ones apart.
+                words = np.concatenate([x for place in places for x in (batch["words"][place].values.to_numpy(), [0])])
+                good = words != 0
+                sizes[lang] += int(good.sum())
+                joined = good[:-1] & good[1:]
                 if pairs is not None:
-                    last = at + length - 2
-                    at = at[is_set(pairs, spots_of(mixed(words[last], words[last + 1])))]
-                hashes = words[at]
-                for step in range(1, length):
-                    hashes = mixed(hashes, words[at + step])
-                if length in lengths:
-                    chosen = at if wanted is None else at[is_set(wanted, spots_of(hashes))]
-                    found[lang][length].add(words[chosen[:, None] + np.arange(length)])
+                    starts = np.flatnonzero(joined)
+                    joined[starts] = is_set(pairs, spots_of(mixed(words[starts], words[starts + 1])))
+                at = np.flatnonzero(joined)
+                hashes = mixed(words[at], words[at + 1])
+                for length in range(2, lengths[-1] + 1):
+                    if length > 2:
+                        # The last word is always 0, so no phrase reaches beyond the end.
+                        longer = joined[at + length - 2]
+                        at = at[longer]
+                        hashes = mixed(hashes[longer], words[at + length - 1])
+                    if length in lengths:
+                        chosen = slice(None) if wanted is None else is_set(wanted, spots_of(hashes))
+                        found[lang][length].add(hashes[chosen], words[at[chosen][:, None] + np.arange(length)])
         for lang, of_lang in found.items():
             for length, phrases in of_lang.items():
-                if not len(phrases.n):
+                hashes, words, n = phrases.counted()
+                if not len(n):
                     continue
-                keep = phrases.n >= least(lang, sizes[lang])
-                words, n = phrases.words[keep], phrases.n[keep]
-                hashes = words[:, 0]
-                for step in range(1, length):
-                    hashes = mixed(hashes, words[:, step])
+                keep = n >= least(lang, sizes[lang])
+                hashes, words, n = hashes[keep], words[keep], n[keep]
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(0, words.size + 1, length), pa.int32()), pa.array(words.ravel()))
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), lists, pa.array(spots_of(hashes)), pa.array(n)], ["lang", "words", "spot", "n"])
 
-    return docs.mapInArrow(mine, "lang string, words array<long>, spot long, n long")
+    return texts.mapInArrow(mine, "lang string, words array<long>, spot long, n long")
 
 
-def frequent_phrases(docs: DataFrame, seed: int, totals: dict[str, int], frequent: np.ndarray, pairs: np.ndarray | None, lengths: range, support: int) -> DataFrame:
+def frequent_phrases(texts: DataFrame, totals: dict[str, int], pairs: np.ndarray | None, lengths: range, support: int) -> DataFrame:
     """(lang, words, spot, n) of all phrases that occur ``support`` times or more.
 
     A phrase with that many occurrences has, in at least one shard, its share of them by the shard's words. So each
     shard is mined down to its share of ``support``, and what any shard finds is counted in all of them.
     """
-    candidates = count_phrases(docs, seed, frequent, pairs, lengths, None, lambda lang, words: -(-support * words // totals[lang]))
+    candidates = count_phrases(texts, pairs, lengths, None, lambda lang, words: -(-support * words // totals[lang]))
     candidates = stored(candidates.select("lang", "words", "spot").distinct(), "phrase-candidates")
-    counted = count_phrases(docs, seed, frequent, pairs, lengths, bitmap_of(candidates), lambda lang, words: 1)
+    counted = count_phrases(texts, pairs, lengths, bitmap_of(candidates), lambda lang, words: 1)
     return stored(counted.groupBy("lang", "words", "spot").agg(F.sum("n").alias("n")).where(F.col("n") >= support), "phrases")
 
 
@@ -192,13 +230,13 @@ def find_collocations(docs: DataFrame, support: int = 100, longest: int = 5, top
     """
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string"))
     words, seed = distinct_hashes(docs)
-    totals = {row["lang"]: row["n"] for row in words.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     often = words.where(F.col("n") >= support)
     spot = F.shiftrightunsigned("hash", 64 - BITMAP_BITS) + 1
-    frequent = bitmap_of(often.select(spot.alias("spot")))
-    found = frequent_phrases(docs, seed, totals, frequent, None, range(2, 3), support)
+    texts = encoded(docs, seed, bitmap_of(often.select(spot.alias("spot"))))
+    totals = {row["lang"]: row["n"] for row in texts.groupBy("lang").agg(F.sum(F.size(F.filter("words", lambda word: word != 0))).alias("n")).collect()}
+    found = frequent_phrases(texts, totals, None, range(2, 3), support)
     if longest > 2:
-        found = found.unionByName(frequent_phrases(docs, seed, totals, frequent, bitmap_of(found), range(3, longest + 1), support))
+        found = found.unionByName(frequent_phrases(texts, totals, bitmap_of(found), range(3, longest + 1), support))
     found = found.select("lang", "words", F.col("n").alias("a"))
 
     # A part of a frequent phrase is frequent, so all counts that the scores need are there.
