@@ -82,3 +82,28 @@ def year_end_projection(payments: DataFrame, files: DataFrame) -> DataFrame:
         "realizado",
         F.when(F.col("realizado") != 0, error).alias("erro_pct"),
     )
+
+
+def unusual_payments(cleaned: DataFrame, limit: float = 3.5) -> DataFrame:
+    """Payments far outside their agency's own usual range, by distance from the median.
+
+    ``cleaned`` are the cleaned rows of every file. A payment is what was paid to an agency code between two
+    files of a year, or up to the first. The score measures its distance from the code's median by the median of such
+    distances, so single outliers don't hide themselves. Where more than half of the payments are equal, every other one
+    is unusual, and has no score.
+    """
+    amounts = (
+        cleaned.where((F.col("ano") == snapshot_year("arquivo")) & F.col("codigo_orgao").isNotNull())
+        .groupBy("ano", "codigo_orgao", "arquivo")
+        .agg(F.max("pago").alias("pago"))
+    )
+    before = F.lag("pago", 1, 0).over(Window.partitionBy("ano", "codigo_orgao").orderBy("arquivo"))
+    paid = amounts.select("codigo_orgao", "ano", "arquivo", (F.col("pago") - before).cast("decimal(19,2)").alias("pago_periodo"))
+    medians = paid.groupBy("codigo_orgao").agg(F.count(F.lit(1)).alias("periodos"), F.median("pago_periodo").cast("double").alias("mediana"))
+    distance = F.col("pago_periodo").cast("double") - F.col("mediana")
+    measured = paid.join(medians, "codigo_orgao").withColumn("distance", distance)
+    spreads = measured.groupBy("codigo_orgao").agg(F.median(F.abs("distance")).alias("desvio"))
+    scored = measured.join(spreads, "codigo_orgao").withColumn("escore", F.when(F.col("desvio") > 0, 0.6745 * F.col("distance") / F.col("desvio")))
+    return scored.where((F.abs("escore") > limit) | (F.col("escore").isNull() & (F.col("distance") != 0))).select(
+        "codigo_orgao", "ano", "arquivo", "pago_periodo", "periodos", "mediana", "desvio", "escore"
+    )

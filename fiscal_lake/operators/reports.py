@@ -8,7 +8,8 @@ first five names.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -215,3 +216,26 @@ def agency_parent_share(fact: DataFrame) -> DataFrame:
         "total_gastos",
         (F.col("total_gastos").cast("double") / F.col("parent_total").cast("double")).alias("participacao"),
     )
+
+
+def spending_concentration(series: DataFrame, stored: Callable[[DataFrame], DataFrame], share: Decimal = Decimal("0.8")) -> DataFrame:
+    """The fewest agencies that together make up ``share`` of each year's total, from rows of :func:`agency_series`.
+
+    The ranking of all years is cut into ranges of rows, which are stored. Each range is summed up, and the sums
+    of those before it in a year are added to the running totals within it. So no task sees more of a
+    year than one range.
+    """
+    ranking = [F.desc("total_gastos"), F.asc("orgao")]
+    ranged = stored(series.repartitionByRange("ano", *ranking).withColumn("range", F.spark_partition_id()))
+    year, earlier = Window.partitionBy("ano"), Window.partitionBy("ano").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy("ano", "range").agg(F.sum("total_gastos").alias("total"), F.count(F.lit(1)).alias("rows")).select(
+        "ano", "range", F.sum("total").over(year).alias("year_total"),
+        F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("total_before"), F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("rows_before"),
+    )
+    within = Window.partitionBy("ano", "range").orderBy(*ranking)
+    so_far = F.sum("total_gastos").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = ranged.withColumns({"place": F.row_number().over(within), "so_far": so_far}).join(sums, ["ano", "range"])
+    total = (F.col("total_before") + F.col("so_far")).cast(SUM_TYPE)
+    placed = running.select("ano", (F.col("rows_before") + F.col("place")).cast("int").alias("posicao"), "orgao", "total_gastos", total.alias("acumulado"), F.col("year_total").cast(SUM_TYPE).alias("year_total"))
+    needed = placed.where((F.col("acumulado") - F.col("total_gastos")) < F.col("year_total") * F.lit(share))
+    return needed.select("ano", "posicao", "orgao", "total_gastos", "acumulado", (F.col("acumulado").cast("double") / F.col("year_total").cast("double") * 100).alias("acumulado_pct"))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from fiscal_lake.session import checkpoint_dir
+
 
 def balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Cluster rows by the output partition columns before a partitioned write.
@@ -39,3 +42,10 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write a frame to a new folder under the shared checkpoint folder and scan it back, so that later steps start there."""
+    path = f"{checkpoint_dir(df.sparkSession)}/step-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,6 +10,8 @@ semi-join on the pointer table, which has one row per key.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -101,18 +103,24 @@ class KeyedVersions:
         return rows.join(live, cond, "left_semi")
 
 
+def new_version() -> str:
+    """A version name that no other build has."""
+    return uuid.uuid4().hex
+
+
 class PublishedTable:
-    """A whole table published as immutable versions behind a one-row pointer.
+    """A whole table published as immutable versions, the newest of which readers see.
 
-    ``publish`` writes the new version into its own folder and only then moves the pointer, so a
-    failure while writing leaves readers on the previous version. Publishing the same version
-    again rewrites the same folder with the same rows.
+    ``publish`` writes the new version into its own folder and only then adds a pointer to it. Pointers
+    are numbered folders, never changed once written; the one with the greatest number that was written
+    to its end counts. So a stop at any point, within a pointer too, leaves readers on the version
+    before. Publishing the same version again rewrites the same folder with the same rows.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.pointer_path = f"{path}/_current"
+        self.pointers_path = f"{path}/_pointers"
 
     def version_path(self, version: str) -> str:
         return f"{self.path}/{VERSION}={version}"
@@ -126,16 +134,37 @@ class PublishedTable:
         return self.version_path(version)
 
     def point(self, version: str) -> None:
-        """Make ``version``, already written at ``version_path(version)``, the one readers see."""
-        self.spark.createDataFrame([(version,)], f"{VERSION} string").write.mode("overwrite").parquet(self.pointer_path)
+        """Make ``version``, already written at ``version_path(version)``, the one readers see.
+
+        Two publications that end at the same time can't take the same number: the second one fails.
+        """
+        number = max((number for number, _ in self._pointers()), default=0) + 1
+        self._write_pointer(version, f"{self.pointers_path}/{number:012d}")
+
+    def _write_pointer(self, version: str, path: str) -> None:
+        self.spark.createDataFrame([(version,)], f"{VERSION} string").coalesce(1).write.mode("error").parquet(path)
+
+    def _pointers(self) -> list[tuple[int, bool]]:
+        """Numbers of all pointers, each with whether it was written to its end."""
+        if not path_exists(self.spark, self.pointers_path):
+            return []
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.pointers_path)
+        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [entry.getPath().getName() for entry in files.listStatus(folder)]
+        return [(int(name), path_exists(self.spark, f"{self.pointers_path}/{name}/_SUCCESS")) for name in names if name.isdigit()]
 
     def current_version(self) -> str | None:
-        pointer = read_if_exists(self.spark, self.pointer_path)
-        row = pointer.first() if pointer is not None else None
-        return row[VERSION] if row else None
+        complete = [number for number, done in self._pointers() if done]
+        if not complete:
+            return None
+        return self.spark.read.schema(f"{VERSION} string").parquet(f"{self.pointers_path}/{max(complete):012d}").first()[VERSION]
 
-    def read(self) -> DataFrame:
+    def current_path(self) -> str:
+        """Folder of the version that readers see."""
         version = self.current_version()
         if version is None:
             raise FileNotFoundError(f"nothing published at {self.path}")
-        return self.spark.read.parquet(self.version_path(version))
+        return self.version_path(version)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.current_path())
