@@ -93,8 +93,11 @@ class AliasSeed:
 
         It holds a scalar subquery over the seed, evaluated once per query, so a plan that
         filters on it fails before producing output; the optimizer can neither prune it nor
-        drop it with the alias join.
+        drop it with the alias join. A plan without rows never asks it; a seed that was validated
+        needs no second check.
         """
+        if self.fingerprint:
+            return F.lit(True)
         repeats = (
             self.frame.groupBy("nome_variante")
             .agg(F.count(F.lit(1)).alias("n"))

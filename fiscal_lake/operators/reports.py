@@ -72,7 +72,14 @@ def top_agencies(fact: DataFrame, year: int | None = None, n: int = DEFAULT_TOP_
     if n < 1:
         raise ValueError("n must be positive")
     ranking = [F.col("total_gastos").desc(), F.col("orgao").asc()]
-    top = agency_totals_in_year(fact, year).orderBy(*ranking).limit(n)
+    if year is None:
+        # The first n of every year are few rows, among which those of the latest year are found.
+        totals = agency_series(fact)
+        first = totals.withColumn("place", F.row_number().over(Window.partitionBy("ano").orderBy(*ranking))).where(F.col("place") <= n)
+        latest = F.max("ano").over(Window.partitionBy())
+        top = first.withColumn("latest", latest).where("ano = latest")
+    else:
+        top = agency_totals_in_year(fact, year).orderBy(*ranking).limit(n)
     return top.select(
         F.row_number().over(Window.orderBy(*ranking)).cast("int").alias("posicao"),
         "orgao",

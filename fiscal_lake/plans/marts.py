@@ -32,8 +32,8 @@ class Gold:
 
 
 def load_alias_seed(spark: SparkSession, tables_dir: str) -> marts.AliasSeed:
-    """The alias seed; any job that resolves aliases with it fails on a repeated variant."""
-    return marts.AliasSeed(read_alias_seed(spark, tables_dir))
+    """The alias seed; fails with ``AliasSeedError`` on a repeated variant, before any job uses it."""
+    return marts.AliasSeed(read_alias_seed(spark, tables_dir)).validate()
 
 
 def gold(spark: SparkSession, tables_dir: str, silver: DataFrame | None = None) -> Gold:
@@ -91,7 +91,7 @@ def alias_seed_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_alias_seed(spark: SparkSession, tables_dir: str) -> PublishedTable:
     """Replace the stored seed table; fails with ``AliasSeedError``, storing nothing, on a repeated variant."""
-    seed = load_alias_seed(spark, tables_dir).validate()
+    seed = load_alias_seed(spark, tables_dir)
     stored = PublishedTable(spark, f"{dataset_dir(spark, tables_dir)}/alias_seed")
     stored.publish(seed.frame, uuid.uuid4().hex)
     return stored

@@ -21,9 +21,9 @@ from fiscal_lake.plans.ingest import stored_records, write_ingest_outputs
 from fiscal_lake.plans.marts import gold
 from fiscal_lake.plans.silver import build_silver, read_silver
 from fiscal_lake.plans.sql_fragments import FACT_COLUMNS_SQL, NOT_CRITICAL_NULL_SQL, PAGES_CTES_SQL, marts_ctes_sql
-from fiscal_lake.session import dataset_dir, new_build_dir
+from fiscal_lake.session import dataset_dir
 from fiscal_lake.sinks.parquet import replace_table
-from fiscal_lake.sinks.versioned import PublishedTable, path_exists
+from fiscal_lake.sinks.versioned import PublishedTable, new_version, path_exists
 from fiscal_lake.sinks.warehouse import Warehouse
 from fiscal_lake.sources.bronze_csv import listed_snapshot_names, read_snapshots, snapshots_as_bronze
 from fiscal_lake.sources.tables import read_alias_seed, read_bronze, read_catalogue, read_pages
@@ -73,12 +73,24 @@ def write_marts(
 
 
 def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver (per-year rule) written and scanned back, then fact and dimension stored and checked."""
+    """Silver (per-year rule) written and scanned back, then fact and dimension stored, checked and published together."""
     seed = marts.AliasSeed(read_alias_seed(spark, tables_dir)).validate()
-    build = new_build_dir(spark, tables_dir, "marts")
+    table, version = published_marts(spark, tables_dir), new_version()
+    build = table.version_path(version)
     build_silver(read_bronze(spark, tables_dir), f"{build}/silver")
-    built = write_marts(spark, tables_dir, read_silver(spark, f"{build}/silver"), f"{build}/gold", seed=seed)
-    return spark.read.parquet(built.fact_path).select(*marts.FACT_COLUMNS)
+    write_marts(spark, tables_dir, read_silver(spark, f"{build}/silver"), f"{build}/gold", seed=seed)
+    table.point(version)
+    return current_fact(spark, tables_dir)
+
+
+def published_marts(spark: SparkSession, tables_dir: str) -> PublishedTable:
+    """The marts by name: each version is a folder with its silver, fact, dimension and checks."""
+    return PublishedTable(spark, f"{dataset_dir(spark, tables_dir)}/marts")
+
+
+def current_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The agency-year fact that :func:`publish_marts` last published; fails if there is none."""
+    return spark.read.parquet(f"{published_marts(spark, tables_dir).current_path()}/gold/agency_year_fact").select(*marts.FACT_COLUMNS)
 
 
 SILVER_TO_MARTS_SQL = f"WITH {marts_ctes_sql()} SELECT {FACT_COLUMNS_SQL} FROM fact"

@@ -24,8 +24,9 @@ from fiscal_lake.plans.sql_fragments import (
     upper_trim_sql,
     year_sql,
 )
-from fiscal_lake.session import new_build_dir
+from fiscal_lake.session import dataset_dir
 from fiscal_lake.sinks.parquet import replace_table
+from fiscal_lake.sinks.versioned import PublishedTable, new_version
 from fiscal_lake.sources.tables import read_bronze
 
 
@@ -242,11 +243,22 @@ def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     return spark.read.schema(SILVER_SCHEMA).parquet(silver_path).select(*SILVER_COLUMNS)
 
 
+def publish_silver(spark: SparkSession, tables_dir: str, name: str, scope: str) -> DataFrame:
+    """Build silver beside what is published as ``name``, make it the current one, and scan it back."""
+    table, version = PublishedTable(spark, f"{dataset_dir(spark, tables_dir)}/{name}"), new_version()
+    build_silver(read_bronze(spark, tables_dir), table.version_path(version), scope)
+    table.point(version)
+    return current_silver(spark, tables_dir, name)
+
+
+def current_silver(spark: SparkSession, tables_dir: str, name: str = "silver") -> DataFrame:
+    """The silver rows that the last completed build published; fails if there is none."""
+    return read_silver(spark, PublishedTable(spark, f"{dataset_dir(spark, tables_dir)}/{name}").current_path())
+
+
 def bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build silver from the newest file of each year, write it, and return it scanned back."""
-    path = new_build_dir(spark, tables_dir, "silver")
-    build_silver(read_bronze(spark, tables_dir), path, snapshots.PER_YEAR)
-    return read_silver(spark, path)
+    return publish_silver(spark, tables_dir, "silver", snapshots.PER_YEAR)
 
 
 SILVER_SQL = f"WITH {SILVER_CTES_SQL} SELECT {SILVER_COLUMNS_SQL} FROM silver"
@@ -254,9 +266,7 @@ SILVER_SQL = f"WITH {SILVER_CTES_SQL} SELECT {SILVER_COLUMNS_SQL} FROM silver"
 
 def bronze_to_silver_global(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build silver from the single greatest file name only, write it, and return it scanned back."""
-    path = new_build_dir(spark, tables_dir, "silver_global")
-    build_silver(read_bronze(spark, tables_dir), path, snapshots.GLOBAL)
-    return read_silver(spark, path)
+    return publish_silver(spark, tables_dir, "silver_global", snapshots.GLOBAL)
 
 
 SILVER_GLOBAL_SQL = f"""
@@ -267,5 +277,5 @@ WHERE arquivo = (SELECT max(arquivo) FROM spend_bronze) AND {NOT_CRITICAL_NULL_S
 
 
 def write_silver_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write silver partitioned by ``ano`` to a new folder and scan it back."""
+    """Replace the published silver, partitioned by ``ano``, and scan it back."""
     return bronze_to_silver(spark, tables_dir)

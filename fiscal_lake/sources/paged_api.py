@@ -23,7 +23,7 @@ from typing import Protocol
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Request shape of the spending service: path, query parameters and the API-key header name.
@@ -212,20 +212,28 @@ def _ship_by_value(transport_factory: Callable[[], Transport]) -> None:
             cloudpickle.register_pickle_by_value(module)
 
 
-CATALOGUE_SCHEMA = "array<struct<codigo:string,descricao:string>>"
+CATALOGUE_ENTRY = "struct<codigo:string,descricao:string>"
+
+
+def catalogue_entries(body: str) -> Column:
+    """The entries of a catalogue page; a page that isn't an array of objects fails the job."""
+    texts = F.from_json(body, "array<string>")
+    broken = texts.isNull() | F.exists(texts, lambda text: text.isNull() | ~text.rlike(r"^\s*\{"))
+    message = F.concat(F.lit("malformed catalogue page: "), F.substring(body, 1, 200))
+    return F.transform(F.when(broken, F.raise_error(message)).otherwise(texts), lambda text: F.from_json(text, CATALOGUE_ENTRY))
 
 
 def fetch_catalogue(spark: SparkSession, transport_factory: Callable[[], Transport], key: DataFrame | None = None) -> DataFrame:
     """The parent-body catalogue: every entry of every page, paged until an empty page.
 
-    One key is paged by one task; any failed or blank page fails the job, since a partial catalogue
+    One key is paged by one task; any failed, blank or malformed page fails the job, since a partial catalogue
     would silently drop parent bodies from the download. The result stays a DataFrame. ``key`` is the
     row that the transport gets, where it needs more than a page number.
     """
     if key is None:
         key = spark.createDataFrame([(0, 0, "")], "run_id bigint, ano int, codigo string")
     pages = fetch_pages(key, transport_factory, max_parallel_keys=1, on_error="fail", blank_ends=False)
-    entries = pages.where(F.col("status") < 400).select(F.inline(F.from_json("body", CATALOGUE_SCHEMA)))
+    entries = pages.where(F.col("status") < 400).select(F.inline(catalogue_entries("body")))
     return entries.select("codigo", "descricao")
 
 

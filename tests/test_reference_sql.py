@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fiscal_lake.plans import bronze_reports, history, ingest, marts, refresh, silver, storage
+from fiscal_lake.plans import analysis, bronze_reports, history, ingest, marts, refresh, silver, storage
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -57,6 +57,11 @@ CASES = {
     "agency_history": (history.agency_history, history.AGENCY_HISTORY_SQL),
     "alias_suggestions": (history.alias_suggestions, history.ALIAS_SUGGESTIONS_SQL),
     "inflated_totals": (history.inflated_totals, history.INFLATED_TOTALS_SQL),
+    "silver_version_history": (analysis.silver_version_history, analysis.SILVER_VERSION_HISTORY_SQL),
+    "refresh_history": (analysis.refresh_history, analysis.REFRESH_HISTORY_SQL),
+    "spending_concentration": (analysis.spending_concentration, analysis.SPENDING_CONCENTRATION_SQL),
+    "similar_agency_names": (analysis.similar_agency_names, analysis.SIMILAR_AGENCY_NAMES_SQL),
+    "unusual_payments": (analysis.unusual_payments, analysis.UNUSUAL_PAYMENTS_SQL),
     "schema_report": (marts.schema_report, marts.SCHEMA_REPORT_SQL),
     "agency_parent_share": (marts.agency_parent_share, marts.AGENCY_PARENT_SHARE_SQL),
     "paid_over_verified": (marts.paid_over_verified, marts.PAID_OVER_VERIFIED_SQL),
