@@ -85,17 +85,35 @@ def find_voters(rows: DataFrame) -> Voters:
     against texts of another one. Of terms that begin alike only the most telling is a voter.
     """
 
+    def count_toxic(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts: Counter = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                texts.update({term for token in {*(text.as_py() or "").lower().split()} for term in terms_of(token)})
+        yield pa.RecordBatch.from_arrays([pa.array(list(texts), pa.string()), pa.array(list(texts.values()), pa.int64())], ["term", "texts"])
+
+    seen = rows.where("label = 1").mapInArrow(count_toxic, "term string, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
+    # As many as a bounded number of training texts can hold.
+    possible = rows.sparkSession.sparkContext.broadcast(frozenset(seen.where(F.col("texts") >= LEAST_TEXTS).toPandas()["term"]))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = defaultdict(lambda: np.zeros((2, 3), np.int64))
+        sums: dict[str, list[int]] = {term: [0] * 6 for term in possible.value}
+        known: dict[str, list[str]] = {}
         for batch in batches:
             for label, text in zip(batch["label"].to_pylist(), batch["text"], strict=True):
-                tokens, hits = (text.as_py() or "").lower().split(), Counter()
+                tokens, hits = (text.as_py() or "").lower().split(), defaultdict(int)
                 for token, n in Counter(tokens).items():
-                    for term in terms_of(token):
+                    terms = known.get(token)
+                    if terms is None:
+                        terms = known[token] = [term for term in terms_of(token) if term in sums]
+                    for term in terms:
                         hits[term] += n
                 for term, n in hits.items():
-                    sums[term][label] += (1, n, len(tokens))
-        table = np.array([value.reshape(-1) for value in sums.values()], np.int64).reshape(-1, 6)
+                    of_term = sums[term]
+                    of_term[3 * label] += 1
+                    of_term[3 * label + 1] += n
+                    of_term[3 * label + 2] += len(tokens)
+        table = np.array(list(sums.values()), np.int64).reshape(-1, 6)
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()), *(pa.array(table[:, i]) for i in range(6))], ["term", *COUNTS])
 
     counted = rows.mapInArrow(count, "term string, " + ", ".join(f"{name} long" for name in COUNTS)).groupBy("term").agg(*(F.sum(name).alias(name) for name in COUNTS))
