@@ -107,3 +107,36 @@ def unusual_payments(cleaned: DataFrame, limit: float = 3.5) -> DataFrame:
     return scored.where((F.abs("escore") > limit) | (F.col("escore").isNull() & (F.col("distance") != 0))).select(
         "codigo_orgao", "ano", "arquivo", "pago_periodo", "periodos", "mediana", "desvio", "escore"
     )
+
+
+def parent_change_drivers(silver: DataFrame) -> DataFrame:
+    """Why each parent body paid more or less than in the year before: agencies that are new, ended, moved, grew or shrank.
+
+    Each year is compared with the greatest earlier one present. A null code is a value of its own.
+    """
+    paid = silver.where((F.col("pago") > 0) & F.col("ano").isNotNull())
+    sums = paid.groupBy("ano", "codigo_orgao", "codigo_orgao_superior").agg(F.sum("pago").alias("total"))
+    in_order = Window.orderBy("ano")  # one row per year
+    years = paid.select("ano").distinct().select("ano", F.lag("ano").over(in_order).alias("before"), F.lead("ano").over(in_order).alias("after"))
+    nothing = F.lit(None).cast("decimal(28,2)")
+    # Each sum counts once as the later one of its own year, and once as the earlier one of the next.
+    sides = F.array(
+        F.struct(F.when(F.col("before").isNotNull(), F.col("ano")).alias("ano"), F.col("total").alias("later"), nothing.alias("earlier")),
+        F.struct(F.col("after").alias("ano"), nothing.alias("later"), F.col("total").alias("earlier")),
+    )
+    both = sums.join(years, "ano").select("codigo_orgao", "codigo_orgao_superior", F.inline(sides)).where(F.col("ano").isNotNull())
+    pairs = both.groupBy("ano", "codigo_orgao", "codigo_orgao_superior").agg(F.max("later").alias("later"), F.max("earlier").alias("earlier"))
+    agency = Window.partitionBy("ano", "codigo_orgao")  # one row per parent of an agency
+    reason = (
+        F.when(F.col("earlier").isNull(), F.when(F.max("earlier").over(agency).isNotNull(), "recebida").otherwise("nova"))
+        .when(F.col("later").isNull(), F.when(F.max("later").over(agency).isNotNull(), "cedida").otherwise("encerrada"))
+        .when(F.col("later") > F.col("earlier"), "aumento")
+        .when(F.col("later") < F.col("earlier"), "queda")
+        .otherwise("igual")
+    )
+    change = F.coalesce("later", F.lit(0)) - F.coalesce("earlier", F.lit(0))
+    return (
+        pairs.select("ano", "codigo_orgao_superior", reason.alias("motivo"), change.alias("change"))
+        .groupBy("ano", "codigo_orgao_superior", "motivo")
+        .agg(F.count(F.lit(1)).alias("agencias"), F.sum("change").cast("decimal(28,2)").alias("variacao"))
+    )

@@ -19,7 +19,7 @@ from fiscal_lake.operators import catalogue, cleaning, pages, snapshots
 from fiscal_lake.plans.sql_fragments import PAGES_CTES_SQL, TYPED_COLUMNS_SQL, file_year_sql, money_sql, year_sql
 from fiscal_lake.session import dataset_dir, new_build_dir
 from fiscal_lake.sinks.bronze_csv import append_snapshots
-from fiscal_lake.sinks.parquet import replace_partitions
+from fiscal_lake.sinks.parquet import replace_partitions, stored
 from fiscal_lake.sources.bronze_csv import read_snapshots, snapshots_as_bronze
 from fiscal_lake.sources.paged_api import (
     CATALOGUE_PATH,
@@ -384,3 +384,38 @@ first_stop AS (
 SELECT run_id, ano, codigo, pagina AS start_page, reason FROM first_stop
 WHERE reason <> 'end' AND codigo IN (SELECT codigo FROM valid_codes)
 """
+
+
+def complete_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each year's newest complete spending, from every parent body's latest download that wasn't cut short.
+
+    The records are saved as one new snapshot per year, named by the latest fetch of that year, below
+    ``complete_downloads/snapshots``. Beside them lies ``keys``, a report of the keys whose newest
+    download wasn't used (``older_run``) or that were never downloaded whole (``never_whole``).
+    """
+    landed = pages_of_valid_codes(read_pages(spark, tables_dir), read_catalogue(spark, tables_dir))
+    chosen = stored(pages.chosen_downloads(landed))
+    out = new_build_dir(spark, tables_dir, "complete_downloads")
+    report = chosen.select(
+        "ano", "codigo", "run_id", "newest_run", (F.col("run_id") < F.col("newest_run")).alias("older_run"), (~F.col("completo")).alias("never_whole")
+    )
+    report.where("older_run OR never_whole").write.parquet(f"{out}/keys")
+    keys = chosen.select(F.col("ano").alias("ano_pedido"), *pages.DOWNLOAD_KEY, "completo")
+    used = landed.join(keys.drop("ano_pedido", "completo"), pages.DOWNLOAD_KEY, "left_semi")
+    records = stored(pages.decode_pages(used).join(keys, pages.DOWNLOAD_KEY).select("ano_pedido", "codigo", "run_id", "completo", *RECORD_KEYS))
+    latest = F.to_utc_timestamp(F.max("fetched_at"), F.current_timezone())
+    stamps = landed.groupBy(F.col("ano").alias("snapshot_year")).agg(F.date_format(latest, SNAPSHOT_STAMP_FORMAT).alias("snapshot_stamp"))
+    append_snapshots(records.join(stamps, F.col("ano_pedido") == F.col("snapshot_year")), f"{out}/snapshots")
+    return records
+
+
+COMPLETE_DOWNLOADS_SQL = f"""WITH {PAGES_CTES_SQL},
+downloads AS (
+  SELECT DISTINCT p.ano AS ano_pedido, p.codigo, p.run_id,
+         COALESCE((SELECT min_by(f.stop_reason, f.pagina) FROM flagged f WHERE f.terminal AND f.run_id = p.run_id AND f.codigo = p.codigo) = 'end', false) AS completo
+  FROM pages p WHERE p.codigo IN (SELECT codigo FROM valid_codes)
+),
+chosen AS (SELECT * FROM downloads QUALIFY row_number() OVER (PARTITION BY ano_pedido, codigo ORDER BY completo DESC, run_id DESC) = 1)
+SELECT c.ano_pedido, c.codigo, c.run_id, c.completo, r.ano, r.orgao, r.codigoOrgao, r.orgaoSuperior, r.codigoOrgaoSuperior, r.empenhado, r.liquidado, r.pago
+FROM chosen c JOIN records r USING (run_id, codigo)
+"""

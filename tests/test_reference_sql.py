@@ -62,6 +62,9 @@ CASES = {
     "spending_concentration": (analysis.spending_concentration, analysis.SPENDING_CONCENTRATION_SQL),
     "similar_agency_names": (analysis.similar_agency_names, analysis.SIMILAR_AGENCY_NAMES_SQL),
     "unusual_payments": (analysis.unusual_payments, analysis.UNUSUAL_PAYMENTS_SQL),
+    "parent_change_drivers": (analysis.parent_change_drivers, analysis.PARENT_CHANGE_DRIVERS_SQL),
+    "snapshot_archive": (analysis.snapshot_archive, analysis.SNAPSHOT_ARCHIVE_SQL),
+    "complete_downloads": (ingest.complete_downloads, ingest.COMPLETE_DOWNLOADS_SQL),
     "schema_report": (marts.schema_report, marts.SCHEMA_REPORT_SQL),
     "agency_parent_share": (marts.agency_parent_share, marts.AGENCY_PARENT_SHARE_SQL),
     "paid_over_verified": (marts.paid_over_verified, marts.PAID_OVER_VERIFIED_SQL),
