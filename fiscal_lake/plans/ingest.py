@@ -6,6 +6,7 @@ so a retried fetch never duplicates records and every stop condition stays visib
 
 from __future__ import annotations
 
+import json
 import logging
 import time
 import uuid
@@ -29,6 +30,7 @@ from fiscal_lake.sources.paged_api import (
     fetch_catalogue,
     fetch_pages,
 )
+from fiscal_lake.sources.spending_service import FORMAT, parent_totals, register_spending_service
 from fiscal_lake.sources.tables import read_bronze, read_catalogue, read_pages
 
 log = logging.getLogger(__name__)
@@ -419,3 +421,16 @@ chosen AS (SELECT * FROM downloads QUALIFY row_number() OVER (PARTITION BY ano_p
 SELECT c.ano_pedido, c.codigo, c.run_id, c.completo, r.ano, r.orgao, r.codigoOrgao, r.orgaoSuperior, r.codigoOrgaoSuperior, r.empenhado, r.liquidado, r.pago
 FROM chosen c JOIN records r USING (run_id, codigo)
 """
+
+
+def service_parent_totals(spark: SparkSession, transport_factory: Callable[[], Transport], years: Sequence[int], codes: DataFrame) -> DataFrame:
+    """Ask the spending service what each parent body of ``codes`` has paid in ``years``, without downloading the rest.
+
+    The answers' totals are kept once, so that no later step asks again; the number of requests goes to the log.
+    """
+    register_spending_service(spark, transport_factory)
+    wanted = [row["codigo"] for row in codes.select("codigo").distinct().collect()]  # one per parent body
+    responses = spark.read.format(FORMAT).options(years=json.dumps(list(years)), codes=json.dumps(wanted)).load()
+    totals = stored(parent_totals(responses))
+    log.info("the spending service was asked %d times", totals.agg(F.coalesce(F.sum("pedidos"), F.lit(0))).first()[0])
+    return totals.drop("pedidos")

@@ -139,6 +139,17 @@ class HttpTransport:
             return PageResponse(None, None, str(getattr(e, "reason", e)))
 
 
+def page_through(transport: Transport, key: dict, page_size: int, start: int = 1) -> Iterator[tuple[int, PageResponse]]:
+    """Page numbers and responses of one key, up to and including its first terminal one."""
+    pagina = start
+    while True:
+        response = transport.fetch(key, pagina, page_size)
+        yield pagina, response
+        if response_is_terminal(response):
+            return
+        pagina += 1
+
+
 def _page_keys(batches: Iterator[pd.DataFrame]) -> Iterator[dict]:
     for batch in batches:
         yield from batch.to_dict("records")
@@ -169,9 +180,8 @@ def fetch_pages(
         out: list[dict] = []
         for key in _page_keys(batches):
             start = key.get("start_page")
-            pagina = 1 if start is None or pd.isna(start) else int(start)
-            while True:
-                response = transport.fetch(key, pagina, page_size)
+            first = 1 if start is None or pd.isna(start) else int(start)
+            for pagina, response in page_through(transport, key, page_size, first):
                 if on_error == "fail" and response_is_error(response, blank_ends):
                     raise FetchError(f"key ({key['run_id']}, {key['codigo']}) failed at page {pagina}")
                 out.append(
@@ -189,24 +199,21 @@ def fetch_pages(
                 if len(out) >= rows_per_batch:
                     yield _frame(out)
                     out = []
-                if response_is_terminal(response):
-                    break
-                pagina += 1
         if out:
             yield _frame(out)
 
-    _ship_by_value(transport_factory)
+    ship_by_value(transport_factory)
     spread = keys.repartition(max_parallel_keys, "run_id", "codigo")
     return spread.mapInPandas(run, PAGE_SCHEMA)
 
 
-def _ship_by_value(transport_factory: Callable[[], Transport]) -> None:
-    """Send this module and the transport's module to the Python workers with the task.
+def ship_by_value(*used: Callable) -> None:
+    """Send this module and those of ``used`` to the Python workers with the task.
 
     Workers then need neither package installed nor the driver's import path; modules of
     installed libraries are still imported on the worker as usual.
     """
-    modules = {sys.modules[__name__], inspect.getmodule(transport_factory)}
+    modules = {sys.modules[__name__], *map(inspect.getmodule, used)}
     for module in modules:
         if module is not None and not module.__name__.startswith(("pyspark", "pandas", "numpy")):
             cloudpickle.register_pickle_by_value(module)
