@@ -58,16 +58,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 13,
     checked = join_documents(read, found, "left").select(
         "doc_id", "text_hash", F.size("words").alias("n_words"), F.coalesce(true_hits, F.array().cast(found.schema["found"].dataType)).alias("hits")
     )
-    ends = F.array_sort(F.transform("hits", lambda hit: F.struct(hit["start"].alias("start"), (hit["start"] + F.size(hit["window"])).alias("end"))))
-    joined = F.expr(
-        """aggregate(ends, cast(array() as array<struct<start: int, end: int>>), (spans, hit) ->
-             if(size(spans) > 0 and element_at(spans, -1).end >= hit.start,
-                concat(slice(spans, 1, size(spans) - 1),
-                       array(struct(element_at(spans, -1).start as start, greatest(element_at(spans, -1).end, hit.end) as end))),
-                concat(spans, array(hit))))"""
-    )
-    spanned = checked.select("*", ends.alias("ends")).select("*", joined.alias("spans"))
-    n_hit = F.aggregate("spans", F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    # Sets of word numbers, so that time grows with the hits and not with their square.
+    covered = F.array_distinct(F.flatten(F.transform("hits", lambda hit: F.sequence(hit["start"], hit["start"] + F.size(hit["window"]) - 1))))
+    after = F.transform("covered", lambda place: place + 1)
+    starts, ends = F.sort_array(F.array_except("covered", after)), F.sort_array(F.array_except(after, F.col("covered")))
+    spanned = checked.select("*", covered.alias("covered")).select("*", F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end"))).alias("spans"))
+    n_hit = F.size("covered")
     items = F.array_sort(F.array_distinct(F.flatten(F.transform("hits", lambda hit: hit["items"]))))
     share = F.lit(least_share).cast("decimal(10,6)")
     return spanned.select("doc_id", "text_hash", "n_words", n_hit.alias("n_hit"), items.alias("items"), "spans").select(

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fiscal_lake.llm.shared import join_documents, stored, text_hash
+from fiscal_lake.llm.shared import join_rows, stored, text_hash
 
 #: Labelled rows that the classifier learns from, at most.
 TRAINING_ROWS = 20_000
@@ -151,7 +151,5 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, fl
 def take_copies(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float]) -> DataFrame:
     """Rows of ``docs``, each as often as :func:`mix_documents` says, with their own columns."""
     mixed = mix_documents(docs, labelled, targets).where("copies <> 1").select("doc_id", "text_hash", "copies")
-    keyed = docs.withColumn("text_hash", text_hash())
-    joined = join_documents(keyed, mixed, "left").select(*docs.columns, F.coalesce("copies", F.lit(1)).alias("times taken"))
-    once = F.explode(F.array_repeat(F.lit(0), F.col("times taken")))
-    return joined.where(F.col("times taken") > 0).select(*docs.columns, once.alias("copy taken")).drop("copy taken")
+    times = join_rows(docs, mixed, "left").select("row", F.coalesce("copies", F.lit(1)).alias("copies"))
+    return times.where("copies > 0").select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -11,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fiscal_lake.session import checkpoint_dir
+
 #: Columns of a documents table.
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -22,11 +23,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A name for a new folder that driver and executors share.
 
-    It lies in the session's ``spark.checkpoint.dir``. Only a session without that setting,
-    such as a local one, gets a temporary folder.
+    It lies in the session's ``spark.checkpoint.dir``, or, without that setting, below its warehouse folder.
     """
-    shared = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="corpus-")
-    return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
@@ -57,9 +56,19 @@ def join_documents(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     return docs.join(found, same, how).drop("found doc_id", "found text_hash")
 
 
+def join_rows(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Join whole rows of ``docs``, each as one column ``row``, with what was found for their doc_id and text_hash.
+
+    No column of ``docs`` can so clash with one of ``found``.
+    """
+    found = found.withColumnsRenamed({"doc_id": "found doc_id", "text_hash": "found text_hash"})
+    same = F.col("row.doc_id").eqNullSafe(F.col("found doc_id")) & (text_hash("row.text") == F.col("found text_hash"))
+    return docs.select(F.struct(*docs.columns).alias("row")).join(found, same, how).drop("found doc_id", "found text_hash")
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose (doc_id, text_hash) is not in ``rejected``."""
-    return join_documents(docs.withColumn("text_hash", text_hash()), rejected, "left_anti").drop("text_hash")
+    return join_rows(docs, rejected, "left_anti").select("row.*")
 
 
 def utf8_texts(column: pa.Array) -> Iterator[bytes]:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fiscal_lake.llm.components import connected_components
-from fiscal_lake.llm.shared import join_documents, stored, text_hash, utf8_texts
+from fiscal_lake.llm.shared import join_rows, stored, text_hash, utf8_texts
 
 SEED = 42
 #: Longest run of one key that is compared place by place; longer ones are searched breadth first.
@@ -169,9 +169,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int =
     rows = groups.groupBy("component_id", "doc_id", "text_hash").agg(F.count("*").alias("n"))
     first = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
     kept = stored(rows.groupBy("component_id").agg(F.min_by(F.struct("doc_id", "text_hash", "n"), first).alias("kept")).select("kept.*"), "kept")
-    keyed = docs.withColumn("text_hash", text_hash())
-    once, repeated = kept.where("n = 1"), kept.where("n > 1")
-    single = join_documents(keyed, once, "left_semi").drop("text_hash")
-    several = join_documents(keyed, repeated, "left_semi")
-    least = several.groupBy("doc_id", "text_hash").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
-    return single.unionByName(least)
+    single = join_rows(docs, kept.where("n = 1"), "left_semi")
+    several = join_rows(docs, kept.where("n > 1"), "left_semi")
+    least = several.groupBy(F.col("row.doc_id"), text_hash("row.text")).agg(F.min("row").alias("row")).select("row")
+    return single.unionByName(least).select("row.*")

@@ -142,7 +142,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         encode = known_words(definition.value, kind).encode if split_words else whole_texts(definition.value)
         files, path = _opened(folder)
         files.create_dir(path, recursive=True)
-        name = f"part-{TaskContext.get().partitionId():05d}.arrow"
+        name = f"part-{TaskContext.get().partitionId():010d}.arrow"  # ten digits hold any number, so names sort like numbers
         # A retried or doubled task writes a file of its own; each has the same content.
         own = f"{path}/.{name}-{uuid.uuid4().hex}"
         writer = None
