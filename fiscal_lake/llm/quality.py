@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fiscal_lake.llm.shared import stored
+
 #: Labelled rows that a model learns from, at most.
 TRAINING_ROWS = 12_000
 #: Words whose shapes a task keeps.
@@ -25,37 +27,43 @@ REDUCED = (
     (re.compile(r"\d+"), "0"),
     (re.compile(r"([^\w\s\x01\x02])\1+"), r"\1\1"),
 )
-#: Characters of a shape that count.
-SHAPE_LENGTH = 12
+#: Marks around a word, which its shape tells; what is left is the word itself.
+AROUND = re.compile(r"^[\W_]+|[\W_]+$")
+#: Begins the words themselves, so that none is taken for a shape.
+WORD = "\x03"
 
 
 def shape_of(word: str) -> str:
     """A word with its letters, capitals, digits and repeated marks each reduced to one sign."""
     for pattern, sign in REDUCED:
         word = pattern.sub(sign, word)
-    return word[:SHAPE_LENGTH]
+    return word
 
 
 class Indicators:
-    """The distinct 1- to 3-grams of word shapes in a text; a repeated word has a shape of its own."""
+    """The distinct 1- to 3-grams of word shapes and 1- and 2-grams of small-letter words in a text.
+
+    A word that repeats the one before it has a shape of its own, and isn't counted as a word again.
+    """
 
     def __init__(self) -> None:
-        self.known: dict[str, str] = {}
+        self.known: dict[str, tuple[str, str]] = {}
 
     def __call__(self, text: str) -> set:
-        known, shapes, last = self.known, [], None
+        known, shapes, words, last = self.known, [], [], None
         for word in text.split():
             if word == last:
                 shapes.append("=")
                 continue
             last = word
-            shape = known.get(word)
-            if shape is None:
-                shape = shape_of(word)
+            both = known.get(word)
+            if both is None:
+                both = shape_of(word), WORD + AROUND.sub("", word).lower()
                 if len(known) < KNOWN_WORDS:
-                    known[word] = shape
-            shapes.append(shape)
-        return {*shapes, *zip(shapes, shapes[1:]), *zip(shapes, shapes[1:], shapes[2:])}
+                    known[word] = both
+            shapes.append(both[0])
+            words.append(both[1])
+        return {*shapes, *zip(shapes, shapes[1:]), *zip(shapes, shapes[1:], shapes[2:]), *words, *zip(words, words[1:])}
 
 
 @dataclass(frozen=True)
@@ -121,7 +129,10 @@ def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def train(docs: DataFrame, labels: DataFrame) -> Model:
-    """Learn from up to ``TRAINING_ROWS`` rows of ``labels`` (doc_id, label), taken evenly by a hash of doc_id."""
+    """Learn from up to ``TRAINING_ROWS`` rows of ``labels`` (doc_id, label), taken evenly by a hash of doc_id.
+
+    Rows that share a doc_id count as one text.
+    """
     usable = labels.where("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
     sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
 
@@ -132,9 +143,16 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["label"], pa.array(found, pa.list_(pa.string()))], ["doc_id", "label", "grams"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(sample, "doc_id").select("doc_id", F.col("label").cast("int").alias("label"), "text")
-    found = rows.mapInArrow(grams, "doc_id long, label int, grams array<string>").toArrow().sort_by("doc_id").to_pylist()
-    back = {gram: tuple(gram.split("\x00")) if "\x00" in gram else gram for row in found for gram in row["grams"]}
-    return fit([({back[gram] for gram in row["grams"]}, row["label"]) for row in found])
+    found = stored(rows.mapInArrow(grams, "doc_id long, label int, grams array<string>"), "quality-grams")
+    # The fit ignores what only one text holds, which is most n-grams, so these stay on the executors.
+    shared = found.select("doc_id", F.explode("grams").alias("gram")).groupBy("gram").agg(F.collect_set("doc_id").alias("holders")).where(F.size("holders") > 1)
+    held = {row["doc_id"]: (set(), row["label"]) for row in found.select("doc_id", "label").distinct().orderBy("doc_id").collect()}
+    for batch in shared.toArrow().sort_by("gram").to_batches(10_000):
+        for text, holders in zip(batch["gram"].to_pylist(), batch["holders"].to_pylist(), strict=True):
+            gram = tuple(text.split("\x00")) if "\x00" in text else text
+            for doc_id in holders:
+                held[doc_id][0].add(gram)
+    return fit(list(held.values()))
 
 
 def score_quality(docs: DataFrame, model: Model) -> DataFrame:

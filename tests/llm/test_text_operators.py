@@ -55,6 +55,16 @@ def test_quality_is_learned_from_text():
     assert quality.fit([]).score(set()) == 0.5
 
 
+def test_quality_tells_texts_that_differ_only_in_their_words(spark):
+    good, bad = "the river runs past the old mill", "buy cheap pills from our great shop"
+    rows = [(i, f"{good if i % 2 else bad} item{i}") for i in range(60)] + [(60, good), (61, bad), (62, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, label int")
+    scores = {r["doc_id"]: r["score"] for r in quality.score_quality(docs, quality.train(docs, labels)).collect()}
+    assert scores[60] > 0.7 > 0.3 > scores[61]
+    assert len(scores) == 63
+
+
 def test_language_and_mixing_on_odd_rows(spark):
     texts = {"en": "the house and the river were there with them", "de": "das haus und der fluss waren nicht sehr weit"}
     rows = [(i, f"{texts[lang]} {i}", lang, "host", 1) for i, lang in enumerate(["en", "de"] * 30)]
