@@ -16,6 +16,8 @@ from fiscal_lake.llm.shared import stored
 
 #: Labelled rows that a model learns from, at most.
 TRAINING_ROWS = 12_000
+#: Training texts that must hold an n-gram for it to count.
+LEAST_HOLDERS = 5
 #: Words whose shapes a task keeps.
 KNOWN_WORDS = 300_000
 
@@ -144,8 +146,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(sample, "doc_id").select("doc_id", F.col("label").cast("int").alias("label"), "text")
     found = stored(rows.mapInArrow(grams, "doc_id long, label int, grams array<string>"), "quality-grams")
-    # The fit ignores what only one text holds, which is most n-grams, so these stay on the executors.
-    shared = found.select("doc_id", F.explode("grams").alias("gram")).groupBy("gram").agg(F.collect_set("doc_id").alias("holders")).where(F.size("holders") > 1)
+    # Most n-grams are in a few texts only and tell little, so these stay on the executors.
+    shared = found.select("doc_id", F.explode("grams").alias("gram")).groupBy("gram").agg(F.collect_set("doc_id").alias("holders")).where(F.size("holders") >= LEAST_HOLDERS)
     held = {row["doc_id"]: (set(), row["label"]) for row in found.select("doc_id", "label").distinct().orderBy("doc_id").collect()}
     for batch in shared.toArrow().sort_by("gram").to_batches(10_000):
         for text, holders in zip(batch["gram"].to_pylist(), batch["holders"].to_pylist(), strict=True):
