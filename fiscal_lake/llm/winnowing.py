@@ -48,7 +48,8 @@ def with_fingerprints(frame: DataFrame, text: str, into: str, gram: int = 5, win
 
 def hashes_of(fingerprints: Column) -> Column:
     """The distinct 32-bit hashes of packed fingerprints, sorted."""
-    return F.sort_array(F.array_distinct(F.transform(fingerprints, lambda value: F.shiftright(value, PLACE_BITS))))
+    # Arrays that can't hold null are sorted much faster.
+    return F.sort_array(F.array_distinct(F.transform(fingerprints, lambda value: F.coalesce(F.shiftright(value, PLACE_BITS), F.lit(0).cast("long")))))
 
 
 def places_of(fingerprints: Column) -> Column:
