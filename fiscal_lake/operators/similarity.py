@@ -36,6 +36,7 @@ def similar_pairs(left: DataFrame, right: DataFrame, percent: int, on: Sequence[
 
     Two such rows must share one of their rarest parts: with n parts, of which m must be shared, one of
     the n - m + 1 rarest. So only these are joined, and common parts never bring rows together.
+    The sides are never broadcast: parts take far more memory than the files that they are read from.
     """
     texts = left.select("parts").unionByName(right.select("parts"))
     frequency = texts.select(F.explode("parts").alias("part")).groupBy("part").agg(F.count(F.lit(1)).alias("texts"))
@@ -46,11 +47,11 @@ def similar_pairs(left: DataFrame, right: DataFrame, percent: int, on: Sequence[
         shared = F.expr(f"({percent} * {name}_size + 99) div 100")
         return parts.join(frequency, "part").withColumn("place", place).where(F.col("place") <= F.col(f"{name}_size") - shared + 1).drop("place", "texts")
 
-    met = rarest(left, "left").join(rarest(right, "right"), ["part", *on])
+    met = rarest(left, "left").join(rarest(right, "right").hint("merge"), ["part", *on])
     near = met.where(f"100 * left_size >= {percent} * right_size and 100 * right_size >= {percent} * left_size")
     near = (near if only is None else near.where(only)).select("left_id", "right_id", *on).distinct()
     for side, name in ((left, "left"), (right, "right")):
-        near = near.join(side.select(F.col("id").alias(f"{name}_id"), *on, F.col("parts").alias(f"{name}_parts")), [f"{name}_id", *on])
+        near = near.join(side.select(F.col("id").alias(f"{name}_id"), *on, F.col("parts").alias(f"{name}_parts")).hint("merge"), [f"{name}_id", *on])
     shared, either = F.size(F.array_intersect("left_parts", "right_parts")), F.size(F.array_union("left_parts", "right_parts"))
     return near.where(100 * shared >= percent * either).select("left_id", "right_id", (shared / either).alias("semelhanca")).distinct()
 

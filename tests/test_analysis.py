@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fiscal_lake.operators import agencies, marts, payments, reports, sketches, versions
-from fiscal_lake.operators.similarity import match_one_to_one
+from fiscal_lake.operators.similarity import match_one_to_one, similar_pairs
 from fiscal_lake.sinks.parquet import stored
 
 SILVER = "ano int, orgao string, codigo_orgao string, orgao_superior string, codigo_orgao_superior string, empenhado decimal(18,2), liquidado decimal(18,2), pago decimal(18,2)"
@@ -129,3 +129,11 @@ def test_sketches_answer_for_sets_of_years(spark):
     }
     assert tuple(sketches.shared_by_sets(kept, [2020, 2022], [2021, 2022]).first()) == (3100, 2600, 1600)
     assert tuple(sketches.shared_by_sets(kept, [1999], [2021]).first()) == (0, 2500, 0)
+
+
+def test_similar_pairs_are_not_broadcast(spark):
+    texts = spark.createDataFrame([(1, ["a", "b"]), (2, ["a", "b"]), (3, ["c"])], "id long, parts array<string>")
+    pairs = similar_pairs(texts, texts, 80, only=F.col("left_id") < F.col("right_id"))
+    assert [tuple(r) for r in pairs.collect()] == [(1, 2, 1.0)]
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("strategy=merge") == 3
