@@ -99,25 +99,29 @@ def alias_suggestions(typed: DataFrame, seed: AliasSeed) -> DataFrame:
     )
 
 
-def similar_agency_names(typed: DataFrame, percent: int = 80) -> DataFrame:
-    """Pairs of agency names that are spelled almost alike, but that no agency code has both of."""
+def similar_agency_names(typed: DataFrame, percent: int = 80, stored: Callable[[DataFrame], DataFrame] = lambda frame: frame) -> DataFrame:
+    """Pairs of agency names that are spelled almost alike, but that no agency code has both of.
+
+    ``stored`` keeps the names and the similar pairs, which several steps use.
+    """
     rows = typed.groupBy("orgao", "codigo_orgao", "codigo_orgao_superior").agg(F.count(F.lit(1)).alias("linhas"))
-    rows = rows.withColumn("nome", composed(canonical_name("orgao"))).where("nome <> ''")
+    rows = stored(rows.withColumn("nome", composed(canonical_name("orgao"))).where("nome <> ''"))
     names = rows.groupBy("nome").agg(F.sum("linhas").alias("linhas"))
-    texts = names.select(F.col("nome").alias("id"), without_accents("nome").alias("plain")).select("id", name_parts("plain").alias("parts"))
-    pairs = similar_pairs(texts, texts, percent, only=F.col("left_id") < F.col("right_id")).withColumnsRenamed({"left_id": "nome_a", "right_id": "nome_b"})
+    texts = stored(names.select(F.col("nome").alias("id"), without_accents("nome").alias("plain")).select("id", name_parts("plain").alias("parts")))
+    pairs = similar_pairs(texts, texts, percent, only=F.col("left_id") < F.col("right_id"))
+    pairs = stored(pairs.withColumnsRenamed({"left_id": "nome_a", "right_id": "nome_b"}))
 
     def in_common(code: str) -> DataFrame:
         """The pairs whose names both occur with some value of ``code``."""
         known = rows.where(F.col(code).isNotNull()).select("nome", code).distinct()
-        of_a, of_b = (known.withColumnRenamed("nome", name) for name in ("nome_a", "nome_b"))
+        of_a, of_b = (known.withColumnRenamed("nome", name).hint("merge") for name in ("nome_a", "nome_b"))
         return pairs.select("nome_a", "nome_b").join(of_a, "nome_a").join(of_b, ["nome_b", code]).select("nome_a", "nome_b").distinct()
 
     both = ["nome_a", "nome_b"]
     same_parent = in_common("codigo_orgao_superior").withColumn("mesmo_superior", F.lit(True))
     found = pairs.join(in_common("codigo_orgao"), both, "left_anti").join(same_parent, both, "left")
     for name in both:
-        found = found.join(names.select(F.col("nome").alias(name), F.col("linhas").alias(f"linhas_{name[-1]}")), name)
+        found = found.join(names.select(F.col("nome").alias(name), F.col("linhas").alias(f"linhas_{name[-1]}")).hint("merge"), name)
     return found.select(*both, "semelhanca", "linhas_a", "linhas_b", F.coalesce("mesmo_superior", F.lit(False)).alias("mesmo_superior"))
 
 

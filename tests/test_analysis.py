@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fiscal_lake.operators import agencies, marts, payments, reports, sketches, versions
-from fiscal_lake.operators.similarity import match_one_to_one, similar_pairs
+from fiscal_lake.operators.similarity import match_one_to_one, may_be_similar, part_bits, similar_pairs
 from fiscal_lake.sinks.parquet import stored
 
 SILVER = "ano int, orgao string, codigo_orgao string, orgao_superior string, codigo_orgao_superior string, empenhado decimal(18,2), liquidado decimal(18,2), pago decimal(18,2)"
@@ -131,6 +131,15 @@ def test_sketches_answer_for_sets_of_years(spark):
     assert tuple(sketches.shared_by_sets(kept, [1999], [2021]).first()) == (0, 2500, 0)
 
 
+def test_pairs_that_share_few_parts_are_dropped_where_they_meet(spark):
+    # Made-up parts: all texts share one, and two of them nearly all.
+    rows = [(i, ["all", *(f"p{i}x{k}" for k in range(20))]) for i in range(30)] + [(30, ["all", *(f"p0x{k}" for k in range(19))])]
+    texts = spark.createDataFrame(rows, "id long, parts array<string>")
+    sides = [texts.select(F.size("parts").alias(f"{side}_size"), part_bits(F.col("parts")).alias(f"{side}_bits"), F.col("id").alias(f"{side}_id")) for side in ("left", "right")]
+    left = sides[0].crossJoin(sides[1]).where("left_id < right_id").where(may_be_similar(80))
+    assert [(r.left_id, r.right_id) for r in left.collect()] == [(0, 30)]
+
+
 def test_similar_pairs_are_not_broadcast(spark):
     texts = spark.createDataFrame([(1, ["a", "b"]), (2, ["a", "b"]), (3, ["c"])], "id long, parts array<string>")
     pairs = similar_pairs(texts, texts, 80, only=F.col("left_id") < F.col("right_id"))
