@@ -63,6 +63,12 @@ def test_column_rules_equal_a_search_of_all_sets(spark, share):
     assert all(r["violacoes_pct"] == r["violacoes"] / len(rows) * 100 for r in found)
 
 
+def test_rules_broken_by_a_few_groups_are_not_counted_in_full(spark):
+    counted = spark.range(4000).selectExpr("id % 400 as a", "id as b", "id % 400 + 1 as c", "1L as n")
+    tried = [(("a",), "b"), (("a",), "c"), (("b",), "a")]
+    assert rules.without_broken(counted, tried, Decimal(40)) == tried[1:]
+
+
 def test_column_rules_of_an_empty_table(spark):
     assert rules.column_rules(spark.createDataFrame([], "a int, b int"), ["a", "b"], ["a", "b"], Decimal("0.05"), stored).count() == 0
 
