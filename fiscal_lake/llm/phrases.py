@@ -8,6 +8,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,8 +17,10 @@ from fiscal_lake.llm.shared import flat_bytes, stored
 
 #: Bits of a bitmap that tells tasks which words or phrases can matter; one megabyte has 2**23.
 BITMAP_BITS = 26
-#: Words whose hashes a task keeps at hand.
-KNOWN_WORDS = 1_000_000
+#: Words that a task keeps at hand, with their hashes or counts.
+KNOWN_WORDS = 200_000
+#: Bytes of counted phrases at which a task ends a shard and begins the next.
+SHARD_BYTES = 1 << 25
 
 #: Capitals become small letters, a tab a space, and marks that end a phrase a byte that UTF-8 never has.
 _TABLE = bytearray(range(256))
@@ -38,28 +41,32 @@ def tokens_of(texts: pa.Array) -> list[bytes]:
     return whole.replace(PHRASE_END, b" \xff ").split()
 
 
-def some_texts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[tuple[str, pa.Array]]:
+def some_texts(batches: Iterator[pa.RecordBatch], column: str = "text", rows: int = 500) -> Iterator[tuple[str, pa.Array]]:
     """Texts of one language after another, up to ``rows`` at once."""
     for batch in batches:
         for start in range(0, len(batch), rows):
             some = batch.slice(start, rows)
-            langs = some["lang"].to_pandas()
-            for lang, places in langs.groupby(langs).groups.items():
-                yield lang, some["text"].take(pa.array(places))
+            for lang in some["lang"].unique().to_pylist():
+                yield lang, some[column].filter(pc.equal(some["lang"], lang))
 
 
 def count_words(docs: DataFrame, seed: int) -> DataFrame:
     """(lang, word, hash, n) of every word."""
 
+    def rows(lang: str, counts: Counter) -> pa.RecordBatch:
+        del counts[PHRASE_END], counts[TEXT_END]
+        hashes = np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in counts), np.uint64, len(counts)).view(np.int64)
+        words = pa.array(list(counts), pa.binary()).cast(pa.string())
+        return pa.RecordBatch.from_arrays([pa.array([lang] * len(words), pa.string()), words, pa.array(hashes), pa.array(counts.values(), pa.int64())], ["lang", "word", "hash", "n"])
+
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, Counter] = defaultdict(Counter)
         for lang, texts in some_texts(batches):
             counts[lang].update(tokens_of(texts))
-        for lang, of_lang in counts.items():
-            del of_lang[PHRASE_END], of_lang[TEXT_END]
-            hashes = np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in of_lang), np.uint64, len(of_lang)).view(np.int64)
-            words = pa.array(list(of_lang), pa.binary()).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(words), pa.string()), words, pa.array(hashes), pa.array(of_lang.values(), pa.int64())], ["lang", "word", "hash", "n"])
+            if sum(map(len, counts.values())) > KNOWN_WORDS:
+                yield from (rows(*of_lang) for of_lang in counts.items())
+                counts.clear()
+        yield from (rows(*of_lang) for of_lang in counts.items())
 
     counted = docs.mapInArrow(add, "lang string, word string, hash long, n long")
     return stored(counted.groupBy("lang", "word", "hash").agg(F.sum("n").alias("n")), "words")
@@ -101,7 +108,8 @@ class Phrases:
     """Counts of the phrases of some length in one shard and language."""
 
     def __init__(self, length: int) -> None:
-        self.blocks, self.rows, self.compact = [(np.zeros(0, np.int64), np.zeros((0, length), np.int64), np.zeros(0, np.int64))], 0, 1 << 20
+        self.blocks, self.rows, self.compact = [(np.zeros(0, np.int64), np.zeros((0, length), np.int64), np.zeros(0, np.int64))], 0, 1 << 18
+        self.row_bytes = 8 * (length + 2)
 
     def add(self, hashes: np.ndarray, words: np.ndarray) -> None:
         """Count phrases given by their words, and by a hash that equal phrases share."""
@@ -109,11 +117,12 @@ class Phrases:
         self.rows += len(hashes)
         if self.rows > self.compact:
             self.counted()
-            self.compact = max(1 << 20, 2 * self.rows)
+            self.compact = max(1 << 18, 2 * self.rows)
 
     def counted(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(hashes, words, counts), each phrase once."""
         hashes, words, n = (np.concatenate(columns) for columns in zip(*self.blocks, strict=True))
+        self.blocks = []
         if len(hashes):
             order = np.argsort(hashes)
             hashes, words = hashes[order], words[order]
@@ -133,12 +142,14 @@ class FrequentWords(dict):
     def __missing__(self, word: bytes) -> int:
         found = xxhash.xxh64_intdigest(word, self.seed)
         spot = found >> (64 - BITMAP_BITS)
-        self[word] = found = found if self.frequent[spot >> 3] >> (spot & 7) & 1 else 0
+        if not self.frequent[spot >> 3] >> (spot & 7) & 1:
+            return 0  # Most words are rare, and hardly any of those comes again.
+        self[word] = found
         return found
 
 
 def encoded(docs: DataFrame, seed: int, frequent: np.ndarray) -> DataFrame:
-    """(lang, words): each text as the hashes of its frequent words, with 0 for whatever no phrase can hold."""
+    """(lang, words): each text as the hashes of its frequent words, with 0 for whatever no phrase can hold and at the end."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,18 +157,18 @@ def encoded(docs: DataFrame, seed: int, frequent: np.ndarray) -> DataFrame:
         for lang, texts in some_texts(batches):
             if len(known) > KNOWN_WORDS:
                 known = FrequentWords(shared.value, seed)
-            tokens = tokens_of(texts)
+            tokens = [*tokens_of(texts), TEXT_END]
             words = np.fromiter(map(known.__getitem__, tokens), np.uint64, len(tokens)).view(np.int64)
             ends = np.flatnonzero(words == 1)
             words[ends] = 0
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends + 1, [len(words)]]), pa.int32()), pa.array(words))
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends + 1]), pa.int32()), pa.array(words))
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(lists), pa.string()), lists], ["lang", "words"])
 
     return stored(docs.mapInArrow(encode, "lang string, words array<long>"), "encoded")
 
 
 def count_phrases(texts: DataFrame, pairs: np.ndarray | None, lengths: range, wanted: np.ndarray | None, least: Callable[[str, int], int]) -> DataFrame:
-    """(lang, words, spot, n): the phrases of each shard, a task's share of the encoded texts, with their counts there.
+    """(lang, words, spot, n): the phrases of each shard, some of a task's encoded texts, with their counts there.
 
     Counted are phrases of frequent words and, if given, of neighbours in ``pairs``, that are themselves in
     ``wanted``, if given, and that occur ``least(lang, words of the shard)`` times in the shard. Both are bitmaps,
@@ -165,41 +176,45 @@ def count_phrases(texts: DataFrame, pairs: np.ndarray | None, lengths: range, wa
     """
     shared = texts.sparkSession.sparkContext.broadcast((pairs, wanted))
 
+    def rows(lang: str, phrases: Phrases, length: int, size: int) -> pa.RecordBatch:
+        hashes, words, n = phrases.counted()
+        keep = n >= least(lang, size)
+        hashes, words, n = hashes[keep], words[keep], n[keep]
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(0, words.size + 1, length), pa.int32()), pa.array(words.ravel()))
+        return pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), lists, pa.array(spots_of(hashes)), pa.array(n)], ["lang", "words", "spot", "n"])
+
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, wanted = shared.value
-        found: dict[str, dict[int, Phrases]] = defaultdict(lambda: {length: Phrases(length) for length in lengths})
+        found: dict[tuple[str, int], Phrases] = {}
         sizes: dict[str, int] = defaultdict(int)
-        for batch in batches:
-            langs = batch["lang"].to_pandas()
-            for lang, places in langs.groupby(langs).groups.items():
-                # Every text but the last of its lot ends with 0; one more keeps the last ones apart.
-                words = np.concatenate([x for place in places for x in (batch["words"][place].values.to_numpy(), [0])])
-                good = words != 0
-                sizes[lang] += int(good.sum())
-                joined = good[:-1] & good[1:]
-                if pairs is not None:
-                    starts = np.flatnonzero(joined)
-                    joined[starts] = is_set(pairs, spots_of(mixed(words[starts], words[starts + 1])))
-                at = np.flatnonzero(joined)
-                hashes = mixed(words[at], words[at + 1])
-                for length in range(2, lengths[-1] + 1):
-                    if length > 2:
-                        # The last word is always 0, so no phrase reaches beyond the end.
-                        longer = joined[at + length - 2]
-                        at = at[longer]
-                        hashes = mixed(hashes[longer], words[at + length - 1])
-                    if length in lengths:
-                        chosen = slice(None) if wanted is None else is_set(wanted, spots_of(hashes))
-                        found[lang][length].add(hashes[chosen], words[at[chosen][:, None] + np.arange(length)])
-        for lang, of_lang in found.items():
-            for length, phrases in of_lang.items():
-                hashes, words, n = phrases.counted()
-                if not len(n):
-                    continue
-                keep = n >= least(lang, sizes[lang])
-                hashes, words, n = hashes[keep], words[keep], n[keep]
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, words.size + 1, length), pa.int32()), pa.array(words.ravel()))
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), lists, pa.array(spots_of(hashes)), pa.array(n)], ["lang", "words", "spot", "n"])
+        for lang, texts in some_texts(batches, "words"):
+            words = texts.flatten().to_numpy()
+            good = words != 0
+            sizes[lang] += int(good.sum())
+            joined = good[:-1] & good[1:]
+            if pairs is not None:
+                starts = np.flatnonzero(joined)
+                joined[starts] = is_set(pairs, spots_of(mixed(words[starts], words[starts + 1])))
+            at = np.flatnonzero(joined)
+            hashes = mixed(words[at], words[at + 1])
+            for length in range(2, lengths[-1] + 1):
+                if length > 2:
+                    # The last word is always 0, so no phrase reaches beyond the end.
+                    longer = joined[at + length - 2]
+                    at = at[longer]
+                    hashes = mixed(hashes[longer], words[at + length - 1])
+                if length in lengths and len(at):
+                    chosen = slice(None) if wanted is None else is_set(wanted, spots_of(hashes))
+                    phrases = found.setdefault((lang, length), Phrases(length))
+                    phrases.add(hashes[chosen], words[at[chosen][:, None] + np.arange(length)])
+            if sum(phrases.rows * phrases.row_bytes for phrases in found.values()) > SHARD_BYTES:
+                for phrases in found.values():
+                    phrases.counted()
+                if sum(phrases.rows * phrases.row_bytes for phrases in found.values()) > SHARD_BYTES // 2:
+                    yield from (rows(lang, phrases, length, sizes[lang]) for (lang, length), phrases in found.items())
+                    found.clear()
+                    sizes.clear()
+        yield from (rows(lang, phrases, length, sizes[lang]) for (lang, length), phrases in found.items())
 
     return texts.mapInArrow(mine, "lang string, words array<long>, spot long, n long")
 

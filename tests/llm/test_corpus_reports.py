@@ -10,7 +10,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from fiscal_lake.llm import toxicity
+from fiscal_lake.llm import phrases, toxicity
 from fiscal_lake.llm.filter_audit import audit_filters
 from fiscal_lake.llm.phrases import find_collocations
 
@@ -94,6 +94,16 @@ def test_phrases_equal_brute_force(spark, top):
     assert sorted(map(tuple, found.collect())) == collocated(rows, 12, top)
 
 
+def test_phrases_are_the_same_however_little_a_task_keeps(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "KNOWN_WORDS", 20)
+    monkeypatch.setattr(phrases, "SHARD_BYTES", 2000)
+    dice = random.Random(5)
+    words = [f"w{i}" for i in range(30)]
+    rows = [(i, " ".join(dice.choices(words, range(30), k=60)), dice.choice(["en", "es"]), None) for i in range(1200)]
+    found = find_collocations(documents(spark, rows).coalesce(2), support=40)
+    assert sorted(map(tuple, found.collect())) == collocated(rows, 40, 2000)
+
+
 def test_reports_of_empty_tables(spark):
     none = documents(spark, [(1, "a", "en", "s")]).where("false")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
