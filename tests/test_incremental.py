@@ -252,3 +252,15 @@ def test_a_terminal_page_that_lands_late_cuts_off_earlier_records(spark, tmp_pat
     assert pages_stream.read_stream_records(spark, paths).count() == 1
     run(landed(1, "[]"), 1)
     assert pages_stream.read_stream_records(spark, paths).count() == 0
+
+
+def test_page_log_has_one_file_for_each_run_and_batch(spark, tmp_path):
+    # Empty pages of three runs, made up for this test, that many tasks hold.
+    t = dt.datetime(2024, 5, 1)
+    pages = [(run, t, 2024, f"K{key}", 1, 200, "[]", None) for run in range(3) for key in range(40)]
+    spark.createDataFrame(pages, PAGE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "landing"))
+    codes = spark.createDataFrame([(f"K{key}",) for key in range(40)], "codigo string")
+    paths = pages_stream.PagesStreamPaths(root=str(tmp_path / "out"), checkpoint=str(tmp_path / "checkpoint"))
+    pages_stream.run_pages_stream(spark, str(tmp_path / "landing"), paths, codes)
+    assert spark.read.parquet(paths.log).count() == 120
+    assert len(glob.glob(f"{paths.log}/run_id=*/batch=*/*.parquet")) == 3
