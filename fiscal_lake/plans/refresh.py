@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fiscal_lake.operators import marts, quality, snapshots
-from fiscal_lake.operators.cleaning import BRONZE_COLUMNS
+from fiscal_lake.operators.cleaning import BRONZE_COLUMNS, critical_null, type_bronze
 from fiscal_lake.plans.ingest import stored_records, write_ingest_outputs
 from fiscal_lake.plans.marts import gold
 from fiscal_lake.plans.silver import build_silver, read_silver
@@ -185,20 +185,20 @@ def run_refresh(spark: SparkSession, tables_dir: str) -> Refresh:
 def refresh_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the full refresh; returns how many rows each stage handled, in order, and logs them."""
     done = run_refresh(spark, tables_dir)
-    audit = snapshots.row_audit(done.bronze).agg(
-        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("rows_read", "dropped_nulls", "dropped_duplicates", "rows_written"))
-    ).first()
-    staged = marts.paid_rows(done.silver)
+    # Silver and the fact are read back, so no row is deduplicated or resolved a second time.
+    read, dropped = type_bronze(done.bronze).agg(F.count(F.lit(1)), F.count_if(critical_null())).first()
+    cleaned = done.silver.count()
+    fact = spark.read.parquet(done.marts.fact_path).agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("qtd_pagamentos"), F.lit(0)).alias("resolved")).first()
     counts = {
         "downloaded": done.records.count(),
-        "read": audit["rows_read"],
-        "dropped_nulls": audit["dropped_nulls"],
-        "dropped_duplicates": audit["dropped_duplicates"],
-        "cleaned": audit["rows_written"],
+        "read": read,
+        "dropped_nulls": dropped,
+        "dropped_duplicates": read - dropped - cleaned,
+        "cleaned": cleaned,
         "loaded": done.loaded,
-        "staged": staged.count(),
-        "resolved": marts.resolve_aliases(staged, marts.AliasSeed(read_alias_seed(spark, tables_dir))).count(),
-        "fact": spark.read.parquet(done.marts.fact_path).count(),
+        "staged": marts.paid_rows(done.silver).count(),
+        "resolved": fact["resolved"],
+        "fact": fact["rows"],
         "dimension": spark.read.parquet(done.marts.dimension_path).count(),
     }
     log.info("refresh row counts: %s", counts)

@@ -62,3 +62,19 @@ def test_refresh_with_no_decodable_pages(spark, tmp_path):
     spark.read.parquet(f"{tables}/spend_pages_empty.parquet").write.mode("overwrite").parquet(f"{tables}/spend_pages.parquet")
     fact = refresh.full_refresh(spark, tables)
     assert sum(rows(fact).values()) > 0
+
+
+def test_row_counts_come_from_what_the_refresh_wrote(spark, tmp_path, monkeypatch):
+    tables = str(tmp_path / "tables")
+    copy_tables(spark, os.path.join(data_root(), "sf0.001"), tables)
+
+    def again(*_):
+        raise AssertionError("rows are deduplicated or resolved a second time")
+
+    done = refresh.run_refresh(spark, tables)
+    monkeypatch.setattr(refresh, "run_refresh", lambda *_: done)
+    monkeypatch.setattr(refresh.snapshots, "row_audit", again)
+    monkeypatch.setattr(refresh.marts, "resolve_aliases", again)
+    counts = {r.etapa: r.linhas for r in refresh.refresh_row_counts(spark, tables).collect()}
+    assert counts["read"] == counts["dropped_nulls"] + counts["dropped_duplicates"] + counts["cleaned"]
+    assert counts["loaded"] == counts["cleaned"] > 0 and counts["resolved"] == counts["staged"] > 0
