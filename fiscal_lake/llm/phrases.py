@@ -21,6 +21,8 @@ BITMAP_BITS = 26
 KNOWN_WORDS = 200_000
 #: Bytes of counted phrases at which a task ends a shard and begins the next.
 SHARD_BYTES = 1 << 25
+#: Phrases that a task hands over at once.
+BATCH_ROWS = 1 << 15
 
 #: Capitals become small letters, a tab a space, and marks that end a phrase a byte that UTF-8 never has.
 _TABLE = bytearray(range(256))
@@ -108,28 +110,36 @@ class Phrases:
     """Counts of the phrases of some length in one shard and language."""
 
     def __init__(self, length: int) -> None:
-        self.blocks, self.rows, self.compact = [(np.zeros(0, np.int64), np.zeros((0, length), np.int64), np.zeros(0, np.int64))], 0, 1 << 18
-        self.row_bytes = 8 * (length + 2)
-
-    def add(self, hashes: np.ndarray, words: np.ndarray) -> None:
-        """Count phrases given by their words, and by a hash that equal phrases share."""
-        self.blocks.append((hashes, words, np.ones(len(hashes), np.int64)))
+        # Columns are a hash, each word and a count. They are joined and sorted one at a time, so hardly more than one is there twice.
+        self.columns: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in range(length + 2)]
+        self.rows, self.compact, self.row_bytes = 0, 1 << 18, 8 * (length + 2)
+
+    def add(self, hashes: np.ndarray, words: list[np.ndarray]) -> None:
+        """Count phrases given by their first, second and further words, and by a hash that equal phrases share."""
+        for column, values in zip(self.columns, [hashes, *words, np.ones(len(hashes), np.int64)], strict=True):
+            column.append(values)
         self.rows += len(hashes)
         if self.rows > self.compact:
             self.counted()
             self.compact = max(1 << 18, 2 * self.rows)
 
-    def counted(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(hashes, words, counts), each phrase once."""
-        hashes, words, n = (np.concatenate(columns) for columns in zip(*self.blocks, strict=True))
-        self.blocks = []
-        if len(hashes):
-            order = np.argsort(hashes)
-            hashes, words = hashes[order], words[order]
-            first = np.flatnonzero(np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (words[1:] != words[:-1]).any(1)]))
-            hashes, words, n = hashes[first], words[first], np.add.reduceat(n[order], first)
-        self.blocks, self.rows = [(hashes, words, n)], len(hashes)
-        return hashes, words, n
+    def counted(self) -> list[np.ndarray]:
+        """The columns with each phrase once."""
+        order = np.argsort(np.concatenate(self.columns[0]))
+        new = np.zeros(len(order), bool)
+        new[:1] = True
+        for column in self.columns:
+            column[:] = [np.concatenate(column)]
+            column[:] = [column[0][order]]
+            if column is not self.columns[-1]:
+                new[1:] |= column[0][1:] != column[0][:-1]
+        first = np.flatnonzero(new)
+        for column in self.columns[:-1]:
+            column[:] = [column[0][first]]
+        if len(first):
+            self.columns[-1][:] = [np.add.reduceat(self.columns[-1][0], first)]
+        self.rows = len(first)
+        return [column[0] for column in self.columns]
 
 
 class FrequentWords(dict):
@@ -149,7 +159,7 @@ class FrequentWords(dict):
 
 
 def encoded(docs: DataFrame, seed: int, frequent: np.ndarray) -> DataFrame:
-    """(lang, words): each text as the hashes of its frequent words, with 0 for whatever no phrase can hold and at the end."""
+    """(lang, words): each text as the hashes of frequent words beside each other, with one 0 for whatever lies between them and at the end."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +171,11 @@ def encoded(docs: DataFrame, seed: int, frequent: np.ndarray) -> DataFrame:
             words = np.fromiter(map(known.__getitem__, tokens), np.uint64, len(tokens)).view(np.int64)
             ends = np.flatnonzero(words == 1)
             words[ends] = 0
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends + 1]), pa.int32()), pa.array(words))
+            good = np.concatenate([[False], words != 0, [False]])
+            keep = good[1:-1] & (good[:-2] | good[2:])
+            keep[1:] |= keep[:-1]  # The 0 after each run of frequent words stays.
+            keep[ends] = True
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(keep)[ends]]), pa.int32()), pa.array(words[keep]))
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(lists), pa.string()), lists], ["lang", "words"])
 
     return stored(docs.mapInArrow(encode, "lang string, words array<long>"), "encoded")
@@ -176,12 +190,13 @@ def count_phrases(texts: DataFrame, pairs: np.ndarray | None, lengths: range, wa
     """
     shared = texts.sparkSession.sparkContext.broadcast((pairs, wanted))
 
-    def rows(lang: str, phrases: Phrases, length: int, size: int) -> pa.RecordBatch:
-        hashes, words, n = phrases.counted()
-        keep = n >= least(lang, size)
-        hashes, words, n = hashes[keep], words[keep], n[keep]
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(0, words.size + 1, length), pa.int32()), pa.array(words.ravel()))
-        return pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), lists, pa.array(spots_of(hashes)), pa.array(n)], ["lang", "words", "spot", "n"])
+    def rows(lang: str, phrases: Phrases, length: int, size: int) -> Iterator[pa.RecordBatch]:
+        columns = phrases.counted()
+        keep = np.flatnonzero(columns[-1] >= least(lang, size))
+        for start in range(0, len(keep), BATCH_ROWS):
+            hashes, *words, n = (column[keep[start : start + BATCH_ROWS]] for column in columns)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, length * len(n) + 1, length), pa.int32()), pa.array(np.stack(words, 1).ravel()))
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), lists, pa.array(spots_of(hashes)), pa.array(n)], ["lang", "words", "spot", "n"])
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, wanted = shared.value
@@ -206,15 +221,17 @@ def count_phrases(texts: DataFrame, pairs: np.ndarray | None, lengths: range, wa
                 if length in lengths and len(at):
                     chosen = slice(None) if wanted is None else is_set(wanted, spots_of(hashes))
                     phrases = found.setdefault((lang, length), Phrases(length))
-                    phrases.add(hashes[chosen], words[at[chosen][:, None] + np.arange(length)])
+                    phrases.add(hashes[chosen], [words[at[chosen] + place] for place in range(length)])
             if sum(phrases.rows * phrases.row_bytes for phrases in found.values()) > SHARD_BYTES:
                 for phrases in found.values():
                     phrases.counted()
                 if sum(phrases.rows * phrases.row_bytes for phrases in found.values()) > SHARD_BYTES // 2:
-                    yield from (rows(lang, phrases, length, sizes[lang]) for (lang, length), phrases in found.items())
+                    for (lang, length), phrases in found.items():
+                        yield from rows(lang, phrases, length, sizes[lang])
                     found.clear()
                     sizes.clear()
-        yield from (rows(lang, phrases, length, sizes[lang]) for (lang, length), phrases in found.items())
+        for (lang, length), phrases in found.items():
+            yield from rows(lang, phrases, length, sizes[lang])
 
     return texts.mapInArrow(mine, "lang string, words array<long>, spot long, n long")
 

@@ -94,6 +94,15 @@ def test_phrases_equal_brute_force(spark, top):
     assert sorted(map(tuple, found.collect())) == collocated(rows, 12, top)
 
 
+def test_phrases_are_mined_from_neighbouring_frequent_words_only(spark):
+    # Made-up words; only a and b are frequent.
+    docs = spark.createDataFrame([("en", "r1 a b r2, r3 r4 a r5 a b"), ("en", "r6 r7 a r8"), ("en", None)], "lang string, text string").coalesce(1)
+    often = phrases.count_words(docs, 0).where("n > 1")
+    frequent = phrases.bitmap_of(often.select((F.shiftrightunsigned("hash", 64 - phrases.BITMAP_BITS) + 1).alias("spot")))
+    a, b = (often.where(F.col("word") == word).first().hash for word in "ab")
+    assert [row.words for row in phrases.encoded(docs, 0, frequent).collect()] == [[a, b, 0, a, b, 0], [0], [0]]
+
+
 def test_phrases_are_the_same_however_little_a_task_keeps(spark, monkeypatch):
     monkeypatch.setattr(phrases, "KNOWN_WORDS", 20)
     monkeypatch.setattr(phrases, "SHARD_BYTES", 2000)
