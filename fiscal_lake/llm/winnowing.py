@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,16 +13,23 @@ from fiscal_lake.llm.shared import once
 PLACE_BITS = 31
 LAST_PLACE = (1 << PLACE_BITS) - 1
 LAST_HASH = (1 << 32) - 1
+#: No packed fingerprint is greater.
+NO_PRINT = (1 << 63) - 1
 
 
 def _least_of_each(values: Column, window: int) -> Column:
-    """The least of every ``window`` values in a row; a shorter array is one window."""
-    least, span = values, 1
+    """For each value the least of the ``window`` values that end there, or of as many as there are."""
+
+    def with_later(step: int) -> Callable[[Column], Column]:
+        # The function must have one parameter only: a second one would be given the place in the array.
+        return lambda least: F.zip_with(least, F.slice(least, step + 1, F.size(least)), lambda one, other: F.least(one, other))
+
+    least, span = F.concat(F.array_repeat(F.lit(NO_PRINT), window - 1), values), 1
     while span < window:
         step = min(span, window - span)
-        least = once(least, lambda least, step=step: F.zip_with(least, F.slice(least, step + 1, F.size(least)), lambda one, other: F.least(one, other)))
+        least = once(least, with_later(step))
         span += step
-    return F.slice(least, 1, F.greatest(F.size(values) - (window - 1), F.lit(1)))
+    return F.slice(least, 1, F.size(values))
 
 
 def with_fingerprints(frame: DataFrame, text: str, into: str, gram: int = 5, window: int = 8) -> DataFrame:
@@ -28,8 +37,8 @@ def with_fingerprints(frame: DataFrame, text: str, into: str, gram: int = 5, win
 
     Every ``gram`` characters in a row are hashed, and of every ``window`` hashes in a row the least is
     chosen, the rightmost of equal ones. So two texts that share ``gram + window - 1`` characters in a row
-    share a fingerprint, be they a few words or one long word. White space counts as one space, and
-    none at the ends. A text shorter than a gram is one gram; null and blank texts have no
+    share a fingerprint, be they a few words or one long word. The first hashes of a text also end windows
+    of fewer, so short texts that begin alike share one too. White space counts as one space, and none at the ends. A text shorter than a gram is one gram; null and blank texts have no
     fingerprints. Unpack with :func:`hashes_of` and :func:`places_of`. All other columns and rows stay.
     """
     # Single spaces are left alone, as most white space is.

@@ -13,7 +13,7 @@ from fiscal_lake.llm.chat import format_conversations, parse, render_turn
 from fiscal_lake.llm.decontaminate import drop_contaminated, find_contamination
 from fiscal_lake.llm.mixing import mix_documents, take_copies
 from fiscal_lake.llm.token_file import SequenceFile, write_token_files
-from fiscal_lake.llm.winnowing import hashes_of, likeness, with_fingerprints
+from fiscal_lake.llm.winnowing import hashes_of, likeness, places_of, with_fingerprints
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -134,6 +134,17 @@ def test_short_texts_stay_like_their_edited_copies(spark, n_words):
     assert min(near) > 0 and sum(near) / len(near) > 0.4
 
 
+def test_fingerprints_are_the_least_of_each_window(spark):
+    # Made-up texts, from a single character to many windows.
+    texts = ["".join(chr(97 + i * i * n % 23) for i in range(n)) for n in (1, 4, 5, 6, 11, 12, 13, 40, 300)]
+    frame = with_fingerprints(spark.createDataFrame([(text,) for text in texts], "text string"), "text", "prints")
+    grams = [(text[i : i + 5], i) for text in texts for i in range(max(len(text) - 4, 1))]
+    hashes = {r.gram: r.hash & 0xFFFFFFFF for r in spark.createDataFrame(grams, "gram string, place int").select("gram", F.xxhash64("gram").alias("hash")).collect()}
+    for text, found in frame.select("text", places_of(F.col("prints"))).collect():
+        order = [(hashes[text[i : i + 5]], -i) for i in range(max(len(text) - 4, 1))]
+        assert found == list(dict.fromkeys(-min(order[max(end - 7, 0) : end + 1])[1] for end in range(len(order))))
+
+
 def test_fingerprints_of_long_words_and_of_white_space(spark):
     word = "".join(chr(0x4E00 + i * i % 5003) for i in range(300))
     rows = [(word,), ("\U0001f600" + word,), ("a few  plain\nwords ",), ("a few plain words",), (" \n",)]
