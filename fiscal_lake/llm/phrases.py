@@ -1,9 +1,9 @@
-"""Phrases whose words occur together far more often than apart, mined shard by shard and then counted exactly."""
+"""Phrases whose words occur together far more often than apart, found by their hashes and then counted exactly."""
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
@@ -17,6 +17,8 @@ from fiscal_lake.llm.shared import flat_bytes, stored
 
 #: Bits of a bitmap that tells tasks which words or phrases can matter; one megabyte has 2**23.
 BITMAP_BITS = 26
+#: Hashes of phrases are counted in 2**9 blocks.
+BLOCK_BITS = 9
 #: Words that a task keeps at hand, with their hashes or counts.
 KNOWN_WORDS = 200_000
 #: Bytes of counted phrases at which a task ends a shard and begins the next.
@@ -181,71 +183,102 @@ def encoded(docs: DataFrame, seed: int, frequent: np.ndarray) -> DataFrame:
     return stored(docs.mapInArrow(encode, "lang string, words array<long>"), "encoded")
 
 
-def count_phrases(texts: DataFrame, pairs: np.ndarray | None, lengths: range, wanted: np.ndarray | None, least: Callable[[str, int], int]) -> DataFrame:
-    """(lang, words, spot, n): the phrases of each shard, some of a task's encoded texts, with their counts there.
+def phrases_in(words: np.ndarray, often: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length from 2 words on, where in encoded texts phrases begin that can be frequent, and their hashes.
 
-    Counted are phrases of frequent words and, if given, of neighbours in ``pairs``, that are themselves in
-    ``wanted``, if given, and that occur ``least(lang, words of the shard)`` times in the shard. Both are bitmaps,
-    which may let others through, but miss none.
+    Both parts of a phrase that lack one word at its end or its start must be in the bitmap ``often``.
     """
-    shared = texts.sparkSession.sparkContext.broadcast((pairs, wanted))
-
-    def rows(lang: str, phrases: Phrases, length: int, size: int) -> Iterator[pa.RecordBatch]:
+    good = words != 0
+    at = np.flatnonzero(good[:-1] & good[1:])
+    hashes = mixed(words[at], words[at + 1])
+    yield 2, at, hashes
+    for length in range(3, longest + 1):
+        chosen = is_set(often, spots_of(hashes))
+        at, hashes = at[chosen], hashes[chosen]
+        beside = at[1:] == at[:-1] + 1
+        at, hashes = at[:-1][beside], hashes[:-1][beside]
+        hashes = mixed(hashes, words[at + length - 1])
+        yield length, at, hashes
+
+
+def frequent_phrases(texts: DataFrame, length: int, often: np.ndarray, support: int) -> np.ndarray:
+    """A bitmap of the phrases of ``length`` words that can occur ``support`` times, given that of shorter ones.
+
+    Phrases are counted by 32 bits of their hashes. Some share a counter, so it may let others through, but misses none.
+    A task hands over its counters in blocks, a few bytes for each, and each block is summed on its own.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(often)
+
+    def rows(found: list[np.ndarray]) -> pa.RecordBatch:
+        counters, n = np.unique(np.concatenate(found), return_counts=True)
+        starts = np.searchsorted(counters, np.arange(1 << BLOCK_BITS, dtype=np.uint32) << np.uint32(32 - BLOCK_BITS))
+        ends = np.append(starts, len(counters))
+        blocks = np.flatnonzero(np.diff(ends))
+        offsets = pa.py_buffer((4 * np.append(starts[blocks], len(counters))).astype(np.int32))
+        packed = (pa.Array.from_buffers(pa.binary(), len(blocks), [None, offsets, pa.py_buffer(values.astype(np.uint32))]) for values in (counters, n))
+        return pa.RecordBatch.from_arrays([pa.array(blocks), *packed], ["block", "counters", "n"])
+
+    def count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[np.ndarray] = []
+        for _, some in some_texts(batches, "words"):
+            *_, (_, _, hashes) = phrases_in(some.flatten().to_numpy(), shared.value, length)
+            found.append((hashes.view(np.uint64) >> np.uint64(32)).astype(np.uint32))
+            if 8 * sum(map(len, found)) > SHARD_BYTES:
+                yield rows(found)
+                found.clear()
+        if found:
+            yield rows(found)
+
+    def add(block: pa.Table) -> pa.Table:
+        counters, n = (np.frombuffer(b"".join(block[name].to_pylist()), np.uint32) for name in ("counters", "n"))
+        order = np.argsort(counters)
+        counters = counters[order]
+        first = np.flatnonzero(np.append(True, counters[1:] != counters[:-1]))
+        enough = counters[first][np.add.reduceat(n[order], first, dtype=np.int64) >= support]
+        bits = np.zeros(1 << (BITMAP_BITS - BLOCK_BITS), bool)
+        bits[(enough >> np.uint32(32 - BITMAP_BITS)) & np.uint32(len(bits) - 1)] = True
+        return pa.table({"block": block["block"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+
+    counted = texts.mapInArrow(count_hashes, "block long, counters binary, n binary")
+    bitmap = np.zeros((1 << BLOCK_BITS, 1 << (BITMAP_BITS - BLOCK_BITS - 3)), np.uint8)
+    for row in counted.groupBy("block").applyInArrow(add, "block long, bits binary").collect():
+        bitmap[row["block"]] = np.frombuffer(row["bits"], np.uint8)
+    return bitmap.ravel()
+
+
+def count_phrases(texts: DataFrame, often: np.ndarray, longest: int) -> DataFrame:
+    """(lang, words, n) of the phrases in the bitmap ``often``, which may let others through."""
+    shared = texts.sparkSession.sparkContext.broadcast(often)
+
+    def rows(lang: str, phrases: Phrases, length: int) -> Iterator[pa.RecordBatch]:
         columns = phrases.counted()
-        keep = np.flatnonzero(columns[-1] >= least(lang, size))
-        for start in range(0, len(keep), BATCH_ROWS):
-            hashes, *words, n = (column[keep[start : start + BATCH_ROWS]] for column in columns)
+        for start in range(0, phrases.rows, BATCH_ROWS):
+            _, *words, n = (column[start : start + BATCH_ROWS] for column in columns)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(0, length * len(n) + 1, length), pa.int32()), pa.array(np.stack(words, 1).ravel()))
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), lists, pa.array(spots_of(hashes)), pa.array(n)], ["lang", "words", "spot", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), lists, pa.array(n)], ["lang", "words", "n"])
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, wanted = shared.value
         found: dict[tuple[str, int], Phrases] = {}
-        sizes: dict[str, int] = defaultdict(int)
-        for lang, texts in some_texts(batches, "words"):
-            words = texts.flatten().to_numpy()
-            good = words != 0
-            sizes[lang] += int(good.sum())
-            joined = good[:-1] & good[1:]
-            if pairs is not None:
-                starts = np.flatnonzero(joined)
-                joined[starts] = is_set(pairs, spots_of(mixed(words[starts], words[starts + 1])))
-            at = np.flatnonzero(joined)
-            hashes = mixed(words[at], words[at + 1])
-            for length in range(2, lengths[-1] + 1):
-                if length > 2:
-                    # The last word is always 0, so no phrase reaches beyond the end.
-                    longer = joined[at + length - 2]
-                    at = at[longer]
-                    hashes = mixed(hashes[longer], words[at + length - 1])
-                if length in lengths and len(at):
-                    chosen = slice(None) if wanted is None else is_set(wanted, spots_of(hashes))
-                    phrases = found.setdefault((lang, length), Phrases(length))
-                    phrases.add(hashes[chosen], [words[at[chosen] + place] for place in range(length)])
+        for lang, some in some_texts(batches, "words"):
+            words = some.flatten().to_numpy()
+            for length, at, hashes in phrases_in(words, shared.value, longest):
+                chosen = is_set(shared.value, spots_of(hashes))
+                phrases = found.setdefault((lang, length), Phrases(length))
+                phrases.add(hashes[chosen], [words[at[chosen] + place] for place in range(length)])
             if sum(phrases.rows * phrases.row_bytes for phrases in found.values()) > SHARD_BYTES:
                 for phrases in found.values():
                     phrases.counted()
                 if sum(phrases.rows * phrases.row_bytes for phrases in found.values()) > SHARD_BYTES // 2:
                     for (lang, length), phrases in found.items():
-                        yield from rows(lang, phrases, length, sizes[lang])
+                        yield from rows(lang, phrases, length)
                     found.clear()
-                    sizes.clear()
         for (lang, length), phrases in found.items():
-            yield from rows(lang, phrases, length, sizes[lang])
-
-    return texts.mapInArrow(mine, "lang string, words array<long>, spot long, n long")
+            yield from rows(lang, phrases, length)
 
-
-def frequent_phrases(texts: DataFrame, totals: dict[str, int], pairs: np.ndarray | None, lengths: range, support: int) -> DataFrame:
-    """(lang, words, spot, n) of all phrases that occur ``support`` times or more.
-
-    A phrase with that many occurrences has, in at least one shard, its share of them by the shard's words. So each
-    shard is mined down to its share of ``support``, and what any shard finds is counted in all of them.
-    """
-    candidates = count_phrases(texts, pairs, lengths, None, lambda lang, words: -(-support * words // totals[lang]))
-    candidates = stored(candidates.select("lang", "words", "spot").distinct(), "phrase-candidates")
-    counted = count_phrases(texts, pairs, lengths, bitmap_of(candidates), lambda lang, words: 1)
-    return stored(counted.groupBy("lang", "words", "spot").agg(F.sum("n").alias("n")).where(F.col("n") >= support), "phrases")
+    # Each task hands over a phrase once, however often it saw it. So few tasks with much text each hand over least.
+    few = texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+    counted = few.mapInArrow(mine, "lang string, words array<long>, n long")
+    return counted.groupBy("lang", "words").agg(F.sum("n").alias("n"))
 
 
 def find_collocations(docs: DataFrame, support: int = 100, longest: int = 5, top: int = 2000) -> DataFrame:
@@ -265,11 +298,10 @@ def find_collocations(docs: DataFrame, support: int = 100, longest: int = 5, top
     often = words.where(F.col("n") >= support)
     spot = F.shiftrightunsigned("hash", 64 - BITMAP_BITS) + 1
     texts = encoded(docs, seed, bitmap_of(often.select(spot.alias("spot"))))
-    totals = {row["lang"]: row["n"] for row in texts.groupBy("lang").agg(F.sum(F.size(F.filter("words", lambda word: word != 0))).alias("n")).collect()}
-    found = frequent_phrases(texts, totals, None, range(2, 3), support)
-    if longest > 2:
-        found = found.unionByName(frequent_phrases(texts, totals, bitmap_of(found), range(3, longest + 1), support))
-    found = found.select("lang", "words", F.col("n").alias("a"))
+    frequent = np.zeros(1 << (BITMAP_BITS - 3), np.uint8)
+    for length in range(2, longest + 1):
+        frequent |= frequent_phrases(texts, length, frequent, support)
+    found = stored(count_phrases(texts, frequent, longest).where(F.col("n") >= support).withColumnRenamed("n", "a"), "phrases")
 
     # A part of a frequent phrase is frequent, so all counts that the scores need are there.
     parts = found.unionByName(often.select("lang", F.array("hash").alias("words"), F.col("n").alias("a")))

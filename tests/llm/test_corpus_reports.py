@@ -113,6 +113,18 @@ def test_phrases_are_the_same_however_little_a_task_keeps(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == collocated(rows, 40, 2000)
 
 
+def test_only_frequent_phrases_are_counted_word_by_word(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "SHARD_BYTES", 2000)
+    count, counted = phrases.count_phrases, []
+    monkeypatch.setattr(phrases, "count_phrases", lambda *args: counted.append(count(*args)) or counted[-1])
+    dice = random.Random(7)
+    words = [f"w{i}" for i in range(40)]  # Each is frequent, but hardly any pair is.
+    rows = [(i, " ".join([*dice.choices(words, k=20), "w1 w2 w3"]), "en", None) for i in range(300)]
+    found = find_collocations(documents(spark, rows), support=40)
+    assert sorted(map(tuple, found.collect())) == collocated(rows, 40, 2000)
+    assert min(row.n for frame in counted for row in frame.collect()) >= 40
+
+
 def test_reports_of_empty_tables(spark):
     none = documents(spark, [(1, "a", "en", "s")]).where("false")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
